@@ -1,4 +1,7 @@
-"""Text helpers: white-space trimming and literal, case-insensitive search."""
+"""Text helpers: white-space trimming and literal, case-insensitive search.
+
+Functions ending in ``_sql`` take and return Spark SQL expression text.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +9,41 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading and trailing white space as Python's str.strip() sees it for ASCII text.
-_EDGE_WS = r"^[\s\x0b\x0c]+|[\s\x0b\x0c]+$"
+EDGE_WS = r"^[\s\x0b\x0c]+|[\s\x0b\x0c]+$"
 
 
-def trim_ws(c: Column) -> Column:
+def trim_ws_sql(c: str) -> str:
     """Remove surrounding spaces, tabs, carriage returns and newlines."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return f"regexp_replace({c}, r'{EDGE_WS}', '')"
 
 
-def contains_ci(text: Column, query: Column) -> Column:
+def contains_ci_sql(text: str, query: str) -> str:
     """True when lower-cased ``query`` occurs literally in lower-cased ``text``.
-
-    ``instr`` is a plain substring search, so ``.`` and ``%`` have no special meaning.
-    """
-    return F.instr(F.lower(text), F.lower(query)) > 0
+    ``instr`` is a plain substring search, so ``.`` and ``%`` are not special."""
+    return f"(instr(lower({text}), lower({query})) > 0)"
 
 
-def highlight_first(text: Column, query: Column) -> Column:
+def highlight_first_sql(text: str, query: str) -> str:
     """Wrap the first case-insensitive match of ``query`` in ``<strong>`` tags,
     keeping the text's own case."""
-    pos = F.instr(F.lower(text), F.lower(query))
-    n = F.length(query)
-    return F.concat(
-        F.substring(text, F.lit(1), pos - 1),
-        F.lit("<strong>"),
-        F.substring(text, pos, n),
-        F.lit("</strong>"),
-        F.substring(text, pos + n, F.length(text) + 1),
-    )
+    pos = f"instr(lower({text}), lower({query}))"
+    n = f"char_length({query})"
+    return (f"concat(substring({text}, 1, {pos} - 1), '<strong>', substring({text}, {pos}, {n}), "
+            f"'</strong>', substring({text}, {pos} + {n}))")
+
+
+def trim_ws(c: str) -> Column:
+    return F.expr(trim_ws_sql(c))
+
+
+def contains_ci(text: str, query: str) -> Column:
+    return F.expr(contains_ci_sql(text, query))
+
+
+def highlight_first(text: str, query: str) -> Column:
+    return F.expr(highlight_first_sql(text, query))
+
+
+def sql_string(s: str) -> str:
+    """``s`` as a Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"

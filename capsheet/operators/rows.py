@@ -20,9 +20,10 @@ TRADE_SUMMARY = r"^[0-9]TM$"
 def first_rows(df: DataFrame, keys: Sequence[str], order: str = "row_ord") -> DataFrame:
     """The row with the smallest ``order`` per ``keys``; rows equal in ``order`` are
     copies, so any of them will do. Column order is kept."""
-    rest = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col(order)).alias("_first"))
-    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
+    cols = df.columns
+    rest = [c for c in cols if c not in keys]
+    picked = df.groupBy(*keys).agg(F.expr(f"min_by(struct({', '.join(rest)}), {order}) AS _first"))
+    return picked.selectExpr(*[c if c in keys else f"_first.{c} AS {c}" for c in cols])
 
 
 def collapse_traded(df: DataFrame, keys: Sequence[str], order: str = "row_ord",
@@ -35,12 +36,11 @@ def collapse_traded(df: DataFrame, keys: Sequence[str], order: str = "row_ord",
     """
     rest = [c for c in df.columns if c not in keys]
     agg = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*rest), F.col(order)).alias("_first"),
-        F.max_by(F.col(team), F.col(order)).alias("_last_team"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.expr(f"min_by(struct({', '.join(rest)}), {order}) AS _first"),
+        F.expr(f"max_by({team}, {order}) AS _last_team"),
+        F.expr("count(1) AS n_rows"),
     )
-    first_team = F.col(f"_first.{team}")
-    collapsed_team = F.when((F.col("n_rows") >= 2) & first_team.rlike(TRADE_SUMMARY),
-                            F.col("_last_team")).otherwise(first_team)
-    cols = [collapsed_team.alias(c) if c == team else F.col(f"_first.{c}").alias(c) for c in rest]
-    return agg.select(*keys, *cols, first_team.alias("original_team"), "n_rows")
+    collapsed = (f"CASE WHEN n_rows >= 2 AND _first.{team} RLIKE r'{TRADE_SUMMARY}' "
+                 f"THEN _last_team ELSE _first.{team} END")
+    cols = [f"{collapsed} AS {c}" if c == team else f"_first.{c} AS {c}" for c in rest]
+    return agg.selectExpr(*keys, *cols, f"_first.{team} AS original_team", "n_rows")

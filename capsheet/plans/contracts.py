@@ -15,19 +15,20 @@ steps use the rounded index.
 
 Plan shape: each of the three player tables is reduced to one row per
 (year, player_id) by a partial-then-final aggregation, which hash-partitions all
-three on the same key; the joins between them then need no further shuffle. The
+three on the same key, so the joins between them need no further shuffle. The
 season table is a few dozen rows and is broadcast by Spark's size check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsheet.functions.numbers import round2
-from capsheet.functions.seasons import season_label
+from capsheet.functions.money import money_long_sql, money_short_sql, money_value_sql
+from capsheet.functions.numbers import fixed_sql, round2_sql
+from capsheet.functions.seasons import season_label_sql
 from capsheet.operators.rows import collapse_traded, first_rows
-from capsheet.plans.league import caps_by_label, league_by_year, league_payroll, win_share_price
+from capsheet.plans.league import PAYROLL_SQL, PRICE_SQL, caps_by_label, league_by_year
 from capsheet.sources.tables import Tables
 
 KEY = ["year", "player_id"]
@@ -45,69 +46,66 @@ SCORE_COLUMNS = [
 
 # ---------------------------------------------------------------- formulas
 
-def salary_per_win_share(salary: Column, win_shares: Column) -> Column:
+def salary_per_win_share_sql(salary: str = "salary", win_shares: str = "win_shares") -> str:
     """Salary over win shares; 0.0 for zero, negative, null or NaN win shares."""
-    ok = (win_shares > 0) & ~F.isnan(win_shares)
-    return F.when(ok, F.try_divide(salary, win_shares)).otherwise(F.lit(0.0))
+    return (f"CASE WHEN {win_shares} > 0 AND NOT isnan({win_shares}) "
+            f"THEN try_divide({salary}, {win_shares}) ELSE 0.0D END")
 
 
-def overpay_index(cost: Column, price: Column) -> Column:
+def overpay_index_sql(cost: str = "salary_per_win_share", price: str = "win_share_price") -> str:
     """Cost per win share over the league price, rounded to two places."""
-    return round2(F.try_divide(cost, price))
+    return round2_sql(f"try_divide({cost}, {price})")
 
 
-def contract_rating(index: Column, max_index: float = MAX_OVERPAY_INDEX) -> Column:
+def contract_rating_sql(index: str = "overpay_index", max_index: float = MAX_OVERPAY_INDEX) -> str:
     """0 at index 0; 5 up to index 1; then linear down to 0 at ``max_index``."""
-    ceiling = max(max_index, 1.1)
-    line = F.lit(5.0) * (F.lit(1.0) - (index - F.lit(1.0)) / F.lit(ceiling - 1.0))
-    return (F.when(index == 0, F.lit(0.0))
-            .when(index <= 1, F.lit(5.0))
-            .otherwise(round2(F.greatest(F.lit(0.0), line))))
+    span = max(max_index, 1.1) - 1.0
+    line = f"5.0D * (1.0D - ({index} - 1.0D) / {span!r}D)"
+    return (f"CASE WHEN {index} = 0 THEN 0.0D WHEN {index} <= 1 THEN 5.0D "
+            f"ELSE {round2_sql(f'greatest(0.0D, {line})')} END")
 
 
-def adjusted_salary(salary: Column, index: Column) -> Column:
+def adjusted_salary_sql(salary: str = "salary", index: str = "overpay_index") -> str:
     """(1 / index) x salary; 0.0 at index 0."""
-    return F.when(index != 0, F.try_divide(F.lit(1.0), index) * salary).otherwise(F.lit(0.0))
+    return f"CASE WHEN {index} <> 0 THEN try_divide(1.0D, {index}) * {salary} ELSE 0.0D END"
 
 
 def with_scores(df: DataFrame, salary: str = "salary", win_shares: str = "win_shares") -> DataFrame:
     """Add payroll, win price, cost per win share, index, rating and adjusted pay
     to rows carrying salary, win shares, cap, teams and wins."""
-    payroll = league_payroll(F.col("total_teams"), F.col("salary_cap"))
     return (
-        df.withColumn("league_payroll", payroll)
-        .withColumn("win_share_price", win_share_price(F.col("league_payroll"), F.col("total_wins")))
-        .withColumn("salary_per_win_share", salary_per_win_share(F.col(salary), F.col(win_shares)))
-        .withColumn("overpay_index", overpay_index(F.col("salary_per_win_share"), F.col("win_share_price")))
-        .withColumn("contract_value_rating", contract_rating(F.col("overpay_index")))
-        .withColumn("salary_adjusted", adjusted_salary(F.col(salary), F.col("overpay_index")))
+        df.selectExpr("*", f"{PAYROLL_SQL} AS league_payroll")
+        .selectExpr("*", f"{PRICE_SQL} AS win_share_price",
+                    f"{salary_per_win_share_sql(salary, win_shares)} AS salary_per_win_share")
+        .selectExpr("*", f"{overpay_index_sql()} AS overpay_index")
+        .selectExpr("*", f"{contract_rating_sql()} AS contract_value_rating",
+                    f"{adjusted_salary_sql(salary)} AS salary_adjusted")
     )
 
 
 # ---------------------------------------------------------------- inputs
 
 def season_salaries(salaries: DataFrame) -> DataFrame:
-    """(year, player_id, salary): the first salary line read as money."""
-    from capsheet.functions.money import money_value
+    """(year, player_id, salary, salary_text): the first salary line, read as money."""
     first = first_rows(salaries.select("year", "player_id", "row_ord", "salary"), KEY)
-    return first.select(*KEY, money_value(F.col("salary")).alias("salary"), F.col("salary").alias("salary_text"))
+    return first.selectExpr(*KEY, f"{money_value_sql('salary')} AS salary", "salary AS salary_text")
 
 
 def season_per_game(per_game: DataFrame) -> DataFrame:
     """Regular-season per-game rows collapsed to one per player-season."""
-    reg = per_game.where(F.col("phase") == REG).drop("phase")
-    return collapse_traded(reg, KEY)
+    return collapse_traded(per_game.where(f"phase = '{REG}'").drop("phase"), KEY)
 
 
 def season_advanced(advanced: DataFrame) -> DataFrame:
     """Regular-season advanced rows collapsed to one per player-season."""
-    reg = advanced.where(F.col("phase") == REG).drop("phase")
-    return collapse_traded(reg, KEY)
+    return collapse_traded(advanced.where(f"phase = '{REG}'").drop("phase"), KEY)
 
 
 def season_context(caps: DataFrame, league: DataFrame) -> DataFrame:
-    """Cap (matched by exact season label) and league totals per year."""
-    return caps_by_label(caps).join(league_by_year(league), "year", "inner")
+    """Cap (matched by exact season label) and league totals per year, only for
+    seasons with nonzero teams, wins and cap."""
+    return caps_by_label(caps).join(league_by_year(league), "year", "inner") \
+        .where("total_teams <> 0 AND total_wins <> 0 AND salary_cap <> 0")
 
 
 # ---------------------------------------------------------------- scoring
@@ -119,11 +117,12 @@ def scored_contracts(t: Tables) -> DataFrame:
     advanced row, a cap row and a league row, with teams, wins and cap nonzero.
     """
     sal = season_salaries(t.player_salaries).drop("salary_text")
-    pg = season_per_game(t.per_game_stats).select(*KEY, "player_name", "age", "team")
-    adv = season_advanced(t.advanced_stats).select(*KEY, "win_shares")
-    ctx = season_context(t.salary_caps, t.league_totals).where(
-        (F.col("total_teams") != 0) & (F.col("total_wins") != 0) & (F.col("salary_cap") != 0))
-    joined = sal.join(pg, KEY, "inner").join(adv, KEY, "inner").join(ctx, "year", "inner")
+    pg = season_per_game(t.per_game_stats.select("year", "phase", "player_id", "row_ord",
+                                                 "player_name", "age", "team")) \
+        .select(*KEY, "player_name", "age", "team")
+    adv = first_rows(t.advanced_stats.where(f"phase = '{REG}'").select(*KEY, "row_ord", "win_shares"), KEY) \
+        .drop("row_ord")
+    joined = sal.join(pg, KEY).join(adv, KEY).join(season_context(t.salary_caps, t.league_totals), "year")
     return with_scores(joined).select(*SCORE_COLUMNS)
 
 
@@ -140,75 +139,65 @@ REASONS = ["no_salary", "no_per_game", "no_advanced", "no_cap", "no_league", "ze
 def contract_candidates(t: Tables) -> DataFrame:
     """Every (year, player_id) in salaries or regular-season statistics, with the
     first reason it cannot be scored (null when it can)."""
-    sal = t.player_salaries.select(*KEY).distinct().withColumn("has_salary", F.lit(True))
-    pg = t.per_game_stats.where(F.col("phase") == REG).select(*KEY).distinct().withColumn("has_pg", F.lit(True))
-    adv = t.advanced_stats.where(F.col("phase") == REG).select(*KEY).distinct().withColumn("has_adv", F.lit(True))
-    caps = caps_by_label(t.salary_caps).withColumn("has_cap", F.lit(True))
-    league = league_by_year(t.league_totals).withColumn("has_league", F.lit(True))
-    keys = sal.join(pg, KEY, "full").join(adv, KEY, "full")
-    full = keys.join(caps, "year", "left").join(league, "year", "left")
-    reason = (
-        F.when(F.col("has_salary").isNull(), "no_salary")
-        .when(F.col("has_pg").isNull(), "no_per_game")
-        .when(F.col("has_adv").isNull(), "no_advanced")
-        .when(F.col("has_cap").isNull(), "no_cap")
-        .when(F.col("has_league").isNull(), "no_league")
-        .when((F.col("total_teams") == 0) | (F.col("total_wins") == 0) | (F.col("salary_cap") == 0), "zero_league")
-    )
-    return full.select(*KEY, reason.alias("reason"))
+    sal = t.player_salaries.select(*KEY).distinct().selectExpr("*", "true AS has_salary")
+    pg = t.per_game_stats.where(f"phase = '{REG}'").select(*KEY).distinct().selectExpr("*", "true AS has_pg")
+    adv = t.advanced_stats.where(f"phase = '{REG}'").select(*KEY).distinct().selectExpr("*", "true AS has_adv")
+    caps = caps_by_label(t.salary_caps).selectExpr("*", "true AS has_cap")
+    league = league_by_year(t.league_totals).selectExpr("*", "true AS has_league")
+    full = sal.join(pg, KEY, "full").join(adv, KEY, "full").join(caps, "year", "left").join(league, "year", "left")
+    return full.selectExpr(*KEY, """CASE
+        WHEN has_salary IS NULL THEN 'no_salary'
+        WHEN has_pg IS NULL THEN 'no_per_game'
+        WHEN has_adv IS NULL THEN 'no_advanced'
+        WHEN has_cap IS NULL THEN 'no_cap'
+        WHEN has_league IS NULL THEN 'no_league'
+        WHEN total_teams = 0 OR total_wins = 0 OR salary_cap = 0 THEN 'zero_league'
+      END AS reason""")
 
 
 def unscorable_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Every regular-season player-season that cannot be scored, with the first reason."""
-    return contract_candidates(Tables(spark, root)).where(F.col("reason").isNotNull())
+    return contract_candidates(Tables(spark, root)).where("reason IS NOT NULL")
 
 
 def season_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Per season: candidates, scored, and the unscorable ones by reason."""
-    cand = contract_candidates(Tables(spark, root))
-    r = F.col("reason")
-    return cand.groupBy("year").agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count_if(r.isNull()).alias("scored"),
-        F.count_if(r == "no_salary").alias("no_salary"),
-        F.count_if(r == "no_per_game").alias("no_per_game"),
-        F.count_if(r == "no_advanced").alias("no_advanced"),
-        F.count_if(r.isin("no_cap", "no_league", "zero_league")).alias("no_league_data"),
+    return contract_candidates(Tables(spark, root)).groupBy("year").agg(
+        F.expr("count(1) AS candidates"),
+        F.expr("count_if(reason IS NULL) AS scored"),
+        F.expr("count_if(reason = 'no_salary') AS no_salary"),
+        F.expr("count_if(reason = 'no_per_game') AS no_per_game"),
+        F.expr("count_if(reason = 'no_advanced') AS no_advanced"),
+        F.expr("count_if(reason IN ('no_cap', 'no_league', 'zero_league')) AS no_league_data"),
     )
 
 
 # ---------------------------------------------------------------- display
 
-def scaled_rating_frame(scored: DataFrame) -> DataFrame:
-    """Rating out of ten (truncated: 4.99 gives 9/10) and as a star count."""
-    n = (F.col("contract_value_rating") * 2).cast("int")
-    return scored.select(
-        *KEY, "contract_value_rating",
-        F.format_string("%d/10", n).alias("rating_scaled"),
-        (n / F.lit(2.0)).alias("stars"),
-    )
+RATING_OUT_OF_TEN_SQL = "CAST(contract_value_rating * 2 AS INT)"
 
 
 def scaled_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Every scored contract's rating out of ten and in stars."""
-    return scaled_rating_frame(score_contracts(spark, root))
+    """Every scored contract's rating out of ten (truncated: 4.99 gives 9/10) and in stars."""
+    return score_contracts(spark, root).selectExpr(
+        *KEY, "contract_value_rating",
+        f"format_string('%d/10', {RATING_OUT_OF_TEN_SQL}) AS rating_scaled",
+        f"{RATING_OUT_OF_TEN_SQL} / 2.0D AS stars",
+    )
 
 
-def pay_change_text(old: Column, new_unrounded: Column) -> Column:
+def pay_change_sql(old: str = "salary", new_unrounded: str = "salary_adjusted") -> str:
     """Signed change from ``old`` to ``new`` (rounded to cents first) as ``+12.34%``;
     ``0%`` when ``old`` is 0."""
-    from capsheet.functions.numbers import fixed
-    new = round2(new_unrounded)
-    d = F.try_divide(new - old, F.abs(old)) * 100
-    sign = F.when(d >= 0, F.lit("+")).otherwise(F.lit("-"))
-    return F.when(old == 0, F.lit("0%")).otherwise(F.concat(sign, fixed(F.abs(d), 2), F.lit("%")))
+    d = f"(try_divide({round2_sql(new_unrounded)} - {old}, abs({old})) * 100)"
+    return (f"CASE WHEN {old} = 0 THEN '0%' ELSE concat(CASE WHEN {d} >= 0 THEN '+' ELSE '-' END, "
+            f"{fixed_sql(f'abs({d})', 2)}, '%') END")
 
 
 def salary_change_pct(spark: SparkSession, root: str) -> DataFrame:
     """Signed percentage change from actual to performance-adjusted salary, as shown."""
-    scored = score_contracts(spark, root)
-    return scored.select(*KEY, "salary", "salary_adjusted",
-                         pay_change_text(F.col("salary"), F.col("salary_adjusted")).alias("salary_adjusted_pct"))
+    return score_contracts(spark, root).selectExpr(
+        *KEY, "salary", "salary_adjusted", f"{pay_change_sql()} AS salary_adjusted_pct")
 
 
 def analyze_contracts(spark: SparkSession, root: str) -> DataFrame:
@@ -218,43 +207,36 @@ def analyze_contracts(spark: SparkSession, root: str) -> DataFrame:
     the rating out of ten, the pay change text and both collapsed statistics rows
     nested as structs.
     """
-    from capsheet.functions.money import money_long, money_short
-    from capsheet.plans.league import caps_by_label as _caps
     t = Tables(spark, root)
     sal = season_salaries(t.player_salaries)
     pg = season_per_game(t.per_game_stats)
     adv = season_advanced(t.advanced_stats)
-    pg_struct = pg.select(*KEY, "player_name", "age", "team",
-                          F.struct(*[c for c in pg.columns if c not in ("original_team", "n_rows")])
-                          .alias("pergame_stats"))
-    adv_struct = adv.select(*KEY, "win_shares",
-                            F.struct(*[c for c in adv.columns if c not in ("original_team", "n_rows")])
-                            .alias("adv_stats"))
-    caps_text = t.salary_caps.select(F.col("season"), "row_ord", F.col("salary_cap").alias("salary_cap_text"))
-    caps_text = first_rows(caps_text, ["season"]).drop("row_ord")
-    ctx = season_context(t.salary_caps, t.league_totals).where(
-        (F.col("total_teams") != 0) & (F.col("total_wins") != 0) & (F.col("salary_cap") != 0))
-    joined = (sal.join(pg_struct, KEY).join(adv_struct, KEY).join(ctx, "year")
-              .withColumn("season", season_label(F.col("year")))
+    pg_cols = [c for c in pg.columns if c not in ("original_team", "n_rows")]
+    adv_cols = [c for c in adv.columns if c not in ("original_team", "n_rows")]
+    pg_struct = pg.selectExpr(*KEY, "player_name", "age", "team", f"struct({', '.join(pg_cols)}) AS pergame_stats")
+    adv_struct = adv.selectExpr(*KEY, "win_shares", f"struct({', '.join(adv_cols)}) AS adv_stats")
+    caps_text = first_rows(t.salary_caps.select("season", "row_ord", "salary_cap"), ["season"]) \
+        .selectExpr("season", "salary_cap AS salary_cap_text")
+    joined = (sal.join(pg_struct, KEY).join(adv_struct, KEY)
+              .join(season_context(t.salary_caps, t.league_totals), "year")
+              .selectExpr("*", f"{season_label_sql('year')} AS season")
               .join(caps_text, "season", "left"))
-    s = with_scores(joined)
-    n = (F.col("contract_value_rating") * 2).cast("int")
-    return s.select(
+    return with_scores(joined).selectExpr(
         "player_name", "player_id", "age", "team", "season", "year",
-        F.col("salary_text").alias("salary"), money_short(F.col("salary")).alias("salary_short"),
+        "salary_text AS salary", f"{money_short_sql('salary')} AS salary_short",
         "win_shares",
-        F.col("salary_cap_text").alias("salary_cap"), money_short(F.col("salary_cap")).alias("salary_cap_short"),
+        "salary_cap_text AS salary_cap", f"{money_short_sql('salary_cap')} AS salary_cap_short",
         "total_teams", "total_wins",
-        money_long(F.col("league_payroll")).alias("nba_payroll"),
-        money_short(F.col("league_payroll")).alias("nba_payroll_short"),
-        money_long(F.col("win_share_price")).alias("nba_avg_salary_per_ws"),
-        money_short(F.col("win_share_price")).alias("nba_avg_salary_per_ws_short"),
-        money_long(F.col("salary_per_win_share")).alias("player_salary_per_ws"),
-        money_short(F.col("salary_per_win_share")).alias("player_salary_per_ws_short"),
+        f"{money_long_sql('league_payroll')} AS nba_payroll",
+        f"{money_short_sql('league_payroll')} AS nba_payroll_short",
+        f"{money_long_sql('win_share_price')} AS nba_avg_salary_per_ws",
+        f"{money_short_sql('win_share_price')} AS nba_avg_salary_per_ws_short",
+        f"{money_long_sql('salary_per_win_share')} AS player_salary_per_ws",
+        f"{money_short_sql('salary_per_win_share')} AS player_salary_per_ws_short",
         "overpay_index", "contract_value_rating",
-        F.format_string("%d/10", n).alias("contract_value_rating_scaled"),
-        money_long(F.col("salary_adjusted")).alias("salary_adjusted"),
-        money_short(F.col("salary_adjusted")).alias("salary_adjusted_short"),
-        pay_change_text(F.col("salary"), F.col("salary_adjusted")).alias("salary_adjusted_pct"),
+        f"format_string('%d/10', {RATING_OUT_OF_TEN_SQL}) AS contract_value_rating_scaled",
+        f"{money_long_sql('salary_adjusted')} AS salary_adjusted",
+        f"{money_short_sql('salary_adjusted')} AS salary_adjusted_short",
+        f"{pay_change_sql()} AS salary_adjusted_pct",
         "pergame_stats", "adv_stats",
     )

@@ -3,8 +3,8 @@ price of a win.
 
 The league payroll is teams times the cap (not the sum of actual salaries), and
 the price of a win is that payroll over the season's total wins. Both season
-tables hold one row per season, so the joins below are between tiny tables and
-Spark's size-based broadcast applies when they meet a player table.
+tables hold one row per season, so when they meet a player table Spark's size
+check broadcasts them.
 """
 
 from __future__ import annotations
@@ -12,30 +12,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capsheet.functions.money import money_long, money_short, money_value
-from capsheet.functions.seasons import season_label, season_to_year, strict_season_year
+from capsheet.functions.money import money_long_sql, money_short_sql, money_value_sql
+from capsheet.functions.seasons import season_label_sql, season_to_year_sql, strict_season_year_sql
 from capsheet.operators.rows import first_rows
 from capsheet.sources.tables import Tables
 
+PAYROLL_SQL = "CAST(total_teams AS DOUBLE) * salary_cap"
+PRICE_SQL = "try_divide(league_payroll, CAST(total_wins AS DOUBLE))"
+
 
 def caps_by_year(caps: DataFrame) -> DataFrame:
-    """One cap row per end year parsed from the season label (first row counts)."""
-    keyed = caps.select(
-        season_to_year(F.col("season")).alias("year"), "row_ord", "salary_cap", "cap_2022_dollars"
-    ).where(F.col("year").isNotNull())
-    return first_rows(keyed, ["year"]).select(
+    """One cap row per end year parsed from the season label (first row counts);
+    an empty 2022-dollar text is null."""
+    keyed = caps.selectExpr(f"{season_to_year_sql('season')} AS year", "row_ord", "salary_cap",
+                            "cap_2022_dollars").where("year IS NOT NULL")
+    return first_rows(keyed, ["year"]).selectExpr(
         "year",
-        money_value(F.col("salary_cap")).alias("salary_cap"),
-        F.when(F.col("cap_2022_dollars") != "", money_value(F.col("cap_2022_dollars"))).alias("cap_2022_dollars"),
+        f"{money_value_sql('salary_cap')} AS salary_cap",
+        f"CASE WHEN cap_2022_dollars <> '' THEN {money_value_sql('cap_2022_dollars')} END AS cap_2022_dollars",
     )
 
 
 def caps_by_label(caps: DataFrame) -> DataFrame:
     """Cap per year for scoring: the first row whose season is exactly the year's
     label (``2023-24`` for 2024)."""
-    keyed = caps.select(strict_season_year(F.col("season")).alias("year"), "row_ord", "salary_cap") \
-        .where(F.col("year").isNotNull())
-    return first_rows(keyed, ["year"]).select("year", money_value(F.col("salary_cap")).alias("salary_cap"))
+    keyed = caps.selectExpr(f"{strict_season_year_sql('season')} AS year", "row_ord", "salary_cap") \
+        .where("year IS NOT NULL")
+    return first_rows(keyed, ["year"]).selectExpr("year", f"{money_value_sql('salary_cap')} AS salary_cap")
 
 
 def league_by_year(league: DataFrame) -> DataFrame:
@@ -44,27 +47,14 @@ def league_by_year(league: DataFrame) -> DataFrame:
         .select("year", "total_teams", "total_wins")
 
 
-def league_payroll(teams, cap):
-    """Teams times the cap."""
-    return teams.cast("double") * cap
-
-
-def win_share_price(payroll, wins):
-    """Payroll over total wins; null when wins is 0 or an input is null."""
-    return F.try_divide(payroll, wins.cast("double"))
-
-
 def league_context_frame(caps: DataFrame, league: DataFrame) -> DataFrame:
     """One row per year found in either season table, with payroll and win price."""
     joined = caps_by_year(caps).join(league_by_year(league), "year", "full")
-    payroll = league_payroll(F.col("total_teams"), F.col("salary_cap"))
-    return joined.select(
-        "year",
-        season_label(F.col("year")).alias("season"),
+    return joined.selectExpr(
+        "year", f"{season_label_sql('year')} AS season",
         "salary_cap", "cap_2022_dollars", "total_teams", "total_wins",
-        payroll.alias("league_payroll"),
-        win_share_price(payroll, F.col("total_wins")).alias("win_share_price"),
-    )
+        f"{PAYROLL_SQL} AS league_payroll",
+    ).selectExpr("*", f"{PRICE_SQL} AS win_share_price")
 
 
 def league_context(spark: SparkSession, root: str) -> DataFrame:
@@ -77,29 +67,31 @@ def cap_growth(spark: SparkSession, root: str) -> DataFrame:
     """Season-over-season growth of the cap, nominal and in 2022 dollars.
 
     The previous season is the latest earlier year that has a cap. The season
-    table is tiny (one row per season), so the unpartitioned window is cheap.
+    table holds one row per season (a few dozen), so one ordered window over it
+    is cheap.
     """
-    ctx = league_context(spark, root).where(F.col("salary_cap").isNotNull())
+    ctx = league_context(spark, root).where("salary_cap IS NOT NULL")
     w = Window.orderBy("year")
-    prev_cap = F.lag("salary_cap").over(w)
-    prev_real = F.lag("cap_2022_dollars").over(w)
-    return ctx.select(
-        "year", "salary_cap",
-        F.lag("year").over(w).alias("prev_year"),
-        F.when(prev_cap != 0, (F.try_divide(F.col("salary_cap"), prev_cap) - 1) * 100).alias("growth_pct"),
-        F.when(prev_real != 0, (F.try_divide(F.col("cap_2022_dollars"), prev_real) - 1) * 100).alias("real_growth_pct"),
+    prev = ctx.select("year", "salary_cap", "cap_2022_dollars",
+                      F.lag("year").over(w).alias("prev_year"),
+                      F.lag("salary_cap").over(w).alias("prev_cap"),
+                      F.lag("cap_2022_dollars").over(w).alias("prev_real"))
+    return prev.selectExpr(
+        "year", "salary_cap", "prev_year",
+        "CASE WHEN prev_cap <> 0 THEN (try_divide(salary_cap, prev_cap) - 1) * 100 END AS growth_pct",
+        "CASE WHEN prev_real <> 0 THEN (try_divide(cap_2022_dollars, prev_real) - 1) * 100 END AS real_growth_pct",
     )
 
 
 def money_report(spark: SparkSession, root: str) -> DataFrame:
     """Cap, league payroll and win price in the service's long and short money texts."""
     ctx = league_context(spark, root)
-    return ctx.select(
+    return ctx.selectExpr(
         "year",
-        money_long(F.col("salary_cap")).alias("salary_cap_long"),
-        money_short(F.col("salary_cap")).alias("salary_cap_short"),
-        money_long(F.col("league_payroll")).alias("payroll_long"),
-        money_short(F.col("league_payroll")).alias("payroll_short"),
-        money_long(F.col("win_share_price")).alias("price_long"),
-        money_short(F.col("win_share_price")).alias("price_short"),
+        f"{money_long_sql('salary_cap')} AS salary_cap_long",
+        f"{money_short_sql('salary_cap')} AS salary_cap_short",
+        f"{money_long_sql('league_payroll')} AS payroll_long",
+        f"{money_short_sql('league_payroll')} AS payroll_short",
+        f"{money_long_sql('win_share_price')} AS price_long",
+        f"{money_short_sql('win_share_price')} AS price_short",
     )

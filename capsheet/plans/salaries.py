@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsheet.functions.money import PLAIN_DECIMAL, money_value, plain_decimal_text
+from capsheet.functions.money import money_value_sql, readable_money_sql
 from capsheet.operators.rows import first_rows
 from capsheet.plans.league import caps_by_year
 from capsheet.sources.tables import Tables
@@ -18,75 +18,67 @@ from capsheet.sources.tables import Tables
 def first_salary_frame(salaries: DataFrame) -> DataFrame:
     """One row per (year, player_id): the first salary line and its money value."""
     first = first_rows(salaries.select("year", "player_id", "row_ord", "salary"), ["year", "player_id"])
-    return first.withColumn("salary_amount", money_value(F.col("salary")))
+    return first.selectExpr("*", f"{money_value_sql('salary')} AS salary_amount")
 
 
 def first_salary(spark: SparkSession, root: str) -> DataFrame:
     """The first salary line of every player-season, with its amount read as money."""
-    return first_salary_frame(Tables(spark, root).player_salaries) \
-        .select("year", "player_id", "row_ord", "salary", "salary_amount")
+    return first_salary_frame(Tables(spark, root).player_salaries)
 
 
 def normalize_money(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct salary row with its text read as money (unreadable gives 0.0)."""
     sal = Tables(spark, root).player_salaries
     distinct_rows = first_rows(sal.select("row_ord", "year", "player_id", "salary"), ["row_ord"])
-    return distinct_rows.select("row_ord", "year", "player_id", "salary",
-                                money_value(F.col("salary")).alias("salary_amount"))
+    return distinct_rows.selectExpr("*", f"{money_value_sql('salary')} AS salary_amount")
 
 
 def salary_data_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per season: rows, copied rows, players with several lines, unreadable and
     negative amounts.
 
-    Two aggregations: one per ``row_ord`` to fold copies, then one per
-    (year, player_id) and per year; both combine partially before shuffling.
+    Copies are folded per ``row_ord`` first; every step is an aggregation that
+    combines partially before it shuffles.
     """
     sal = Tables(spark, root).player_salaries
-    text = plain_decimal_text(F.col("salary"))
     per_row = sal.groupBy("year", "row_ord").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("player_id").alias("player_id"),
-        F.first("salary").alias("salary"),
-    ).select(
+        F.expr("count(1) AS copies"), F.expr("first(player_id) AS player_id"), F.expr("first(salary) AS salary"),
+    ).selectExpr(
         "year", "player_id", "copies",
-        (F.col("salary").isNull() | ~text.rlike(PLAIN_DECIMAL)).alias("unreadable"),
-        (money_value(F.col("salary")) < 0).alias("negative"),
+        f"NOT {readable_money_sql('salary')} AS unreadable",
+        f"{money_value_sql('salary')} < 0 AS negative",
     )
     per_player = per_row.groupBy("year", "player_id").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("unreadable").alias("unreadable"),
-        F.count_if("negative").alias("negative"),
+        F.expr("sum(copies) AS rows"), F.expr("count(1) AS lines"),
+        F.expr("count_if(unreadable) AS unreadable"), F.expr("count_if(negative) AS negative"),
     )
     return per_player.groupBy("year").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        (F.sum("rows") - F.sum("lines")).cast("long").alias("copy_rows"),
-        F.count_if(F.col("lines") >= 2).alias("multi_line_players"),
-        F.sum("unreadable").cast("long").alias("unreadable"),
-        F.sum("negative").cast("long").alias("negative"),
+        F.expr("CAST(sum(rows) AS BIGINT) AS rows"),
+        F.expr("CAST(sum(rows) - sum(lines) AS BIGINT) AS copy_rows"),
+        F.expr("count_if(lines >= 2) AS multi_line_players"),
+        F.expr("CAST(sum(unreadable) AS BIGINT) AS unreadable"),
+        F.expr("CAST(sum(negative) AS BIGINT) AS negative"),
     )
 
 
 def _season_salaries(spark: SparkSession, root: str) -> DataFrame:
     return first_salary_frame(Tables(spark, root).player_salaries) \
-        .select("year", "player_id", F.col("salary_amount").alias("salary"))
+        .selectExpr("year", "player_id", "salary_amount AS salary")
 
 
 def salary_percentiles_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Per season: count, min, exact 10th/50th/90th percentile and max of pay.
 
     The q-th percentile is the value at 1-based position ceil(q x n) in ascending
-    order. ``percentile_disc`` picks exactly that element.
+    order, which is what ``percentile_disc`` returns.
     """
-    vals = _season_salaries(spark, root)
-    return vals.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("salary").alias("min_salary"),
-        F.expr("percentile_disc(0.1) WITHIN GROUP (ORDER BY salary)").alias("p10"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salary)").alias("p50"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY salary)").alias("p90"),
-        F.max("salary").alias("max_salary"),
+    return _season_salaries(spark, root).groupBy("year").agg(
+        F.expr("count(1) AS n"),
+        F.expr("min(salary) AS min_salary"),
+        F.expr("percentile_disc(0.1) WITHIN GROUP (ORDER BY salary) AS p10"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY salary) AS p50"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY salary) AS p90"),
+        F.expr("max(salary) AS max_salary"),
     )
 
 
@@ -97,22 +89,17 @@ def approx_salary_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
     memory does not grow with the season's size; ``accuracy`` 10000 bounds the rank
     error by n / 10000.
     """
-    vals = _season_salaries(spark, root)
-    qs = F.percentile_approx("salary", [0.1, 0.5, 0.9], accuracy)
-    return vals.groupBy("year").agg(qs.alias("q")).select(
-        "year", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
+    return _season_salaries(spark, root).groupBy("year").agg(
+        F.expr(f"percentile_approx(salary, array(0.1D, 0.5D, 0.9D), {int(accuracy)}) AS q")
+    ).selectExpr("year", "q[0] AS p10", "q[1] AS p50", "q[2] AS p90")
 
 
 def salary_in_2022_dollars(spark: SparkSession, root: str) -> DataFrame:
     """Each player-season's pay in constant 2022 dollars and as a fraction of the cap."""
     t = Tables(spark, root)
-    sal = first_salary_frame(t.player_salaries)
-    caps = caps_by_year(t.salary_caps)
-    joined = sal.join(caps, "year", "left")
-    usable = F.col("salary_cap") != 0
-    return joined.select(
+    joined = first_salary_frame(t.player_salaries).join(caps_by_year(t.salary_caps), "year", "left")
+    return joined.selectExpr(
         "year", "player_id", "salary_amount",
-        F.when(usable, F.try_divide(F.col("salary_amount"), F.col("salary_cap"))).alias("cap_fraction"),
-        F.when(usable, F.try_divide(F.col("salary_amount") * F.col("cap_2022_dollars"), F.col("salary_cap")))
-        .alias("real_salary"),
+        "CASE WHEN salary_cap <> 0 THEN try_divide(salary_amount, salary_cap) END AS cap_fraction",
+        "CASE WHEN salary_cap <> 0 THEN try_divide(salary_amount * cap_2022_dollars, salary_cap) END AS real_salary",
     )

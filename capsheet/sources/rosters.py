@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capsheet.functions.text import trim_ws
+from capsheet.functions.text import trim_ws_sql
 
 
 def read_roster_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -35,16 +35,12 @@ def parse_roster_lines(lines: DataFrame) -> DataFrame:
     at its first comma and both sides lose surrounding white space; a line without
     a comma has a null id, and lines with an empty name are dropped.
     """
-    comma = F.instr(F.col("line"), ",")
-    name = trim_ws(F.when(comma > 0, F.substring(F.col("line"), F.lit(1), comma - 1)).otherwise(F.col("line")))
-    pid = F.when(comma > 0, trim_ws(F.substring(F.col("line"), comma + 1, F.length(F.col("line")) + 1)))
-    return (
-        lines.where(F.col("line_no") != 0)
-        .select(
-            F.regexp_extract("file_name", r"^([0-9]+)", 1).try_cast("int").alias("year"),
-            F.col("line_no").cast("long").alias("line_no"),
-            name.alias("player_name"),
-            pid.alias("player_id"),
-        )
-        .where(F.col("player_name") != "")
-    )
+    comma = "instr(line, ',')"
+    name = trim_ws_sql(f"CASE WHEN {comma} > 0 THEN substring(line, 1, {comma} - 1) ELSE line END")
+    pid = f"CASE WHEN {comma} > 0 THEN {trim_ws_sql(f'substring(line, {comma} + 1)')} END"
+    return lines.where("line_no <> 0").selectExpr(
+        "try_cast(regexp_extract(file_name, '^([0-9]+)', 1) AS INT) AS year",
+        "CAST(line_no AS BIGINT) AS line_no",
+        f"{name} AS player_name",
+        f"{pid} AS player_id",
+    ).where("player_name <> ''")

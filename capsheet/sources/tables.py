@@ -14,18 +14,42 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_NAMES = (
-    "player_salaries", "per_game_stats", "advanced_stats", "salary_caps",
-    "league_totals", "roster_lines", "request_log",
-)
+# Declared schemas of the raw tables. Declaring them skips schema inference (a
+# footer-reading job per table) and fixes the types the jobs rely on.
+SCHEMAS = {
+    "player_salaries": "year INT, row_ord BIGINT, player_id STRING, salary STRING",
+    "per_game_stats": (
+        "year INT, phase STRING, row_ord BIGINT, player_id STRING, player_name STRING, age INT, "
+        "team STRING, games INT, minutes DOUBLE, points DOUBLE, assists DOUBLE, rebounds DOUBLE, "
+        "blocks DOUBLE, steals DOUBLE, fg_pct DOUBLE, fg3_pct DOUBLE"
+    ),
+    "advanced_stats": (
+        "year INT, phase STRING, row_ord BIGINT, player_id STRING, player_name STRING, age INT, "
+        "team STRING, games INT, minutes_total INT, per DOUBLE, ts_pct DOUBLE, trb_pct DOUBLE, "
+        "ast_pct DOUBLE, win_shares DOUBLE, bpm DOUBLE, vorp DOUBLE"
+    ),
+    "salary_caps": "season STRING, row_ord BIGINT, salary_cap STRING, cap_2022_dollars STRING",
+    "league_totals": "year INT, row_ord BIGINT, total_teams INT, total_wins INT",
+    "roster_lines": "file_name STRING, line_no BIGINT, line STRING",
+    "request_log": (
+        "request_id BIGINT, received_at TIMESTAMP, logged_at TIMESTAMP, client_key STRING, "
+        "route STRING, season STRING, player_id STRING, query_text STRING"
+    ),
+}
+
+TABLE_NAMES = tuple(SCHEMAS)
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` stored under ``root`` as ``{root}/{name}.{fmt}``.
 
-    A folder of files, partitioned or not, is read the same way.
+    A folder of files, partitioned or not, is read the same way. Known tables are
+    read with their declared schema.
     """
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}")
+    reader = spark.read.format(fmt)
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.load(f"{root.rstrip('/')}/{name}.{fmt}")
 
 
 @dataclass
@@ -90,7 +114,7 @@ def scan_seasons(stats: DataFrame, first_year: int, last_year: int, phase: str)
     Plain column filters, so they reach the Parquet scan (and prune ``year``/``phase``
     folders of a partitioned copy).
     """
-    return stats.where(F.col("year").between(first_year, last_year) & (F.col("phase") == phase))
+    return stats.where(f"year BETWEEN {int(first_year)} AND {int(last_year)} AND phase = '{phase}'")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ("year",),
