@@ -43,4 +43,4 @@ def standalone_sql(name: str) -> str:
     if not order:
         return load_sql(name)
     ctes = ",\n".join(f"{dep} AS (\n{load_sql(dep)}\n)" for dep in order)
-    return f"WITH {ctes}\n{load_sql(name)}"
+    return f"WITH {ctes}\nSELECT * FROM (\n{load_sql(name)}\n)"
