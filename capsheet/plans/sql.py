@@ -1,6 +1,7 @@
 """DuckDB statements that state what some queries return.
 
-Each query that has one keeps it in ``<query>.sql`` beside its code. A statement
+Each query that has one keeps it in ``<query>.sql`` beside its code (in ``plans``
+or ``streaming``). A statement
 may read another query's result by name; its first line then says so
 (``-- uses: score_contracts``), and :func:`standalone_sql` inlines those as
 common table expressions so the statement runs over the raw tables alone.
@@ -10,16 +11,21 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_PACKAGE = Path(__file__).parent.parent
+_FOLDERS = (_PACKAGE / "plans", _PACKAGE / "streaming")
 
 
 def sql_names() -> list[str]:
     """Names of the queries that have a statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
 
 
 def load_sql(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def _uses(text: str) -> list[str]:
