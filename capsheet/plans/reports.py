@@ -175,3 +175,81 @@ def contract_history(spark: SparkSession, root: str) -> DataFrame:
         "player_id", "year", f"{season_label_sql('year')} AS season", "salary", "win_shares",
         "salary_per_win_share", "overpay_index",
         f"CASE WHEN overpay_index IS NULL THEN 0.0D ELSE {contract_rating_sql()} END AS contract_value_rating")
+
+
+def comparable_contracts_frame(sc: DataFrame, k: int = 5) -> DataFrame:
+    """For each scored contract, the ``k`` other contracts of its season closest in
+    overpay index, then in salary, then by id.
+
+    Exact, without pairing every contract with every other one in its season:
+
+    1. Contracts sharing an index value form a group. The ``k`` nearest contracts
+       lie within the ``k`` nearest distinct values on each side (each value has at
+       least one contract), found with a window over the small table of distinct
+       values per season.
+    2. Walking those values by index gap, the cumulative count of contracts gives
+       the cut-off gap ``g``: every contract closer than ``g`` is taken, and only at
+       gap ``g`` does the salary order decide.
+    3. If ``g`` is above 0, the contract's own group has at most ``k`` members, and
+       it is paired only with the one or two groups at gap ``g``. If ``g`` is 0,
+       the choice is inside the contract's own group: contracts there are folded
+       into runs of equal salary, each keeping its ``k + 1`` smallest ids, and only
+       the ``k`` nearest runs on each side are looked at.
+    """
+    base = sc.selectExpr("year", "player_id", "overpay_index AS x", "salary")
+    groups = base.groupBy("year", "x").agg(F.expr("count(1) AS c"))
+    w = Window.partitionBy("year").orderBy("x")
+    near = [F.struct(F.col("x").alias("v"), (F.col("c") - 1).alias("cv")).alias("n0")]
+    for d in range(1, k + 1):
+        near.append(F.lag(F.struct(F.col("x").alias("v"), F.col("c").alias("cv")), d).over(w).alias(f"b{d}"))
+        near.append(F.lead(F.struct(F.col("x").alias("v"), F.col("c").alias("cv")), d).over(w).alias(f"a{d}"))
+    names = ["n0"] + [f"{side}{d}" for d in range(1, k + 1) for side in ("b", "a")]
+    values = groups.select("year", "x", *near) \
+        .select("year", "x", F.explode(F.array(*names)).alias("n")).where("n IS NOT NULL") \
+        .selectExpr("year", "x", "n.v AS v", "n.cv AS cv", "abs(n.v - x) AS gap")
+    lw = Window.partitionBy("year", "x").orderBy("gap").rangeBetween(Window.unboundedPreceding, 0)
+    same_gap = Window.partitionBy("year", "x", "gap")
+    values = values.withColumn("cum_le", F.sum("cv").over(lw)) \
+        .withColumn("cum_lt", F.col("cum_le") - F.sum("cv").over(same_gap))
+    cut = values.groupBy("year", "x").agg(
+        F.expr(f"min(CASE WHEN cum_le >= {k} THEN gap END) AS g"),
+        F.expr(f"min_by(cum_lt, CASE WHEN cum_le >= {k} THEN gap END) AS before_g"))
+    values = values.join(cut, ["year", "x"])
+    members = base.selectExpr("year", "x AS v", "player_id AS other_player_id", "salary AS other_salary")
+
+    def ranked(pairs: DataFrame, limit: str) -> DataFrame:
+        order = Window.partitionBy("year", "player_id").orderBy(
+            F.expr("abs(other_salary - salary)"), F.col("other_player_id"))
+        return pairs.withColumn("r", F.row_number().over(order)).where(f"r <= {limit}").drop("r")
+
+    cols = ["year", "player_id", "x", "salary", "other_player_id", "v", "other_salary"]
+    # Values closer than the cut-off: all their contracts count.
+    full = values.where("g IS NULL OR gap < g").select("year", "x", "v")
+    taken = base.join(full, ["year", "x"]).join(members, ["year", "v"]) \
+        .where("other_player_id <> player_id").select(*cols)
+    # At the cut-off gap above 0: pair the (small) own group with the one or two groups there.
+    edge = values.where("g > 0 AND gap = g").select("year", "x", "v", (F.lit(k) - F.col("before_g")).alias("need"))
+    at_edge = base.join(edge, ["year", "x"]).join(members, ["year", "v"])
+    at_edge = ranked(at_edge, "need").select(*cols)
+    # Cut-off 0: nearest salaries inside the own group, via runs of equal salary.
+    own = cut.where("g = 0").select("year", "x")
+    in_own = base.join(own, ["year", "x"])
+    sal_rank = Window.partitionBy("year", "x").orderBy("salary")
+    in_own = in_own.withColumn("run", F.dense_rank().over(sal_rank))
+    runs = top_k(in_own.selectExpr("year", "x", "run", "player_id AS other_player_id", "salary AS other_salary"),
+                 ["year", "x", "run"], [F.col("other_player_id").asc()], k + 1, rank_col="pos").drop("pos")
+    probes = in_own.select("*", F.explode(F.sequence(F.col("run") - k, F.col("run") + k)).alias("probe"))
+    near_runs = probes.join(runs.withColumnRenamed("run", "probe"), ["year", "x", "probe"]) \
+        .where("other_player_id <> player_id").selectExpr(*[c if c != "v" else "x AS v" for c in cols])
+    near_runs = ranked(near_runs, str(k))
+    cands = taken.unionByName(at_edge).unionByName(near_runs)
+    order = Window.partitionBy("year", "player_id").orderBy(
+        F.expr("abs(v - x)"), F.expr("abs(other_salary - salary)"), F.col("other_player_id"))
+    return cands.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}").selectExpr(
+        "year", "player_id", "rank", "other_player_id", "abs(v - x) AS index_gap")
+
+
+def comparable_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """For every scored contract, the five other contracts of the same season with the
+    closest overpay index (then salary, then id)."""
+    return comparable_contracts_frame(score_contracts(spark, root))
