@@ -179,3 +179,16 @@ def scan_tables_summary(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def ingest_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the roster files, store them partitioned by season year and return the
+    stored rows."""
+    return store_rosters(spark, root, work_dir(spark, "tables", f"rosters-{_tag(root)}"))
+
+
+def season_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Publish each season's player picker list as one JSON array and return the
+    numbered roster rows."""
+    publish_season_rosters(spark, root, work_dir(spark, "tables", f"picker-{_tag(root)}"))
+    return season_roster_frame(Tables(spark, root).per_game_stats)
