@@ -21,10 +21,16 @@ PAYROLL_SQL = "CAST(total_teams AS DOUBLE) * salary_cap"
 PRICE_SQL = "try_divide(league_payroll, CAST(total_wins AS DOUBLE))"
 
 
+def season_table(df: DataFrame) -> DataFrame:
+    """A season table (one row per season, a few dozen rows) gathered into one
+    partition, so picking its first rows needs no shuffle stage."""
+    return df.coalesce(1)
+
+
 def caps_by_year(caps: DataFrame) -> DataFrame:
     """One cap row per end year parsed from the season label (first row counts);
     an empty 2022-dollar text is null."""
-    keyed = caps.selectExpr(f"{season_to_year_sql('season')} AS year", "row_ord", "salary_cap",
+    keyed = season_table(caps).selectExpr(f"{season_to_year_sql('season')} AS year", "row_ord", "salary_cap",
                             "cap_2022_dollars").where("year IS NOT NULL")
     return first_rows(keyed, ["year"]).selectExpr(
         "year",
@@ -36,14 +42,14 @@ def caps_by_year(caps: DataFrame) -> DataFrame:
 def caps_by_label(caps: DataFrame) -> DataFrame:
     """Cap per year for scoring: the first row whose season is exactly the year's
     label (``2023-24`` for 2024)."""
-    keyed = caps.selectExpr(f"{strict_season_year_sql('season')} AS year", "row_ord", "salary_cap") \
+    keyed = season_table(caps).selectExpr(f"{strict_season_year_sql('season')} AS year", "row_ord", "salary_cap") \
         .where("year IS NOT NULL")
     return first_rows(keyed, ["year"]).selectExpr("year", f"{money_value_sql('salary_cap')} AS salary_cap")
 
 
 def league_by_year(league: DataFrame) -> DataFrame:
     """League team and win totals, one row per year."""
-    return first_rows(league.select("year", "row_ord", "total_teams", "total_wins"), ["year"]) \
+    return first_rows(season_table(league).select("year", "row_ord", "total_teams", "total_wins"), ["year"]) \
         .select("year", "total_teams", "total_wins")
 
 

@@ -19,6 +19,7 @@ from capsheet.operators.ranking import top_k
 from capsheet.operators.rows import first_rows
 from capsheet.plans.contracts import KEY, REG, contract_rating_sql, score_contracts, season_salaries
 from capsheet.plans.league import league_context_frame
+from capsheet.session import checkpoint_root
 from capsheet.sources.tables import Tables
 
 LIST_COLUMNS = ["year", "rank", "player_id", "team", "salary", "overpay_index", "contract_value_rating"]
@@ -251,5 +252,10 @@ def comparable_contracts_frame(sc: DataFrame, k: int = 5) -> DataFrame:
 
 def comparable_contracts(spark: SparkSession, root: str) -> DataFrame:
     """For every scored contract, the five other contracts of the same season with the
-    closest overpay index (then salary, then id)."""
-    return comparable_contracts_frame(score_contracts(spark, root))
+    closest overpay index (then salary, then id).
+
+    The search reads the scored contracts in several branches, so they are computed
+    once and checkpointed to the shared checkpoint folder first.
+    """
+    checkpoint_root(spark)
+    return comparable_contracts_frame(score_contracts(spark, root).checkpoint(eager=True))

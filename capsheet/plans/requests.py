@@ -35,8 +35,8 @@ def distinct_requests(log: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, scored: DataFrame, salt_buckets: int = 16) -> DataFrame:
     """Answer contract requests with the stored scores, or the reason they fail.
 
-    ``requests`` holds one row per request id with ``season`` and ``player_id`` as
-    logged (no trimming; case matters). Reasons, checked in order:
+    ``requests`` holds the logged requests with ``season`` and ``player_id`` as
+    logged (no trimming; case matters); copies of a request are answered once. Reasons, checked in order:
     ``missing_key`` (season or id null or empty), ``bad_season`` (not four digits,
     a hyphen and the next year's two digits), ``not_scored`` (no scored contract).
     The lookup is salted by request id, so the requests for a star player are
@@ -49,7 +49,11 @@ def answer_requests(requests: DataFrame, scored: DataFrame, salt_buckets: int =
     )
     scores = scored.selectExpr("year", "player_id", "overpay_index", "contract_value_rating", "true AS found")
     j = salted_join(keyed, scores, ["year", "player_id"], "left", buckets=salt_buckets,
-                    spread_by=F.col("request_id"))
+                    spread_by=F.col("request_id"), keep_salt=True)
+    # Copies share every column, so folding them on (join keys, salt, request id)
+    # is folding them on the request id, and the join's partitioning already
+    # groups those keys: no second shuffle of the log.
+    j = j.dropDuplicates(["year", "player_id", "_salt", "request_id"])
     reason = ("CASE WHEN missing_key THEN 'missing_key' WHEN year IS NULL THEN 'bad_season' "
               "WHEN found IS NULL THEN 'not_scored' END")
     return j.selectExpr("request_id", "received_at", "season", "player_id",
@@ -62,7 +66,7 @@ def answer_requests(requests: DataFrame, scored: DataFrame, salt_buckets: int =
 
 
 def score_requests_frame(t: Tables) -> DataFrame:
-    analyze = distinct_requests(t.request_log.where(f"route = '{ANALYZE}'"))
+    analyze = t.request_log.where(f"route = '{ANALYZE}'").select("request_id", "received_at", "season", "player_id")
     return answer_requests(analyze, scored_contracts(t))
 
 
@@ -144,21 +148,41 @@ def approx_top_players(spark: SparkSession, root: str, share: float = 0.01) -> D
 
 # Sessions end after more than thirty minutes of silence; a gap of exactly thirty
 # minutes continues the session. Timestamps have microsecond precision, so the
-# session gap is thirty minutes and one microsecond.
+# streaming session gap is thirty minutes and one microsecond.
 SESSION_GAP = "30 minutes 1 microsecond"
+SESSION_GAP_MICROS = 30 * MICROS["minute"]
 
 
-def sessions_frame(requests: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def sessions_frame(requests: DataFrame, bucket_micros: int = MICROS["ten_minutes"]) -> DataFrame:
     """Group one-row-per-request input into per-caller sessions.
 
-    ``session_window`` works the same on a batch table and on a stream (where a
-    watermark closes sessions after the gap).
+    Two phases, so one very busy caller is not sorted in a single task: first,
+    sessions are cut within each (caller, time bucket); then the partial sessions,
+    a few per bucket, are ordered per caller and joined wherever the silence
+    between one partial's last request and the next partial's first is thirty
+    minutes or less. Both phases find session starts with ``lag`` and number them
+    with a running sum.
     """
-    return requests.groupBy("client_key", F.session_window("received_at", gap).alias("session")).agg(
-        F.expr("min(received_at) AS session_start"),
-        F.expr("max(received_at) AS session_end"),
-        F.expr("count(1) AS requests"),
-        F.expr(f"count_if(route = '{ANALYZE}') AS analyze_requests"),
+    gap = SESSION_GAP_MICROS
+    rows = requests.selectExpr("client_key", "route", "unix_micros(received_at) AS t",
+                               f"floor(unix_micros(received_at) / {int(bucket_micros)}) AS bucket")
+    in_bucket = Window.partitionBy("client_key", "bucket").orderBy("t")
+    rows = rows.withColumn("prev", F.lag("t").over(in_bucket)) \
+        .withColumn("part", F.sum(F.expr(f"CASE WHEN prev IS NULL OR t - prev > {gap} THEN 1 ELSE 0 END"))
+                    .over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = rows.groupBy("client_key", "bucket", "part").agg(
+        F.expr("min(t) AS first_t"), F.expr("max(t) AS last_t"), F.expr("count(1) AS n"),
+        F.expr(f"count_if(route = '{ANALYZE}') AS n_analyze"))
+    per_caller = Window.partitionBy("client_key").orderBy("first_t")
+    parts = parts.withColumn("prev_last", F.lag("last_t").over(per_caller)) \
+        .withColumn("session", F.sum(F.expr(
+            f"CASE WHEN prev_last IS NULL OR first_t - prev_last > {gap} THEN 1 ELSE 0 END"))
+            .over(per_caller.rowsBetween(Window.unboundedPreceding, 0)))
+    return parts.groupBy("client_key", "session").agg(
+        F.expr("timestamp_micros(min(first_t)) AS session_start"),
+        F.expr("timestamp_micros(max(last_t)) AS session_end"),
+        F.expr("sum(n) AS requests"),
+        F.expr("sum(n_analyze) AS analyze_requests"),
     ).drop("session")
 
 

@@ -103,3 +103,22 @@ def salary_in_2022_dollars(spark: SparkSession, root: str) -> DataFrame:
         "CASE WHEN salary_cap <> 0 THEN try_divide(salary_amount, salary_cap) END AS cap_fraction",
         "CASE WHEN salary_cap <> 0 THEN try_divide(salary_amount * cap_2022_dollars, salary_cap) END AS real_salary",
     )
+
+
+def season_payroll_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, actual pay against the league payroll the scores assume.
+
+    The price of a win uses teams x cap as the league's payroll. This sets it
+    beside the sum of every player's first salary line that season (exact decimal
+    sum), so a reader can see how far the assumption is from real pay.
+    """
+    from capsheet.plans.league import league_context_frame
+    t = Tables(spark, root)
+    paid = first_salary_frame(t.player_salaries).groupBy("year").agg(
+        F.expr("count(1) AS players"),
+        F.expr("CAST(sum(CAST(salary_amount AS DECIMAL(38, 6))) AS DOUBLE) AS actual_payroll"))
+    ctx = league_context_frame(t.salary_caps, t.league_totals).select("year", "league_payroll")
+    return paid.join(ctx, "year", "left").selectExpr(
+        "year", "players", "actual_payroll", "league_payroll",
+        "league_payroll - actual_payroll AS payroll_gap",
+        "try_divide(actual_payroll, league_payroll) AS actual_share")

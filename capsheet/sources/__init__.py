@@ -4,8 +4,9 @@ from capsheet.sources.tables import (
     TABLE_NAMES, Tables, read_table, scan_seasons, scan_table, scan_tables, replace_table,
 )
 from capsheet.sources.rosters import parse_roster_lines, read_roster_files
+from capsheet.sources.season_files import read_caps_csv, read_league_csv
 
 __all__ = [
     "TABLE_NAMES", "Tables", "read_table", "scan_seasons", "scan_table", "scan_tables",
-    "replace_table", "parse_roster_lines", "read_roster_files",
+    "replace_table", "parse_roster_lines", "read_roster_files", "read_caps_csv", "read_league_csv",
 ]

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Declared schemas of the raw tables. Declaring them skips schema inference (a
 # footer-reading job per table) and fixes the types the jobs rely on.
