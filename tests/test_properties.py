@@ -74,3 +74,16 @@ def test_percentiles_are_positions(spark):
     folder = str(data_dir() / "odd")
     exact = {r["year"]: r for r in salaries.salary_percentiles_by_season(spark, folder).collect()}
     assert all(r["min_salary"] <= r["p10"] <= r["p50"] <= r["p90"] <= r["max_salary"] for r in exact.values())
+
+
+def test_analysis_record_agrees_with_scores(spark):
+    folder = str(data_dir() / "odd")
+    scores = {(r["year"], r["player_id"]): r for r in contracts.score_contracts(spark, folder).collect()}
+    records = contracts.analyze_contracts(spark, folder).collect()
+    assert len(records) == len(scores)
+    for r in records:
+        s = scores[(r["year"], r["player_id"])]
+        assert r["overpay_index"] == s["overpay_index"]
+        assert r["contract_value_rating"] == s["contract_value_rating"]
+        assert r["team"] == s["team"] == r["pergame_stats"]["team"]
+        assert r["season"] == f"{r['year'] - 1}-{r['year'] % 100:02d}"
