@@ -240,3 +240,16 @@ def analyze_contracts(spark: SparkSession, root: str) -> DataFrame:
         f"{pay_change_sql()} AS salary_adjusted_pct",
         "pergame_stats", "adv_stats",
     )
+
+
+def analyze_contract(spark: SparkSession, root: str, season: str, player_id: str) -> DataFrame:
+    """The analysis record of one player and season, matched exactly (the service's
+    single request). The filter is on the grouping keys of every per-player
+    aggregation, so Catalyst pushes it down to the Parquet scans and only that
+    player's rows of that season are read. A malformed season gives no rows."""
+    from capsheet.functions.seasons import strict_season_year_sql
+    from capsheet.functions.text import sql_string
+    year = spark.range(1).selectExpr(f"{strict_season_year_sql(sql_string(season))} AS y").first()["y"]
+    if year is None or not player_id:
+        return analyze_contracts(spark, root).where("false")
+    return analyze_contracts(spark, root).where(f"year = {int(year)} AND player_id = {sql_string(player_id)}")

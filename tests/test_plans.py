@@ -26,3 +26,15 @@ def test_roster_scan_reads_only_needed_columns(spark):
 def test_request_join_is_salted(spark):
     text = plan_text(requests.score_requests(spark, str(data_dir() / "sf0.001")))
     assert "_salt" in text
+
+
+def test_single_contract_lookup_pushes_keys_to_every_scan(spark):
+    df = contracts.analyze_contract(spark, str(data_dir() / "sf0.001"), "2009-10", "milouro11")
+    text = plan_text(df)
+    assert text.count("EqualTo(player_id,milouro11)") >= 3
+    rows = df.collect()
+    assert len(rows) <= 1 and all(r["season"] == "2009-10" for r in rows)
+
+
+def test_malformed_season_gives_no_rows(spark):
+    assert contracts.analyze_contract(spark, str(data_dir() / "sf0.001"), "2009-2010", "milouro11").count() == 0
