@@ -12,8 +12,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Target size of one task's input and of one shuffle partition: large enough to
+# amortize task start-up, small enough to sort and aggregate without heavy spill.
+PARTITION_BYTES = 256 << 20
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,12 +29,23 @@ DEFAULT_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = PARTITION_BYTES, minimum: int = 8) -> int:
+    """Shuffle partitions so that shuffling ``input_bytes`` gives partitions of about
+    ``target_bytes``; adaptive execution then coalesces the small ones. Streaming
+    state keeps the partition count of its first run, so size it for the largest
+    expected micro-batch."""
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "capsheet",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False,
+                  **conf: str) -> SparkSession:
     """Get or create a session with the defaults the jobs assume.
 
-    On a cluster, leave ``master`` unset and size ``shuffle_partitions`` so one
-    partition holds roughly 128-256 MB of shuffled data.
+    On a cluster, leave ``master`` unset, size ``shuffle_partitions`` with
+    :func:`shuffle_partitions_for`, and set ``rocksdb_state`` for streaming jobs
+    whose state outgrows executor memory (RocksDB keeps it on local disk and
+    checkpoints it to the shared folder).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +53,9 @@ def build_session(master: str | None = None, app_name: str = "capsheet",
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
