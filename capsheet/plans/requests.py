@@ -36,9 +36,11 @@ def answer_requests(requests: DataFrame, scored: DataFrame, salt_buckets: int =
     """Answer contract requests with the stored scores, or the reason they fail.
 
     ``requests`` holds the logged requests with ``season`` and ``player_id`` as
-    logged (no trimming; case matters); copies of a request are answered once. Reasons, checked in order:
-    ``missing_key`` (season or id null or empty), ``bad_season`` (not four digits,
-    a hyphen and the next year's two digits), ``not_scored`` (no scored contract).
+    logged (no trimming; case matters); copies of a request are answered once.
+    Reasons, checked in order: ``missing_key`` (season or id null or empty),
+    ``bad_season`` (not four digits, a hyphen and the next year's two digits),
+    ``not_scored`` (no scored contract). ``year`` is set whenever the season is
+    well formed; the scores only when the request is answered.
     The lookup is salted by request id, so the requests for a star player are
     spread over ``salt_buckets`` tasks.
     """
@@ -56,8 +58,7 @@ def answer_requests(requests: DataFrame, scored: DataFrame, salt_buckets: int =
     j = j.dropDuplicates(["year", "player_id", "_salt", "request_id"])
     reason = ("CASE WHEN missing_key THEN 'missing_key' WHEN year IS NULL THEN 'bad_season' "
               "WHEN found IS NULL THEN 'not_scored' END")
-    return j.selectExpr("request_id", "received_at", "season", "player_id",
-                        "CASE WHEN NOT missing_key THEN year END AS year",
+    return j.selectExpr("request_id", "received_at", "season", "player_id", "year",
                         "overpay_index", "contract_value_rating", f"{reason} AS reason") \
         .selectExpr("request_id", "received_at", "season", "player_id", "year",
                     "CASE WHEN reason IS NULL THEN overpay_index END AS overpay_index",

@@ -14,7 +14,7 @@ WITH d AS (
 ), r AS (
   SELECT *, CASE WHEN missing THEN 'missing_key' WHEN y IS NULL THEN 'bad_season' WHEN NOT found THEN 'not_scored' END AS reason FROM j
 )
-SELECT request_id, season, player_id, CASE WHEN NOT missing THEN y END AS year,
+SELECT request_id, season, player_id, y AS year,
        CASE WHEN reason IS NULL THEN overpay_index END AS overpay_index,
        CASE WHEN reason IS NULL THEN contract_value_rating END AS contract_value_rating, reason
 FROM r
