@@ -24,6 +24,11 @@ from capsheet.sources.tables import SCHEMAS, Tables, scan_tables
 FIRST_SEASON, LAST_SEASON = 1985, 2025
 PHASES = ("reg_season", "playoffs")
 SEASON_TABLES = ("player_salaries", "per_game_stats", "advanced_stats")
+REQUIRED_COLUMNS = {
+    "player_salaries": {"year", "row_ord", "player_id", "salary"},
+    "per_game_stats": {"year", "phase", "row_ord", "player_id", "player_name", "age", "team"},
+    "advanced_stats": {"year", "phase", "row_ord", "player_id", "team", "win_shares"},
+}
 
 
 def _tag(text: str) -> str:
@@ -59,12 +64,16 @@ def refresh_season_tables_to(spark: SparkSession, root: str, out_dir: str) -> Da
 
     Stored tables go to ``out_dir/<source>`` partitioned by year (statistics also by
     phase); failing rows to ``out_dir/quarantine/<source>``. Only the seasons in
-    the input are replaced.
+    the input are replaced. A source missing a required column is an error.
     """
-    t = Tables(spark, root)
     reports = []
     for source in SEASON_TABLES:
-        raw = getattr(t, source)
+        # Read with the files' own schema: required columns are checked against
+        # what is really stored, and extra columns are kept as they are.
+        raw = spark.read.parquet(f"{root.rstrip('/')}/{source}.parquet")
+        missing = REQUIRED_COLUMNS[source] - set(raw.columns)
+        if missing:
+            raise ValueError(f"{source} lacks required columns: {sorted(missing)}")
         with_phase = "phase" in raw.columns
         checked = raw.selectExpr("*", f"{failure_reason_sql(with_phase)} AS reason")
         by = ("year", "phase") if with_phase else ("year",)
