@@ -50,10 +50,24 @@ def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.option("pathGlobFilter", jvm_path.getName()).parquet(jvm_path.getParent().toString())
 
 
+def _source_identity(spark: SparkSession, path: str) -> str:
+    """A folder of log files is identified by its path (new files are new data); a
+    single file also by its size and modification time, so a file replaced under
+    the same name starts a new job instead of being taken as already read."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return path
+    status = fs.getFileStatus(jvm_path)
+    if status.isDirectory():
+        return path
+    return f"{path}|{status.getLen()}|{status.getModificationTime()}"
+
+
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable per-source folder for a job's checkpoint and output: rerunning on the
     same source resumes; another source gets its own folder."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(_source_identity(spark, source).encode()).hexdigest()[:12]
     return work_dir(spark, "streams", f"{job}-{tag}")
 
 
