@@ -28,7 +28,7 @@ from capsheet.functions.money import money_long_sql, money_short_sql, money_valu
 from capsheet.functions.numbers import fixed_sql, round2_sql
 from capsheet.functions.seasons import season_label_sql
 from capsheet.operators.rows import collapse_traded, first_rows
-from capsheet.plans.league import PAYROLL_SQL, PRICE_SQL, caps_by_label, league_by_year
+from capsheet.plans.league import PAYROLL_SQL, PRICE_SQL, caps_by_label, league_by_year, season_table
 from capsheet.sources.tables import Tables
 
 KEY = ["year", "player_id"]
@@ -215,7 +215,7 @@ def analyze_contracts(spark: SparkSession, root: str) -> DataFrame:
     adv_cols = [c for c in adv.columns if c not in ("original_team", "n_rows")]
     pg_struct = pg.selectExpr(*KEY, "player_name", "age", "team", f"struct({', '.join(pg_cols)}) AS pergame_stats")
     adv_struct = adv.selectExpr(*KEY, "win_shares", f"struct({', '.join(adv_cols)}) AS adv_stats")
-    caps_text = first_rows(t.salary_caps.select("season", "row_ord", "salary_cap"), ["season"]) \
+    caps_text = first_rows(season_table(t.salary_caps).select("season", "row_ord", "salary_cap"), ["season"]) \
         .selectExpr("season", "salary_cap AS salary_cap_text")
     joined = (sal.join(pg_struct, KEY).join(adv_struct, KEY)
               .join(season_context(t.salary_caps, t.league_totals), "year")
