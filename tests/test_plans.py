@@ -38,3 +38,33 @@ def test_single_contract_lookup_pushes_keys_to_every_scan(spark):
 
 def test_malformed_season_gives_no_rows(spark):
     assert contracts.analyze_contract(spark, str(data_dir() / "sf0.001"), "2009-2010", "milouro11").count() == 0
+
+
+def exchanges(df):
+    import re
+    text = plan_text(df)
+    return re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
+
+
+def test_scoring_shuffles_each_player_table_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keys = exchanges(contracts.score_contracts(spark, str(data_dir() / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    per_player = [k for k in keys if "player_id" in k]
+    assert len(per_player) == 3
+
+
+def test_request_copies_fold_without_a_shuffle_by_request_id(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        keys = exchanges(requests.score_requests(spark, str(data_dir() / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert not [k for k in keys if "request_id" in k]
+    assert [k for k in keys if "_salt" in k]
