@@ -97,7 +97,8 @@ def request_stat_rows(spark: SparkSession, root: str) -> DataFrame:
     keys = t.request_log.where(f"route = '{ANALYZE}'").selectExpr(
         f"{strict_season_year_sql('season')} AS year", "player_id"
     ).where("year IS NOT NULL AND player_id IS NOT NULL").distinct()
-    return t.per_game_stats.where(f"phase = '{REG}'").join(keys, ["year", "player_id"], "left_semi")
+    pg = t.per_game_stats
+    return pg.where(f"phase = '{REG}'").join(keys, ["year", "player_id"], "left_semi").select(*pg.columns)
 
 
 def normalize_seasons(spark: SparkSession, root: str) -> DataFrame:
