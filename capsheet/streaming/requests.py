@@ -23,7 +23,7 @@ from capsheet.operators.ranking import top_k
 from capsheet.plans.requests import ANALYZE, NAMED_PLAYER_SQL, PLAYER_LIST, SESSION_GAP, answer_requests
 from capsheet.session import work_dir
 from capsheet.sources.tables import SCHEMAS
-from capsheet.streaming.sinks import UpdateLog, run_to_end
+from capsheet.streaming.sinks import UpdateLog, read_or_empty, run_to_end
 
 LOG_SCHEMA = SCHEMAS["request_log"]
 DEFAULT_LATENESS = "1 day"
@@ -214,7 +214,7 @@ def score_request_stream_from(spark: SparkSession, clean_table: str, scored: Dat
     run_to_end(q)
     schema = ("request_id BIGINT, season STRING, player_id STRING, year INT, overpay_index DOUBLE, "
               "contract_value_rating DOUBLE, reason STRING, batch_id BIGINT")
-    return spark.read.schema(schema).parquet(answers).drop("batch_id")
+    return read_or_empty(spark, answers, schema).drop("batch_id")
 
 
 def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -241,5 +241,5 @@ def session_stream(spark: SparkSession, clean_table: str, out_dir: str, lateness
     q = (sessions.writeStream.format("parquet").option("path", f"{out_dir}/table")
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.schema("client_key STRING, session_start TIMESTAMP, session_end TIMESTAMP, "
-                             "requests BIGINT, analyze_requests BIGINT").parquet(f"{out_dir}/table")
+    return read_or_empty(spark, f"{out_dir}/table", "client_key STRING, session_start TIMESTAMP, "
+                         "session_end TIMESTAMP, requests BIGINT, analyze_requests BIGINT")

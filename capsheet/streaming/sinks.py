@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when no
+    micro-batch has written anything yet."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 class UpdateLog:
     """Result table of a stateful stream in update mode.
 
@@ -24,12 +33,9 @@ class UpdateLog:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    def latest(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
         """Current value of every key: the row written by the latest batch."""
-        reader = spark.read
-        if schema:
-            reader = reader.schema(f"{schema}, batch_id BIGINT")
-        rows = reader.parquet(self.path)
+        rows = read_or_empty(spark, self.path, f"{schema}, batch_id BIGINT")
         values = [c for c in rows.columns if c not in (*keys, "batch_id")]
         picked = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({', '.join(values)}), batch_id) AS v"))
         return picked.selectExpr(*keys, *[f"v.{c} AS {c}" for c in values])

@@ -60,3 +60,14 @@ def test_closed_sessions_match_batch_sessions(spark, tmp_path):
     streamed = {tuple(r) for r in sr.session_stream(spark, table, str(tmp_path / "sessions")).collect()}
     batch = {tuple(r) for r in requests.client_sessions(spark, str(data_dir() / "odd")).collect()}
     assert streamed and streamed <= batch
+
+
+def test_streams_over_a_log_without_contract_requests(spark, tmp_path):
+    # Made-up log of player-list requests only: the contract streams have nothing to do.
+    log = Tables(spark, str(data_dir() / "odd")).request_log.where("route = '/get_players'").limit(50)
+    folder = tmp_path / "log"
+    log.write.parquet(str(folder))
+    table = sr.deduplicate_requests_to(spark, str(folder), str(tmp_path / "clean"))
+    assert sr.trending_players_hourly_from(spark, table, str(tmp_path / "trend")).count() == 0
+    scored = scored_contracts(Tables(spark, str(data_dir() / "odd")))
+    assert sr.score_request_stream_from(spark, table, scored, str(tmp_path / "answers")).count() == 0
