@@ -58,6 +58,7 @@ JOBS = {
     "approx_top_players": requests.approx_top_players,
     "client_sessions": requests.client_sessions,
     "late_arrivals": requests.late_arrivals,
+    "request_latency_by_route": requests.request_latency_by_route,
     "publish_scored_contracts": storage.publish_scored_contracts,
     "refresh_season_tables": storage.refresh_season_tables,
     "scan_tables": storage.scan_tables_summary,

@@ -225,3 +225,21 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Log rows a ten-minute lateness allowance on arrival time would have dropped
     from streaming results."""
     return late_rows(Tables(spark, root).request_log)
+
+
+def request_latency_by_route(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Per route and UTC day of arrival: requests and how late their log rows were
+    written (median, 95th and 99th percentile and maximum delay in seconds).
+
+    The delay distribution sizes the lateness allowance of the streaming jobs.
+    Percentiles come from ``percentile_approx`` sketches (rank error at most
+    n / ``accuracy``), which merge across partitions without holding a day's rows.
+    """
+    reqs = distinct_requests(Tables(spark, root).request_log.select("request_id", "route", "received_at", "logged_at"))
+    delay = "(unix_micros(logged_at) - unix_micros(received_at)) / 1e6D"
+    return reqs.groupBy("route", F.expr(f"{utc_date_sql('received_at')} AS day")).agg(
+        F.expr("count(1) AS requests"),
+        F.expr(f"percentile_approx({delay}, array(0.5D, 0.95D, 0.99D), {int(accuracy)}) AS q"),
+        F.expr(f"max({delay}) AS max_delay_seconds"),
+    ).selectExpr("route", "day", "requests", "q[0] AS p50_delay_seconds", "q[1] AS p95_delay_seconds",
+                 "q[2] AS p99_delay_seconds", "max_delay_seconds")

@@ -47,3 +47,23 @@ def test_top_players_meet_the_bounds(spark):
             assert p in got and abs(got[p] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert p not in got
+
+
+def test_latency_percentiles_within_rank_error(spark):
+    folder = str(data_dir() / "sf0.001")
+    got = {(r["route"], r["day"]): r for r in requests.request_latency_by_route(spark, folder).collect()}
+    reqs = requests.distinct_requests(Tables(spark, folder).request_log).selectExpr(
+        "route", "date_from_unix_date(CAST(floor(unix_micros(received_at) / 86400000000) AS INT)) AS day",
+        "(unix_micros(logged_at) - unix_micros(received_at)) / 1e6D AS d").collect()
+    groups = {}
+    for r in reqs:
+        groups.setdefault((r["route"], r["day"]), []).append(r["d"])
+    assert set(groups) == set(got)
+    for key, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        row = got[key]
+        assert row["requests"] == n and row["max_delay_seconds"] == vals[-1]
+        for q, col in ((0.5, "p50_delay_seconds"), (0.95, "p95_delay_seconds"), (0.99, "p99_delay_seconds")):
+            positions = [i + 1 for i, x in enumerate(vals) if x == row[col]]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, 0.01 * n)
