@@ -68,3 +68,13 @@ def test_publish_replaces_stale_rows_and_seasons(spark, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == expected
     again = storage.publish_scored_contracts_to(spark, folder, path)
     assert sorted(map(tuple, again.collect()), key=str) == expected
+
+
+def test_bulk_extract_counts_every_table(spark):
+    folder = str(data_dir() / "odd")
+    got = {(r["schema_name"], r["table_name"]): (r["rows"], r["columns"])
+           for r in storage.scan_tables_summary(spark, folder).collect()}
+    assert set(got) == set(storage.SOURCE_TABLES)
+    for (_schema, table), (rows, columns) in got.items():
+        raw = spark.read.parquet(f"{folder}/{table}.parquet")
+        assert rows == raw.count() and columns == len(raw.columns)
