@@ -37,7 +37,12 @@ REQUESTS_PER_MINUTE = 10
 
 # ---------------------------------------------------------------- sources
 
-def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch when reading a folder of log files: a backlog is worked
+# through in bounded batches instead of one batch holding all of it.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read the log as a stream of files. ``path`` is a folder of log files, or one
     file (its folder is watched with a file-name filter)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,7 +79,7 @@ def _job_dir(spark: SparkSession, job: str, source: str) -> str:
 # ---------------------------------------------------------------- stage one
 
 def deduplicate_requests_to(spark: SparkSession, log_path: str, out_dir: str,
-                            max_files_per_trigger: int | None = None) -> str:
+                            max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> str:
     """Append each request of the log once to ``out_dir/table`` (checkpoint in
     ``out_dir/checkpoint``), processing everything available. Returns the table path."""
     raw = log_stream(spark, log_path, max_files_per_trigger)
@@ -101,7 +106,8 @@ def deduplicate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
     """The clean table as a stream; the file sink's log makes this exactly-once."""
-    return spark.readStream.schema(f"{LOG_SCHEMA}, received_date DATE").parquet(table)
+    return (spark.readStream.schema(f"{LOG_SCHEMA}, received_date DATE")
+            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(table))
 
 
 def _run_update_log(agg: DataFrame, out_dir: str) -> UpdateLog:
