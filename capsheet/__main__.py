@@ -22,6 +22,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv, ...)")
     parser.add_argument("--partition-by", default="", help="comma-separated partition columns")
+    parser.add_argument("--mode", default="errorifexists",
+                        choices=["errorifexists", "append", "overwrite", "ignore"],
+                        help="what to do when --out exists (default: refuse)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -33,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"capsheet-{args.job}")
     result = JOBS[args.job](spark, args.tables)
-    writer = result.write.mode("overwrite").format(args.format)
+    writer = result.write.mode(args.mode).format(args.format)
     parts = [p for p in args.partition_by.split(",") if p]
     if parts:
         writer = writer.partitionBy(*parts)

@@ -54,7 +54,7 @@ def season_roster(spark: SparkSession, root: str) -> DataFrame:
 
 def write_season_rosters(roster: DataFrame, path: str) -> None:
     """Write one JSON array of {player_id, player_name} per season, in position order,
-    as ``year=<year>/part-*.txt``."""
+    as ``year=<year>/part-*.txt``, replacing only the seasons written."""
     docs = roster.groupBy("year").agg(
         F.sort_array(F.collect_list(F.struct("position", "player_id", "player_name"))).alias("rows")
     ).select(
@@ -63,7 +63,8 @@ def write_season_rosters(roster: DataFrame, path: str) -> None:
                                                           r["player_name"].alias("player_name"))),
                   {"ignoreNullFields": "false"}).alias("value"),
     )
-    docs.write.mode("overwrite").partitionBy("year").text(path)
+    (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").text(path))
 
 
 def search_players_frame(roster: DataFrame, q: str) -> DataFrame:
