@@ -78,3 +78,15 @@ def test_bulk_extract_counts_every_table(spark):
     for (_schema, table), (rows, columns) in got.items():
         raw = spark.read.parquet(f"{folder}/{table}.parquet")
         assert rows == raw.count() and columns == len(raw.columns)
+
+
+def test_picker_files_keep_seasons_not_written(spark, tmp_path):
+    out = str(tmp_path / "picker")
+    # Made-up roster rows for two seasons, then a rewrite of one of them.
+    both = spark.createDataFrame([(2019, 1, "a1", "Ann"), (2020, 1, "b1", "Bob")],
+                                 "year INT, position INT, player_id STRING, player_name STRING")
+    roster.write_season_rosters(both, out)
+    roster.write_season_rosters(spark.createDataFrame([(2020, 1, "c1", "Cy")], both.schema), out)
+    docs = {r["year"]: json.loads(r["value"]) for r in spark.read.text(out).collect()}
+    assert docs == {2019: [{"player_id": "a1", "player_name": "Ann"}],
+                    2020: [{"player_id": "c1", "player_name": "Cy"}]}
