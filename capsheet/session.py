@@ -65,24 +65,28 @@ def build_session(master: str | None = None, app_name: str = "capsheet",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
-    When neither is set and Spark runs in local mode, a fresh private folder is
-    created and registered; on a cluster an unset folder is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    Reads ``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir`` (Spark adds a per-application subfolder to
+    that one; the folder above it is used, so a restarted application finds its
+    stored tables and stream checkpoints again). When neither is set and Spark runs
+    in local mode, a fresh private folder is created and registered; on a cluster
+    an unset folder is an error, because a machine-local folder would not survive
+    the loss of an executor.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if found:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(found)
-        return found.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
     made = tempfile.mkdtemp(prefix="capsheet-ckpt-")
     sc.setCheckpointDir(made)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else made
+    return made
 
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
