@@ -146,9 +146,11 @@ class Encoder:
         ids = self.vocabulary.merge(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def find_pieces(self, text: str) -> list[str]:
+        return self.pieces(text) if text.isascii() or not self.recent(text) else self.older_pieces(text)
+
     def encode_pieces(self, text: str) -> bytes:
-        find = self.pieces if text.isascii() or not self.recent(text) else self.older_pieces
-        return b"".join(map(self.ids_of_piece.__getitem__, find(text)))
+        return b"".join(map(self.ids_of_piece.__getitem__, self.find_pieces(text)))
 
     def encode(self, text: str) -> bytes:
         special = self.vocabulary.special
