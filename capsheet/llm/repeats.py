@@ -30,7 +30,7 @@ from capsheet.llm.language_model import count_parts
 from capsheet.llm.storage import stored
 
 LENGTH = 200
-UNIT_BYTES = 4 << 20
+UNIT_BYTES = 2 << 20
 
 
 class Levels:
@@ -189,11 +189,16 @@ def _unit_runs(texts: pa.Array, length: int) -> Iterator[tuple[int, int, np.ndar
         yield i, j, own, runs(data[starts[i]:starts[j]], own, length)
 
 
+def _quoted(column: str) -> str:
+    return f"`{column.replace('`', '``')}`"
+
+
 def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """One row ``(row, kept, n_bytes, n_removed, n_spans)`` for each of ``df``: ``row`` is a struct of all
-    its columns, ``kept`` the bytes left of its text, and a span a run of removed bytes."""
+    """One row ``(row, kept, n_bytes, n_removed, n_spans)`` for each of ``df``: ``row`` is a struct of its
+    other columns, ``kept`` the bytes left of its text (null for a null), and a span a run of removed bytes."""
     parts = count_parts(df.sparkSession)
-    rows = df.selectExpr(f"`{text.replace('`', '``')}` AS text", "struct(*) AS row")
+    others = [c for c in df.columns if c != text]
+    rows = df.select(F.col(_quoted(text)).alias("text"), F.struct(*[_quoted(c) for c in others] or [F.lit(None).cast("int").alias("none")]).alias("row"))
     schema = T.StructType([rows.schema["row"], *(T.StructField(n, t) for n, t in (("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())))])
 
     def deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +251,7 @@ def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> Dat
                 kept.append(block[a:b][~mask].tobytes())
                 removed.append(int(mask.sum()))
                 spans.append(int(begins[a:b].sum()))
-        return pa.table({"row": batch.column(1), "kept": pa.array(kept, pa.binary()), "n_bytes": np.diff(starts), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
+        return pa.table({"row": batch.column(1), "kept": pa.array(kept, pa.binary(), mask=batch.column(0).is_null().to_numpy(zero_copy_only=False)), "n_bytes": np.diff(starts), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
 
     units = stored(rows.mapInArrow(_units, "unit bigint, texts binary"))
     flags = "part int, unit bigint, flags binary"
@@ -263,14 +268,13 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> D
     @F.arrow_udf("string")
     def readable(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([x.as_py().decode("utf-8", "ignore") for x in batch], pa.string())
+            yield pa.array([x.as_py().decode("utf-8", "ignore") if x.is_valid else None for x in batch], pa.string())
 
-    quoted = [f"row.`{c.replace('`', '``')}`" for c in df.columns]
     found = find_repeats(df, text, length).withColumn("kept", readable("kept"))
-    return found.selectExpr(*[f"IF({q} IS NULL, NULL, kept) AS {q[4:]}" if c == text else q for c, q in zip(df.columns, quoted)])
+    return found.select(*[F.col("kept").alias(c) if c == text else F.col(f"row.{_quoted(c)}") for c in df.columns])
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that stand elsewhere too."""
     return find_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).selectExpr(
-        "row.doc_id AS doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+        "row.doc_id AS doc_id", "n_bytes", "n_removed", "n_spans", "sha2(coalesce(kept, X''), 256) AS kept_sha256")
