@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from capsheet.llm.bytehash import SPACED_WORDS, blocks, mix, utf8, word_hashes
 from capsheet.llm.components import connected_components
 from capsheet.llm.language_model import count_parts
+from capsheet.llm.membership import rows_among, rows_not_among
 from capsheet.llm.storage import stored
 
 
@@ -114,6 +115,23 @@ def tile_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _portions(sets: Iterator[np.ndarray], size: int = 1 << 18) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Different sets with their names, about ``size`` shingles at a time."""
+    seen: set[int] = set()
+    names, portion, n = [], [], 0
+    for shingles in sets:
+        if (name := set_number(shingles)) not in seen:
+            seen.add(name)
+            names.append(name)
+            portion.append(shingles)
+            n += len(shingles)
+        if n >= size:
+            yield np.array(names), portion
+            names, portion, n = [], [], 0
+    if portion:
+        yield np.array(names), portion
+
+
 PROFILE = "struct<n: bigint, set: bigint, bits: binary>"
 
 
@@ -133,12 +151,15 @@ def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list({set_number(s): s for s in shingle_sets(batch.column(0), width)}.items())
-            names = np.array([name for name, _ in sets], np.int64)
-            key, owner = tile_keys([s for _, s in sets], percent)
+            keys, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for name, sets in _portions(shingle_sets(batch.column(0), width)):
+                key, owner = tile_keys(sets, percent)
+                keys.append(key)
+                names.append(name[owner])
+            key, name = np.concatenate(keys), np.concatenate(names)
             order = np.argsort((key % np.uint64(parts)).astype(np.int32), kind="stable")
             edge = np.searchsorted((key % np.uint64(parts)).astype(np.int32)[order], np.arange(parts + 1))
-            key, name = (key[order] >> np.uint64(32)).astype(np.uint32), names[owner[order]]
+            key, name = (key[order] >> np.uint64(32)).astype(np.uint32), name[order]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(np.arange(parts, dtype=np.int32)),
                 "keys": pa.array([key[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary()),
@@ -189,11 +210,37 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     near = stored(near.where(possible("n_a", "bits_a", "n_b", "bits_b")).select("a", "b", "doc_a", "doc_b"))
     wanted = near.selectExpr("stack(2, a, doc_a, b, doc_b) AS (set, doc)").distinct()
-    sets = stored(docs.join(wanted, "doc").select("set", packed("text").alias("shingles")))
+    sets = stored(rows_among(docs, wanted.select("doc", "set")).select("set", packed("text").alias("shingles")))
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
     return near.select("a", "b").join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
+def _across(members: pa.Table, percent: int) -> pa.Table:
+    """Pairs of each tile's sets that aren't in one component, if sizes and bitmaps allow a link."""
+    order = np.lexsort((members["component"].to_numpy(), members["tile"].to_numpy()))
+    tile, node, component, size = (members[c].to_numpy()[order] for c in ("tile", "node", "component", "n"))
+    bits = members["bits"].take(pa.array(order)).to_pylist()
+    edge = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1], [True]])) if len(tile) else [0]
+    found = [np.empty((2, 0), np.int64)]
+    for i, j in zip(edge, edge[1:]):
+        words = min(map(len, bits[i:j])) // 8
+        maps = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, words), 0) for b in bits[i:j]])
+        own, n, name = component[i:j], size[i:j], node[i:j]
+        # Every pair has a set outside the largest component.
+        kinds, count = np.unique(own, return_counts=True)
+        largest = kinds[count.argmax()]
+        for k in np.flatnonzero(own != largest):
+            other = np.flatnonzero((own > own[k]) | (own == largest))
+            least = -(-percent * (n[other] + n[k]) // (100 + percent))
+            other = other[least <= np.minimum(n[other], n[k])]
+            least = -(-percent * (n[other] + n[k]) // (100 + percent))
+            fits = (np.bitwise_count(maps[k] & ~maps[other]).sum(1) <= n[k] - least) & (np.bitwise_count(maps[other] & ~maps[k]).sum(1) <= n[other] - least)
+            both = np.stack([np.full(fits.sum(), name[k]), name[other[fits]]])
+            found.append(np.sort(both, axis=0))
+    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": pairs[0], "b": pairs[1]})
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component``: the smallest id reachable over links of
     ``percent`` similarity or more, its own included. Ids are integers and should be unique."""
@@ -208,10 +255,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = tiles.where("tile IS NOT NULL").selectExpr("tile", "b AS node").union(tiles.where("tile IS NOT NULL").selectExpr("tile", "a").distinct())
     members = members.join(groups, "node", "left").selectExpr("tile", "node", "coalesce(component, node) AS component")
     open_tiles = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("tile")
-    members = stored(members.join(open_tiles, "tile"))
-    across = members.toDF("tile", "a", "of_a").join(members.toDF("tile", "b", "of_b"), "tile").where("of_a < of_b").select("a", "b").distinct()
+    members = members.join(open_tiles, "tile").join(classes.selectExpr("set AS node", "n", "bits"), "node")
+    part = F.expr(f"pmod(xxhash64(tile), {count_parts(docs.sparkSession)})").alias("part")
+    across = members.groupBy(part).applyInArrow(lambda table: _across(table, percent), "a bigint, b bigint").distinct()
     known = tiles.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    across = across.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").join(known, ["a", "b"], "left_anti")
+    across = across.join(known, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_linked(across, classes, docs, width, percent)))
 
     of_set = classes.select("set", "doc").join(groups.withColumnRenamed("node", "set"), "set")
@@ -223,7 +271,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the rows whose group has a row of smaller id. Rows without an id stay."""
     groups = similar_groups(docs, doc_id, text, width, percent)
-    return docs.join(groups.where(f"component < `{doc_id}`").select(doc_id), doc_id, "left_anti").select(docs.columns)
+    return rows_not_among(docs, stored(groups.where(f"component < `{doc_id}`").select(doc_id)))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
