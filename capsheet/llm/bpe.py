@@ -86,6 +86,11 @@ class Vocabulary:
     def special(self) -> dict[str, bytes]:
         return {t["content"]: struct.pack("<I", t["id"]) for t in self._model["added_tokens"]}
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """One encoder for each Python worker, so that what it keeps serves all its tasks."""
+        return Encoder(self)
+
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece. A queue entry is ``rank * n + position`` of a pair's left symbol."""
         ids = [self.byte_ids[b] for b in piece]
@@ -198,7 +203,7 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids:
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in batches:
             yield pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.binary())
 

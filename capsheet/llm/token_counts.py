@@ -161,7 +161,7 @@ def count_after_edits(df: DataFrame, vocabulary: Vocabulary, text: str = "text",
 
     @F.arrow_udf("struct<before: bigint, after: bigint, n_edits: int, encoded_again: bigint>")
     def counted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for texts, changes in batches:
             rows = []
             for t, e in zip(texts, changes):
