@@ -21,8 +21,8 @@ def fixed_sql(x: str, places: int) -> str:
 
 
 def round2_sql(x: str) -> str:
-    """``x`` rounded to two places from its exact binary value, as a double."""
-    return f"CAST({fixed_sql(x, 2)} AS DOUBLE)"
+    """``x`` rounded to two places from its exact binary value, as a double; infinities stay as they are."""
+    return f"coalesce(try_cast({fixed_sql(x, 2)} AS DOUBLE), {x})"
 
 
 def fixed(x: str, places: int) -> Column:

@@ -50,7 +50,7 @@ def strict_season_year_sql(label: str) -> str:
     """
     start = f"try_cast(substring({label}, 1, 4) AS INT)"
     end = f"try_cast(substring({label}, 6, 2) AS INT)"
-    return (f"CASE WHEN {label} RLIKE r'^[0-9]{{4}}-[0-9]{{2}}$' AND {end} = pmod({start} + 1, 100) "
+    return (f"CASE WHEN {label} RLIKE r'^[0-9]{{4}}-[0-9]{{2}}\\z' AND {end} = pmod({start} + 1, 100) "
             f"THEN {start} + 1 END")
 
 

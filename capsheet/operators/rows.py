@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # The summary row of a player traded mid-season names the number of teams:
 # "2TM", "3TM" or "4TM". Only one digit followed by "TM" counts.
-TRADE_SUMMARY = r"^[0-9]TM$"
+TRADE_SUMMARY = r"^[0-9]TM\z"
 
 
 def first_rows(df: DataFrame, keys: Sequence[str], order: str = "row_ord") -> DataFrame:

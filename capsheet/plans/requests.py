@@ -149,9 +149,7 @@ def approx_top_players(spark: SparkSession, root: str, share: float = 0.01) -> D
 
 
 # Sessions end after more than thirty minutes of silence; a gap of exactly thirty
-# minutes continues the session. Timestamps have microsecond precision, so the
-# streaming session gap is thirty minutes and one microsecond.
-SESSION_GAP = "30 minutes 1 microsecond"
+# minutes continues the session.
 SESSION_GAP_MICROS = 30 * MICROS["minute"]
 
 

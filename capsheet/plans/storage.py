@@ -19,7 +19,7 @@ from capsheet.plans.contracts import SCORE_COLUMNS, scored_contracts
 from capsheet.plans.roster import season_roster_frame, write_rosters, write_season_rosters
 from capsheet.session import work_dir
 from capsheet.sources.rosters import parse_roster_lines
-from capsheet.sources.tables import SCHEMAS, Tables, scan_tables
+from capsheet.sources.tables import Tables, scan_tables
 
 FIRST_SEASON, LAST_SEASON = 1985, 2025
 PHASES = ("reg_season", "playoffs")
@@ -46,6 +46,16 @@ def _write_partitions(df: DataFrame, path: str, by: tuple[str, ...]) -> None:
      .partitionBy(*by).parquet(path))
 
 
+def _replace_seasons(df: DataFrame, path: str, by: tuple[str, ...], years: list[int | None]) -> None:
+    """Store ``df`` in place of what is stored for ``years``, also where it has no row for one of them."""
+    _write_partitions(df, path, by)
+    for year in set(years) - {r[0] for r in df.select("year").distinct().collect()}:
+        folder = f"{path}/year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+        if _has_data(df.sparkSession, folder):
+            empty = df.limit(0).drop("year")
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 # ---------------------------------------------------------------- season refresh
 
 def failure_reason_sql(with_phase: bool) -> str:
@@ -77,9 +87,12 @@ def refresh_season_tables_to(spark: SparkSession, root: str, out_dir: str) -> Da
         with_phase = "phase" in raw.columns
         checked = raw.selectExpr("*", f"{failure_reason_sql(with_phase)} AS reason")
         by = ("year", "phase") if with_phase else ("year",)
-        passing = checked.where("reason IS NULL").drop("reason").distinct()
-        _write_partitions(passing, f"{out_dir}/{source}", by)
-        _write_partitions(checked.where("reason IS NOT NULL"), f"{out_dir}/quarantine/{source}", ("year",))
+        passing = checked.where("reason IS NULL").drop("reason")
+        # Copies are told by their text, as grouping by the values themselves would turn -0.0 into 0.0.
+        passing = passing.withColumn("_copy", F.expr("to_json(struct(*), map('ignoreNullFields', 'false'))")).dropDuplicates(["_copy"]).drop("_copy")
+        years = [r[0] for r in raw.select("year").distinct().collect()]
+        _replace_seasons(passing, f"{out_dir}/{source}", by, years)
+        _replace_seasons(checked.where("reason IS NOT NULL"), f"{out_dir}/quarantine/{source}", ("year",), years)
         keys = list(by)
         read = checked.groupBy(*keys).agg(
             F.expr("count(1) AS rows_read"), F.expr("count_if(reason IS NOT NULL) AS rows_quarantined"))
@@ -148,10 +161,11 @@ def publish_scored_contracts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- rosters
 
 def store_rosters(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Parse the roster files, store them partitioned by year and return the stored rows."""
-    write_rosters(parse_roster_lines(Tables(spark, root).roster_lines), path)
+    """Parse the roster files, store them partitioned by year and return the stored rows of their seasons."""
+    lines = parse_roster_lines(Tables(spark, root).roster_lines)
+    write_rosters(lines, path)
     return spark.read.schema("line_no BIGINT, player_name STRING, player_id STRING, year INT").parquet(path) \
-        .select("year", "line_no", "player_name", "player_id")
+        .join(lines.select("year").distinct(), "year", "left_semi").select("year", "line_no", "player_name", "player_id")
 
 
 def publish_season_rosters(spark: SparkSession, root: str, path: str) -> None:
@@ -181,7 +195,7 @@ def scan_tables_summary(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         df.agg(F.expr("count(1) AS rows")).selectExpr(
             f"'{schema}' AS schema_name", f"'{table}' AS table_name", "rows",
-            f"{len(SCHEMAS.get(table, '').split(',')) if table in SCHEMAS else len(df.columns)} AS columns")
+            f"{len(df.columns)} AS columns")
         for (schema, table), df in frames.items()
     ]
     out = parts[0]

@@ -1,35 +1,30 @@
 """Streaming jobs over the request log.
 
-Stage one (``deduplicate_requests``) drops copies: copies share ``request_id`` and
-are written at the same ``logged_at``, and the log is stored in ``logged_at``
-order, so a watermark on ``logged_at`` bounds the de-duplication state without
-ever dropping a late-*arriving* request (lateness is about ``received_at``).
-
-Stage two reads the clean table as a stream. Window jobs use a watermark on
-``received_at`` with a lateness allowance (default one day, well beyond the hours
-rows are written late) so a window stays open long enough for late rows; rows
-later than the allowance are dropped by design and reported by
-``plans.requests.late_arrivals`` for a given allowance.
+Stage one (``deduplicate_requests``) writes each request once, whatever the order of the
+log files: copies share ``logged_at``, so a micro-batch is compared with the rows that
+earlier ones stored for its ``logged_at`` dates.
+
+Stage two reads the clean table as a stream. Each micro-batch writes its own partial counts
+under its number, and the result is their sum. No watermark decides what counts, so rows
+count in their window however late they were written, and no state grows with the log.
 """
 
 from __future__ import annotations
 
 import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsheet.functions.times import utc_date_sql
 from capsheet.operators.ranking import top_k
-from capsheet.plans.requests import ANALYZE, NAMED_PLAYER_SQL, PLAYER_LIST, SESSION_GAP, answer_requests
+from capsheet.plans.requests import ANALYZE, NAMED_PLAYER_SQL, PLAYER_LIST, answer_requests, sessions_frame
 from capsheet.session import work_dir
 from capsheet.sources.tables import SCHEMAS
-from capsheet.streaming.sinks import UpdateLog, read_or_empty, run_to_end
+from capsheet.streaming.sinks import PartialCounts, read_or_empty, run_to_end
 
 LOG_SCHEMA = SCHEMAS["request_log"]
-DEFAULT_LATENESS = "1 day"
-# Copies are written at the same logged_at; the allowance only has to cover the
-# spread of logged_at within one delivery.
-COPY_ALLOWANCE = "10 minutes"
+CLEAN_SCHEMA = f"{LOG_SCHEMA}, batch_id BIGINT, logged_date DATE"
 
 # The service's request limit per caller.
 REQUESTS_PER_MINUTE = 10
@@ -80,58 +75,70 @@ def _job_dir(spark: SparkSession, job: str, source: str) -> str:
 
 def deduplicate_requests_to(spark: SparkSession, log_path: str, out_dir: str,
                             max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> str:
-    """Append each request of the log once to ``out_dir/table`` (checkpoint in
-    ``out_dir/checkpoint``), processing everything available. Returns the table path."""
-    raw = log_stream(spark, log_path, max_files_per_trigger)
-    clean = raw.withWatermark("logged_at", COPY_ALLOWANCE).dropDuplicatesWithinWatermark(["request_id"])
-    q = (clean.selectExpr("*", f"{utc_date_sql('received_at')} AS received_date")
-         .writeStream.format("parquet").partitionBy("received_date")
-         .option("path", f"{out_dir}/table").option("checkpointLocation", f"{out_dir}/checkpoint")
-         .trigger(availableNow=True).start())
-    run_to_end(q)
-    return f"{out_dir}/table"
+    """Add each request of the log once to ``out_dir/table`` (checkpoint in
+    ``out_dir/checkpoint``), processing everything available. Returns the table path.
+
+    A micro-batch writes only its own ``batch_id`` folder, which a repeated attempt
+    overwrites; rows of a date are gathered before writing, so files stay few.
+    """
+    table = f"{out_dir}/table"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.dropDuplicates(["request_id"]).selectExpr("*", f"{utc_date_sql('logged_at')} AS logged_date").persist()
+        dates = [r[0] for r in batch.select("logged_date").distinct().collect()]
+        stored = read_or_empty(spark, table, CLEAN_SCHEMA).where(f"batch_id < {int(batch_id)}").where(F.col("logged_date").isin(dates))
+        (batch.join(stored.select("request_id"), "request_id", "left_anti").select(*batch.columns).hint("rebalance", "logged_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("logged_date").parquet(f"{table}/batch_id={int(batch_id)}"))
+        batch.unpersist()
+
+    run_to_end(log_stream(spark, log_path, max_files_per_trigger).writeStream.foreachBatch(add)
+               .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    return table
 
 
 def clean_request_stream(spark: SparkSession, root: str) -> str:
     """Run stage one for the log under ``root``; returns the clean table's path."""
     log_path = f"{root.rstrip('/')}/request_log.parquet"
-    return deduplicate_requests_to(spark, log_path, _job_dir(spark, "clean_requests", log_path))
+    return deduplicate_requests_to(spark, log_path, _job_dir(spark, "requests_once", log_path))
 
 
 def deduplicate_requests(spark: SparkSession, root: str) -> DataFrame:
     """The clean log: each request once, every column unchanged."""
-    table = clean_request_stream(spark, root)
-    return spark.read.schema(f"{LOG_SCHEMA}, received_date DATE").parquet(table).drop("received_date")
+    return read_or_empty(spark, clean_request_stream(spark, root), CLEAN_SCHEMA).drop("batch_id", "logged_date")
 
 
 def read_clean(spark: SparkSession, table: str) -> DataFrame:
-    """The clean table as a stream; the file sink's log makes this exactly-once."""
-    return (spark.readStream.schema(f"{LOG_SCHEMA}, received_date DATE")
-            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(table))
+    """The clean table as a stream."""
+    return (spark.readStream.schema(CLEAN_SCHEMA)
+            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(table).drop("batch_id", "logged_date"))
 
 
-def _run_update_log(agg: DataFrame, out_dir: str) -> UpdateLog:
-    log = UpdateLog(f"{out_dir}/updates")
-    q = (agg.writeStream.outputMode("update").foreachBatch(log.write_batch)
-         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    return log
+def _count_by(stream: DataFrame, keys: dict[str, str], schema: str, out_dir: str) -> DataFrame:
+    """Requests of the whole stream by ``keys`` (expressions by name), from each micro-batch's own counts."""
+    counts = PartialCounts(f"{out_dir}/counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts.write_batch(batch.groupBy(*[F.expr(e).alias(k) for k, e in keys.items()]).agg(F.expr("count(1) AS requests")), batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    return counts.total(stream.sparkSession, list(keys), schema)
+
+
+def _start_of(minutes: int) -> str:
+    """Start of the window of so many minutes that ``received_at`` lies in."""
+    return f"timestamp_micros(unix_micros(received_at) - pmod(unix_micros(received_at), {minutes * 60_000_000}))"
 
 
 # ---------------------------------------------------------------- windows
 
-def request_volume_windows_from(spark: SparkSession, clean_table: str, out_dir: str,
-                                lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def request_volume_windows_from(spark: SparkSession, clean_table: str, out_dir: str) -> DataFrame:
     """Requests and distinct callers per route in ten-minute windows of arrival time.
 
-    State is kept per (window, route, caller): distinct callers are the number of
+    Counts are kept per (window, route, caller): distinct callers are the number of
     callers with a row, and requests (already de-duplicated) add up.
     """
-    s = read_clean(spark, clean_table).withWatermark("received_at", lateness)
-    agg = s.groupBy(F.window("received_at", "10 minutes").alias("w"), "route", "client_key").count() \
-        .selectExpr("w.start AS window_start", "route", "client_key", "count AS requests")
-    current = _run_update_log(agg, out_dir).latest(spark, ["window_start", "route", "client_key"],
-                                                   "window_start TIMESTAMP, route STRING, client_key STRING, requests BIGINT")
+    current = _count_by(read_clean(spark, clean_table), {"window_start": _start_of(10), "route": "route", "client_key": "client_key"},
+                        "window_start TIMESTAMP, route STRING, client_key STRING, requests BIGINT", out_dir)
     return current.groupBy("window_start", "route").agg(
         F.expr("sum(requests) AS requests"), F.expr("count(1) AS clients"))
 
@@ -139,17 +146,13 @@ def request_volume_windows_from(spark: SparkSession, clean_table: str, out_dir:
 def request_volume_windows(spark: SparkSession, root: str) -> DataFrame:
     """Reading the log as a stream: requests and callers per route per ten minutes."""
     clean = clean_request_stream(spark, root)
-    return request_volume_windows_from(spark, clean, _job_dir(spark, "volume_windows", clean))
+    return request_volume_windows_from(spark, clean, _job_dir(spark, "volume_windows_counts", clean))
 
 
-def trending_players_hourly_from(spark: SparkSession, clean_table: str, out_dir: str, k: int = 3,
-                                 lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def trending_players_hourly_from(spark: SparkSession, clean_table: str, out_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most requested players in every hour of arrival time."""
-    s = read_clean(spark, clean_table).where(NAMED_PLAYER_SQL).withWatermark("received_at", lateness)
-    agg = s.groupBy(F.window("received_at", "1 hour").alias("w"), "player_id").count() \
-        .selectExpr("w.start AS window_start", "player_id", "count AS requests")
-    current = _run_update_log(agg, out_dir).latest(spark, ["window_start", "player_id"],
-                                                   "window_start TIMESTAMP, player_id STRING, requests BIGINT")
+    current = _count_by(read_clean(spark, clean_table).where(NAMED_PLAYER_SQL), {"window_start": _start_of(60), "player_id": "player_id"},
+                        "window_start TIMESTAMP, player_id STRING, requests BIGINT", out_dir)
     return top_k(current, ["window_start"], [F.col("requests").desc(), F.col("player_id").asc()], k) \
         .select("window_start", "rank", "player_id", "requests")
 
@@ -157,31 +160,25 @@ def trending_players_hourly_from(spark: SparkSession, clean_table: str, out_dir:
 def trending_players_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Reading the log as a stream: the three most requested players per hour."""
     clean = clean_request_stream(spark, root)
-    return trending_players_hourly_from(spark, clean, _job_dir(spark, "trending_hourly", clean))
+    return trending_players_hourly_from(spark, clean, _job_dir(spark, "trending_hourly_counts", clean))
 
 
 # ---------------------------------------------------------------- rate limit
 
-def rate_limit_audit_from(spark: SparkSession, clean_table: str, out_dir: str,
-                          lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def rate_limit_audit_from(spark: SparkSession, clean_table: str, out_dir: str) -> DataFrame:
     """Callers' minutes with more server requests than the limit: count, how many
     were over, and the first request over the limit.
 
-    The stream keeps one counter per (caller, minute) until the watermark passes.
     Only minutes over the limit need their eleventh request; it is looked up in
     the clean table for those minutes alone, with a per-minute top-k that limits
     each input partition to eleven rows per minute before shuffling.
     """
     server = f"route IN ('{ANALYZE}', '{PLAYER_LIST}')"
-    minute = "timestamp_micros(unix_micros(received_at) - pmod(unix_micros(received_at), 60000000))"
-    s = (read_clean(spark, clean_table).where(server).withWatermark("received_at", lateness)
-         .groupBy("client_key", F.window("received_at", "1 minute").alias("w")).count()
-         .selectExpr("client_key", "w.start AS minute_start", "count AS requests"))
-    counts = _run_update_log(s, out_dir).latest(spark, ["client_key", "minute_start"],
-                                                "client_key STRING, minute_start TIMESTAMP, requests BIGINT")
+    counts = _count_by(read_clean(spark, clean_table).where(server), {"client_key": "client_key", "minute_start": _start_of(1)},
+                       "client_key STRING, minute_start TIMESTAMP, requests BIGINT", out_dir)
     over = counts.where(f"requests > {REQUESTS_PER_MINUTE}")
-    rows = spark.read.schema(f"{LOG_SCHEMA}, received_date DATE").parquet(clean_table).where(server) \
-        .selectExpr("client_key", f"{minute} AS minute_start", "received_at", "request_id") \
+    rows = read_or_empty(spark, clean_table, CLEAN_SCHEMA).where(server) \
+        .selectExpr("client_key", f"{_start_of(1)} AS minute_start", "received_at", "request_id") \
         .join(over.select("client_key", "minute_start"), ["client_key", "minute_start"], "left_semi")
     nth = top_k(rows, ["client_key", "minute_start"], [F.col("received_at").asc(), F.col("request_id").asc()],
                 REQUESTS_PER_MINUTE + 1).where(f"rank = {REQUESTS_PER_MINUTE + 1}") \
@@ -194,7 +191,7 @@ def rate_limit_audit_from(spark: SparkSession, clean_table: str, out_dir: str,
 def rate_limit_audit(spark: SparkSession, root: str) -> DataFrame:
     """Reading the log as a stream: each caller's minutes over the limit of ten."""
     clean = clean_request_stream(spark, root)
-    return rate_limit_audit_from(spark, clean, _job_dir(spark, "rate_limit", clean))
+    return rate_limit_audit_from(spark, clean, _job_dir(spark, "rate_limit_counts", clean))
 
 
 # ---------------------------------------------------------------- answers
@@ -224,28 +221,30 @@ def score_request_stream_from(spark: SparkSession, clean_table: str, scored: Dat
 
 
 def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Score contract requests continuously against the stored scored contracts."""
+    """Score contract requests continuously against the stored scored contracts. When the
+    scores change, all requests are answered anew."""
     from capsheet.plans.storage import publish_scored_contracts_to, stored_contracts_path
     clean = clean_request_stream(spark, root)
     stored = stored_contracts_path(spark, root)
     publish_scored_contracts_to(spark, root, stored)
     scored = spark.read.parquet(stored)
-    return score_request_stream_from(spark, clean, scored, _job_dir(spark, "answers", clean + stored))
+    version = scored.selectExpr("count(1)", "sum(CAST(xxhash64(*) AS DECIMAL(38, 0)))").first()
+    return score_request_stream_from(spark, clean, scored, _job_dir(spark, "answers", f"{clean}|{stored}|{tuple(version)}"))
 
 
 # ---------------------------------------------------------------- sessions
 
-def session_stream(spark: SparkSession, clean_table: str, out_dir: str, lateness: str = "30 minutes") -> DataFrame:
-    """Closed caller sessions, emitted once thirty idle minutes have passed the
-    watermark (append mode). Sessions still open when the stream stops are not
-    emitted; the batch job ``plans.requests.client_sessions`` gives them all."""
-    s = read_clean(spark, clean_table).withWatermark("received_at", lateness)
-    sessions = s.groupBy("client_key", F.session_window("received_at", SESSION_GAP).alias("session")).agg(
-        F.expr("min(received_at) AS session_start"), F.expr("max(received_at) AS session_end"),
-        F.expr("count(1) AS requests"), F.expr(f"count_if(route = '{ANALYZE}') AS analyze_requests"),
-    ).drop("session")
-    q = (sessions.writeStream.format("parquet").option("path", f"{out_dir}/table")
-         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    return read_or_empty(spark, f"{out_dir}/table", "client_key STRING, session_start TIMESTAMP, "
-                         "session_end TIMESTAMP, requests BIGINT, analyze_requests BIGINT")
+def session_stream(spark: SparkSession, clean_table: str, out_dir: str) -> DataFrame:
+    """Caller sessions, kept current as requests arrive: each micro-batch finds the sessions of the
+    callers in it anew from the clean table, and a caller's latest ones hold."""
+    schema = ("client_key STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, "
+              "analyze_requests BIGINT, batch_id BIGINT")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = read_or_empty(spark, clean_table, CLEAN_SCHEMA).join(batch.select("client_key").distinct(), "client_key", "left_semi")
+        sessions_frame(rows).write.mode("overwrite").parquet(f"{out_dir}/table/batch_id={int(batch_id)}")
+
+    run_to_end(read_clean(spark, clean_table).writeStream.foreachBatch(update)
+               .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    found = read_or_empty(spark, f"{out_dir}/table", schema)
+    return found.join(found.groupBy("client_key").agg(F.expr("max(batch_id) AS batch_id")), ["client_key", "batch_id"]).drop("batch_id")

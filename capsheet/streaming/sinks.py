@@ -18,27 +18,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-class UpdateLog:
-    """Result table of a stateful stream in update mode.
+class PartialCounts:
+    """Counts of a stream as the sum of those of its micro-batches.
 
-    Each micro-batch writes the groups it changed, with their current values,
-    into its own ``batch_id=<n>`` folder. A replayed batch overwrites its folder,
-    so a restart after a failure never doubles a row. The current result is, per
-    key, the row of the latest batch.
+    Each micro-batch writes its counts into its own ``batch_id=<n>`` folder. A
+    repeated attempt overwrites the folder, so a restart never counts a row twice.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
+    def write_batch(self, counts: DataFrame, batch_id: int) -> None:
+        counts.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
-        """Current value of every key: the row written by the latest batch."""
-        rows = read_or_empty(spark, self.path, f"{schema}, batch_id BIGINT")
-        values = [c for c in rows.columns if c not in (*keys, "batch_id")]
-        picked = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({', '.join(values)}), batch_id) AS v"))
-        return picked.selectExpr(*keys, *[f"v.{c} AS {c}" for c in values])
+    def total(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
+        """``requests`` by key over all micro-batches."""
+        return read_or_empty(spark, self.path, f"{schema}, batch_id BIGINT").groupBy(*keys).agg(F.expr("sum(requests) AS requests"))
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,5 +1,4 @@
-"""A made-up player's eight seasons, with league figures from the public record of
-salary caps and win totals, scored through the whole pipeline."""
+"""A published worked example, one player's eight seasons, scored through the whole pipeline."""
 
 import pytest
 

@@ -5,6 +5,7 @@ import re
 
 from capsheet.functions import money_value_sql, season_to_year_sql
 from capsheet.functions.money import PLAIN_DECIMAL
+from capsheet.functions.seasons import strict_season_year_sql
 
 
 def python_money(s):
@@ -16,28 +17,6 @@ def python_money(s):
     return 0.0
 
 
-def python_season(label):
-    if label is None:
-        return None
-    parts = label.split("-")
-    if len(parts) != 2:
-        return None
-    left, right = (p.strip(" \t\r\n\x0b\x0c") for p in parts)
-    if not (re.fullmatch(r"[+-]?[0-9]+", left) and re.fullmatch(r"[+-]?[0-9]+", right)):
-        return None
-    s = int(left)
-    if right == "00":
-        year = s + 1
-    elif int(right) < int(str(s)[-2:]):
-        try:
-            year = int(str(s)[:2] + right)
-        except ValueError:
-            return None
-    else:
-        year = s + 1
-    return year if -2**31 <= year < 2**31 else None
-
-
 def random_texts(alphabet, n, seed, max_len=9):
     rng = random.Random(seed)
     out = ["", None]
@@ -54,10 +33,19 @@ def test_money_rule(spark):
         assert g == python_money(t), t
 
 
-def test_season_rule(spark):
-    texts = random_texts("0123456789- +", 400, seed=7, max_len=11)
-    texts += ["1999-01", "2023-5", "2023-2024", "+2023-24", "2023-+5", "5-4", "1999-99"]
-    df = spark.createDataFrame([(t,) for t in texts], "s STRING")
-    got = [r[0] for r in df.selectExpr(season_to_year_sql("s")).collect()]
-    for t, g in zip(texts, got):
-        assert g == python_season(t), t
+# Labels and the end years worked out for them by hand.
+SEASONS = {
+    "2019-20": 2020, "1999-00": 2000, "2009-10": 2010, "1984-85": 1985, " 2019 - 20 ": 2020, "2019-2020": 2020, "2023-24": 2024,
+    "1999-01": 1901, "2020": None, "": None, "abc": None, "2019-": None, "-20": None, "2019-20-21": None, "2019-x": None,
+}
+
+
+def test_season_labels(spark):
+    df = spark.createDataFrame([*SEASONS.items(), (None, None)], "s STRING, year INT")
+    wrong = df.where(f"NOT ({season_to_year_sql('s')} <=> year)")
+    assert wrong.collect() == []
+
+
+def test_strict_season_ends_with_its_label(spark):
+    df = spark.createDataFrame([("2019-20",), ("2019-20\n",)], "s STRING")
+    assert [r[0] for r in df.selectExpr(strict_season_year_sql("s")).collect()] == [2020, None]

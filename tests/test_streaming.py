@@ -2,6 +2,8 @@
 loses nor repeats rows."""
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from capsheet.plans import requests
 from capsheet.plans.contracts import scored_contracts
@@ -33,7 +35,7 @@ def test_dedup_restart_gives_each_request_once(spark, tmp_path):
         pq.write_table(chunk, path)
     table = sr.deduplicate_requests_to(spark, str(folder), out, max_files_per_trigger=1)
     sr.deduplicate_requests_to(spark, str(folder), out, max_files_per_trigger=1)
-    got = spark.read.parquet(table).drop("received_date")
+    got = spark.read.parquet(table).drop("batch_id", "logged_date")
     ids = [r[0] for r in got.select("request_id").collect()]
     assert len(ids) == len(set(ids))
     log = Tables(spark, str(data_dir() / "odd")).request_log
@@ -53,13 +55,21 @@ def test_answers_after_restart_match_batch(spark, tmp_path):
     assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_closed_sessions_match_batch_sessions(spark, tmp_path):
-    folder, files = split_log(tmp_path, 1)
-    pq.write_table(files[0][1], files[0][0])
-    table = sr.deduplicate_requests_to(spark, str(folder), str(tmp_path / "clean"))
-    streamed = {tuple(r) for r in sr.session_stream(spark, table, str(tmp_path / "sessions")).collect()}
-    batch = {tuple(r) for r in requests.client_sessions(spark, str(data_dir() / "odd")).collect()}
-    assert streamed and streamed <= batch
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_counts_equal_the_batch_answer_for_files_in_any_order(spark, tmp_path, files_per_batch):
+    folder, files = split_log(tmp_path, 4)
+    out = str(tmp_path / "clean")
+    for some in ([files[2], files[0]], [files[3], files[1]]):  # the job is started again for the later files
+        for path, chunk in some:
+            pq.write_table(chunk, path)
+        table = sr.deduplicate_requests_to(spark, str(folder), out, max_files_per_trigger=files_per_batch)
+        windows = sr.request_volume_windows_from(spark, table, str(tmp_path / "windows"))
+        sessions = sr.session_stream(spark, table, str(tmp_path / "sessions"))
+    log = Tables(spark, str(data_dir() / "odd")).request_log.dropDuplicates(["request_id"])
+    expected = log.groupBy(F.window("received_at", "10 minutes").start, "route").agg(F.count("*"), F.countDistinct("client_key"))
+    assert sorted(map(tuple, windows.collect())) == sorted(map(tuple, expected.collect()))
+    batch = requests.client_sessions(spark, str(data_dir() / "odd"))
+    assert sorted(map(tuple, sessions.select(batch.columns).collect())) == sorted(map(tuple, batch.collect()))
 
 
 def test_streams_over_a_log_without_contract_requests(spark, tmp_path):
