@@ -12,7 +12,6 @@ symbols, neither letters nor digits.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
@@ -20,6 +19,7 @@ import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces and words kept with their ids in each Python worker (about 250 MB at most); longer ones are not kept.
-KEPT_PIECES = 600_000
+# Pieces, and as many words, kept with their ids in each Python worker (about 110 MB); longer ones are not kept.
+KEPT_PIECES = 250_000
 KEPT_LENGTH = 40
 
 
@@ -93,26 +93,31 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece. A queue entry is ``rank * n + position`` of a pair's left symbol."""
-        ids = [self.byte_ids[b] for b in piece]
+        ids = [*map(self.byte_ids.__getitem__, piece)]
         n, (ranks, made) = len(ids), self.merges
-        queue = [rank * n + i for i in range(n - 1) if (rank := ranks.get(ids[i] << 32 | ids[i + 1])) is not None]
+        rank_of, queue, left = ranks.get, [], -1
+        for i, right in enumerate(ids):
+            if (rank := rank_of(left << 32 | right)) is not None:
+                queue.append(rank * n + i - 1)
+            left = right
         if not queue:
             return ids
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heapq.heapify(queue)
+        before, after = [*range(-1, n - 1)], [*range(1, n), -1]
+        heapify(queue)
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
-            j = after[i]
-            if ids[i] < 0 or j >= n or ranks.get(ids[i] << 32 | ids[j]) != rank:
+            rank, i = divmod(heappop(queue), n)
+            j, left = after[i], ids[i]
+            if left < 0 or j < 0 or rank_of(left << 32 | ids[j]) != rank:
                 continue  # stale: one of the two has merged with another symbol
-            ids[i], ids[j] = made[rank], -1
+            ids[i] = left = made[rank]
+            ids[j] = -1
             after[i] = k = after[j]
-            if k < n:
+            if k >= 0:
                 before[k] = i
-                if (next_rank := ranks.get(ids[i] << 32 | ids[k])) is not None:
-                    heapq.heappush(queue, next_rank * n + i)
-            if (h := before[i]) >= 0 and (next_rank := ranks.get(ids[h] << 32 | ids[i])) is not None:
-                heapq.heappush(queue, next_rank * n + h)
+                if (rank := rank_of(left << 32 | ids[k])) is not None:
+                    heappush(queue, rank * n + i)
+            if (h := before[i]) >= 0 and (rank := rank_of(ids[h] << 32 | left)) is not None:
+                heappush(queue, rank * n + h)
         return [i for i in ids if i >= 0]
 
 
@@ -144,7 +149,7 @@ class Encoder:
         self.ids_of_piece = _Kept(self._merge)
         # A space between two other characters always starts a piece, so what stands
         # between spaces can be encoded, and kept, on its own.
-        self.ids_after_space = _Kept(lambda word: self.encode_pieces(" " + word))
+        self.ids_after_space = _Kept(lambda word: self.ids_of_piece[" " + word] if word.isalpha() else self.encode_pieces(" " + word))
         self.run_of_spaces = re.compile(r" \s| $").search
 
     def _merge(self, piece: str) -> bytes:
