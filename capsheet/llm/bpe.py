@@ -20,6 +20,7 @@ import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -150,6 +151,7 @@ class Encoder:
         # A space between two other characters always starts a piece, so what stands
         # between spaces can be encoded, and kept, on its own.
         self.ids_after_space = _Kept(lambda word: self.ids_of_piece[" " + word] if word.isalpha() else self.encode_pieces(" " + word))
+        self.pieces_after_space = _Kept(lambda word: (" " + word,) if word.isalpha() and not self.recent(word) else tuple(self.find_pieces(" " + word)))
         self.run_of_spaces = re.compile(r" \s| $").search
 
     def _merge(self, piece: str) -> bytes:
@@ -159,6 +161,13 @@ class Encoder:
     def find_pieces(self, text: str) -> list[str]:
         return self.pieces(text) if text.isascii() or not self.recent(text) else self.older_pieces(text)
 
+    def split_words(self, text: str) -> list[str]:
+        """The same pieces as :meth:`find_pieces`, sooner for long texts: words seen before aren't searched again."""
+        if self.run_of_spaces(text):
+            return self.find_pieces(text)
+        first, *words = text.split(" ")
+        return [*self.find_pieces(first), *chain.from_iterable(map(self.pieces_after_space.__getitem__, words))]
+
     def encode_pieces(self, text: str) -> bytes:
         return b"".join(map(self.ids_of_piece.__getitem__, self.find_pieces(text)))
 
@@ -178,11 +187,11 @@ class Encoder:
 class _Kept(dict):
     """Results of ``make`` by text; long texts are not kept, and all are dropped when there are too many."""
 
-    def __init__(self, make: Callable[[str], bytes]):
+    def __init__(self, make: Callable[[str], bytes | tuple[str, ...]]):
         super().__init__()
         self.make = make
 
-    def __missing__(self, text: str) -> bytes:
+    def __missing__(self, text: str) -> bytes | tuple[str, ...]:
         made = self.make(text)
         if len(text) <= KEPT_LENGTH:
             if len(self) >= KEPT_PIECES:

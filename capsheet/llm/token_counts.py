@@ -30,7 +30,7 @@ EDITS = "array<struct<start: int, end: int, replacement: string>>"
 class TokenTree:
     def __init__(self, text: str, encoder: Encoder):
         self.encoder, self.encoded_chars = encoder, 0
-        pieces = encoder.find_pieces(text)
+        pieces = encoder.split_words(text)
         self.leaves = [pieces[i:i + LEAF_PIECES] for i in range(0, len(pieces), LEAF_PIECES)] or [[]]
         self.width = 1 << (len(self.leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self.width), [0] * (2 * self.width)
@@ -179,6 +179,17 @@ def count_after_edits(df: DataFrame, vocabulary: Vocabulary, text: str = "text",
 # Mail addresses, network addresses, long numbers (cards, phones) and long hexadecimal secrets.
 PRIVATE = re.compile(r"(?P<MAIL>[\w.+-]+@[\w-]+\.[\w.-]*\w)|(?P<ADDRESS>\b\d{1,3}(?:\.\d{1,3}){3}\b)|(?P<SECRET>\b[0-9a-fA-F]{32,}\b)|(?P<NUMBER>\+?\d(?:[ -]?\d){8,})")
 
+# Every match but a mail address has one of these inside; they are much quicker to look for.
+FIGURES = re.compile(r"\d[\d .-]{5,}\d")
+HEXADECIMAL = re.compile(r"[0-9a-fA-F][0-9a-fA-F]{31}")
+
+
+def private_spans(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of all private data in ``text``."""
+    if "@" not in text and not FIGURES.search(text) and not HEXADECIMAL.search(text):
+        return []
+    return [(*m.span(), m.lastgroup) for m in PRIVATE.finditer(text)]
+
 
 def masking_edits(df: DataFrame, text: str = "text", into: str = "edits") -> DataFrame:
     """``df`` with the edits that replace private data in each text by the name of its kind."""
@@ -186,7 +197,7 @@ def masking_edits(df: DataFrame, text: str = "text", into: str = "edits") -> Dat
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
         for batch in batches:
-            yield pa.array([[{"start": m.start(), "end": m.end(), "replacement": f"[{m.lastgroup}]"} for m in PRIVATE.finditer(t.as_py() or "")] for t in batch], kind)
+            yield pa.array([[{"start": a, "end": b, "replacement": f"[{name}]"} for a, b, name in private_spans(t.as_py() or "")] for t in batch], kind)
 
     return df.withColumn(into, found(df[text]))
 
