@@ -59,7 +59,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0]:starts[-1]], starts - starts[0]
 
 
-def blocks(starts: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def blocks(starts: np.ndarray, size: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes (one row at least), so that working arrays stay small."""
     i, n = 0, len(starts) - 1
     while i < n:

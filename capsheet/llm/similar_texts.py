@@ -115,7 +115,7 @@ def tile_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _portions(sets: Iterator[np.ndarray], size: int = 1 << 18) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+def _portions(sets: Iterator[np.ndarray], size: int = 1 << 17) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Different sets with their names, about ``size`` shingles at a time."""
     seen: set[int] = set()
     names, portion, n = [], [], 0
@@ -149,21 +149,31 @@ def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``(a, b, tile)``: in every tile, its first set with each of the others. ``tile`` is null where there are only two."""
     parts = count_parts(texts.sparkSession)
 
+    def dealt(keys: list[np.ndarray], names: list[np.ndarray]) -> pa.RecordBatch:
+        key, name = np.concatenate(keys), np.concatenate(names)
+        part = (key % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        edge = np.searchsorted(part[order], np.arange(parts + 1))
+        key, name = (key[order] >> np.uint64(32)).astype(np.uint32), name[order]
+        return pa.RecordBatch.from_pydict({
+            "part": pa.array(np.arange(parts, dtype=np.int32)),
+            "keys": pa.array([key[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary()),
+            "sets": pa.array([name[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary())})
+
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Enough keys at a time that every part gets many of them at once.
+        keys, names, n, enough = [], [], 0, max(1 << 18, 100 * parts)
         for batch in batches:
-            keys, names = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for name, sets in _portions(shingle_sets(batch.column(0), width)):
                 key, owner = tile_keys(sets, percent)
                 keys.append(key)
                 names.append(name[owner])
-            key, name = np.concatenate(keys), np.concatenate(names)
-            order = np.argsort((key % np.uint64(parts)).astype(np.int32), kind="stable")
-            edge = np.searchsorted((key % np.uint64(parts)).astype(np.int32)[order], np.arange(parts + 1))
-            key, name = (key[order] >> np.uint64(32)).astype(np.uint32), name[order]
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(np.arange(parts, dtype=np.int32)),
-                "keys": pa.array([key[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary()),
-                "sets": pa.array([name[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary())})
+                n += len(key)
+                if n >= enough:
+                    yield dealt(keys, names)
+                    keys, names, n = [], [], 0
+        if n:
+            yield dealt(keys, names)
 
     def meet(part: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         key = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
