@@ -132,6 +132,9 @@ def _portions(sets: Iterator[np.ndarray], size: int = 1 << 17) -> Iterator[tuple
         yield np.array(names), portion
 
 
+# Pairs first compared for each set that isn't in its tile's largest group.
+CLOSEST = 4
+
 PROFILE = "struct<n: bigint, set: bigint, bits: binary>"
 
 
@@ -225,8 +228,9 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, p
     return near.select("a", "b").join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
-def _across(members: pa.Table, percent: int) -> pa.Table:
-    """Pairs of each tile's sets that aren't in one component, if sizes and bitmaps allow a link."""
+def _across(members: pa.Table, percent: int, closest: int | None = None) -> pa.Table:
+    """Pairs of each tile's sets that aren't in one component, if sizes and bitmaps allow a link;
+    with ``closest``, only so many for a set, those whose bitmaps differ least."""
     order = np.lexsort((members["component"].to_numpy(), members["tile"].to_numpy()))
     tile, node, component, size = (members[c].to_numpy()[order] for c in ("tile", "node", "component", "n"))
     bits = members["bits"].take(pa.array(order)).to_pylist()
@@ -245,12 +249,19 @@ def _across(members: pa.Table, percent: int) -> pa.Table:
             other = other[least <= np.minimum(n[other], n[k])]
             least = -(-percent * (n[other] + n[k]) // (100 + percent))
             fits = (np.bitwise_count(maps[k] & ~maps[other]).sum(1) <= n[k] - least) & (np.bitwise_count(maps[other] & ~maps[k]).sum(1) <= n[other] - least)
-            both = np.stack([np.full(fits.sum(), name[k]), name[other[fits]]])
+            other = other[fits]
+            if closest and len(other) > closest:
+                other = other[np.argpartition(np.bitwise_count(maps[k] ^ maps[other]).sum(1), closest)[:closest]]
+            both = np.stack([np.full(len(other), name[k]), name[other]])
             found.append(np.sort(both, axis=0))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
+def _compared(percent: int, closest: int | None):
+    return lambda table: _across(table, percent, closest)
+
+
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component``: the smallest id reachable over links of
     ``percent`` similarity or more, its own included. Ids are integers and should be unique."""
@@ -261,16 +272,20 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = stored(_linked(tiles.select("a", "b").distinct(), classes, docs, width, percent))
     groups = stored(connected_components(links))
 
-    # Tiles of three sets and more that aren't one group yet may hold links that the comparisons with their first set missed.
-    members = tiles.where("tile IS NOT NULL").selectExpr("tile", "b AS node").union(tiles.where("tile IS NOT NULL").selectExpr("tile", "a").distinct())
-    members = members.join(groups, "node", "left").selectExpr("tile", "node", "coalesce(component, node) AS component")
-    open_tiles = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("tile")
-    members = members.join(open_tiles, "tile").join(classes.selectExpr("set AS node", "n", "bits"), "node")
-    part = F.expr(f"pmod(xxhash64(tile), {count_parts(docs.sparkSession)})").alias("part")
-    across = members.groupBy(part).applyInArrow(lambda table: _across(table, percent), "a bigint, b bigint").distinct()
+    # Tiles of three sets and more that aren't one group yet may hold links that the comparisons with their first
+    # set missed. Nearly all such groups meet over their sets' closest pairs; then few are left to compare in full.
+    nodes = tiles.where("tile IS NOT NULL").selectExpr("tile", "b AS node").union(tiles.where("tile IS NOT NULL").selectExpr("tile", "a").distinct())
     known = tiles.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    across = across.join(known, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(across, classes, docs, width, percent)))
+    part = F.expr(f"pmod(xxhash64(tile), {count_parts(docs.sparkSession)})").alias("part")
+    for closest in (CLOSEST, None):
+        members = nodes.join(groups, "node", "left").selectExpr("tile", "node", "coalesce(component, node) AS component")
+        open_tiles = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("tile")
+        members = members.join(open_tiles, "tile").join(classes.selectExpr("set AS node", "n", "bits"), "node")
+        across = members.groupBy(part).applyInArrow(_compared(percent, closest), "a bigint, b bigint").distinct()
+        across = stored(across.join(known, ["a", "b"], "left_anti"))
+        known = known.union(across)
+        links = links.union(stored(_linked(across, classes, docs, width, percent)))
+        groups = stored(connected_components(links))
 
     of_set = classes.select("set", "doc").join(groups.withColumnRenamed("node", "set"), "set")
     names = of_set.groupBy("component").agg(F.min("doc").alias("name"))
