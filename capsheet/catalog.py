@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from capsheet import streaming
-from capsheet.plans import contracts, league, models, reports, requests, roster, salaries, stats, storage
+from capsheet.plans import contracts, league, models, reports, requests, roster, salaries, seasons, stats, storage
 
 JOBS = {
     "score_contracts": contracts.score_contracts,
@@ -48,6 +48,9 @@ JOBS = {
     "suggest_players": roster.suggest_players,
     "search_match_rate": roster.search_match_rate,
     "roster_stats_reconciliation": roster.roster_stats_reconciliation,
+    "playoff_performance": seasons.playoff_performance,
+    "partial_season_scores": seasons.partial_season_scores,
+    "served_answer_audit": requests.served_answer_audit,
     "score_requests": requests.score_requests,
     "request_outcomes_daily": requests.request_outcomes_daily,
     "request_stat_rows": requests.request_stat_rows,

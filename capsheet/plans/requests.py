@@ -18,7 +18,7 @@ from capsheet.functions.times import MICROS, utc_date_sql, utc_month_sql
 from capsheet.operators.joins import salted_join
 from capsheet.operators.ranking import top_k
 from capsheet.plans.contracts import REG, scored_contracts
-from capsheet.sources.tables import Tables
+from capsheet.sources.tables import Tables, read_table
 
 ANALYZE = "/analyze"
 PLAYER_LIST = "/get_players"
@@ -77,6 +77,19 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     return score_requests_frame(Tables(spark, root)).drop("received_at")
 
 
+def served_answer_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every contract request's real response against what the data calls for: ``right``,
+    ``wrongly_answered``, ``wrongly_refused``, ``throttled``, ``failed`` or ``no_response``."""
+    due = score_requests_frame(Tables(spark, root)).select("request_id", "reason")
+    sent = read_table(spark, root, "response_log").groupBy("request_id").agg(F.expr("min(status) AS status"))
+    return due.join(sent, "request_id", "left").selectExpr("request_id", "reason", "status", """CASE
+        WHEN status IS NULL THEN 'no_response'
+        WHEN status = 429 THEN 'throttled'
+        WHEN status = 200 THEN IF(reason IS NULL, 'right', 'wrongly_answered')
+        WHEN status = 302 THEN IF(reason IS NULL, 'wrongly_refused', 'right')
+        ELSE 'failed' END AS verdict""")
+
+
 def request_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day, contract requests answered and failed by reason."""
     answered = score_requests_frame(Tables(spark, root))
