@@ -1,10 +1,10 @@
 """Stupid-backoff scores of every document under counts from the whole corpus.
 
-The vocabulary is the most frequent words of all documents; rarer words share one class.
-Word pairs are exploded, packed by a hash of the pair, and sent to the part of the count
-table that holds them. There each pair meets its corpus count, and what comes back is one
-partial sum for each document, added up at the end. A pair scores its count over that of its
-first word if other documents have it too; otherwise the score backs off to a fraction
+Every word and every pair of words has a count of its own, in a table keyed by 64-bit hashes
+and dealt over Spark's partitions, so it grows with the corpus. Texts are read in portions. A
+portion sends each of its different words and pairs once, with its own count, to the part of
+the table that holds it, and gets the corpus count back. A pair scores its count over that of
+its first word if other documents have it too; otherwise the score backs off to a fraction
 of the second word's share of the corpus. First words score their share.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, A-Z read as a-z. Null and
@@ -13,6 +13,7 @@ wordless texts score 0 over 0 words. Every row is a document of its own, also wh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,11 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsheet.llm.bytehash import PLAIN_WORDS, blocks, utf8, word_hashes
+from capsheet.llm.bytehash import PLAIN_WORDS, blocks, mix, utf8, word_hashes
+from capsheet.llm.storage import stored
 
-#: With one class for the rest, a pair of words fits 32 bits.
-VOCABULARY = 65_535
 BACKOFF = 0.4
+#: Bytes of text whose words and pairs are looked up together.
+PORTION = 1 << 23
 
 
 def count_parts(spark: SparkSession) -> int:
@@ -39,105 +41,93 @@ def _grouped(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
-def frequent_words(docs: DataFrame, text: str = "text", size: int = VOCABULARY) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes of the most frequent words in ascending order, their counts, and the number of all words."""
+def _pairs(sequence: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that follow another one in their text, and both words' numbers in 64 bits."""
+    follows = np.ones(len(sequence), bool)
+    follows[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    second = np.flatnonzero(follows)
+    return second, sequence[second - 1].astype(np.uint64) << np.uint64(32) | sequence[second]
+
+
+def _pair_hashes(words: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    first, second = words[pair >> np.uint64(32)], words[pair & np.uint64(0xFFFFFFFF)]
+    return mix(first * np.uint64(0x9E3779B97F4A7C15) + mix(second))
+
+
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """For every row: its id, ``n_words`` and ``log_score``, the sum of its words' log scores."""
     parts = count_parts(docs.sparkSession)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion = TaskContext.get().partitionId() << 32
         for batch in batches:
-            data, starts = utf8(batch.column(0))
-            words = [np.empty(0, np.uint64)] + [word_hashes(data[starts[i]:starts[j]], starts[i:j + 1] - starts[i], PLAIN_WORDS)[0] for i, j in blocks(starts)]
-            word, n = np.unique(np.concatenate(words), return_counts=True)
-            order, first = _grouped((word % np.uint64(parts)).astype(np.int32), parts)
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(np.arange(parts, dtype=np.int32)),
-                "words": pa.array([word[order[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
-                "counts": pa.array([n[order[a:b]].astype(np.int64).tobytes() for a, b in zip(first, first[1:])], pa.binary())})
-
-    def add_up(table: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
-        word, place = np.unique(words, return_inverse=True)
-        n = np.zeros(len(word), np.int64)
-        np.add.at(n, place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64))
-        top = np.lexsort((word, -n))[:size]
-        rest = n.sum() - n[top].sum()
-        return pa.table({"word": np.append(word[top].view(np.int64), 0), "n": np.append(n[top], rest), "rest": np.append(np.zeros(len(top), bool), True)})
-
-    counted = docs.select(text).mapInArrow(count, "part int, words binary, counts binary").groupBy("part").applyInArrow(add_up, "word bigint, n bigint, rest boolean")
-    counted = counted.persist()
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    top = counted.where("NOT rest").orderBy(F.desc("n"), "word").limit(size).toArrow()
-    counted.unpersist()
-    words = top["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    return words[order], top["n"].to_numpy()[order], total
-
-
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
-    """For every row: its id, ``n_words`` and ``log_score``, the sum of its words' log scores."""
-    spark = docs.sparkSession
-    parts = count_parts(spark)
-    words, counts, total = frequent_words(docs, text, vocabulary)
-    # The rare class comes last; it has what the vocabulary doesn't cover.
-    shared = spark.sparkContext.broadcast((words, np.append(counts, max(total - counts.sum(), 1)), max(total, 1)))
-
-    def explode_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n, of = shared.value
-        share = np.log(n / of)
-        for number, batch in enumerate(batches):
             data, starts = utf8(batch.column(1))
-            pairs, owners, sizes, opening = [np.empty(0, np.uint32)], [np.empty(0, np.int32)], [], []
-            for i, j in blocks(starts):
-                word, rows = word_hashes(data[starts[i]:starts[j]], starts[i:j + 1] - starts[i], PLAIN_WORDS)
-                at = np.minimum(np.searchsorted(known, word), max(len(known) - 1, 0))
-                code = np.where(known[at] == word, at, len(known)).astype(np.uint32) if len(known) else np.zeros(len(word), np.uint32)
-                size = np.diff(rows)
-                owner = np.repeat(np.arange(i, j, dtype=np.int32), size)
-                follows = np.ones(len(code), bool)
-                follows[rows[:-1][size > 0]] = False
-                second = np.flatnonzero(follows)
-                pairs.append(code[second - 1] << np.uint32(16) | code[second])
-                owners.append(owner[second])
-                sizes.append(size)
-                first = np.zeros(j - i)
-                first[size > 0] = share[code[rows[:-1][size > 0]]]
-                opening.append(first)
-            pair, owner = np.concatenate(pairs), np.concatenate(owners)
-            order, first = _grouped((pair * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(parts), parts)
-            group = TaskContext.get().partitionId() << 32 | number
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(np.arange(parts, dtype=np.int32)), "batch": pa.array(np.full(parts, group)),
-                "pairs": pa.array([pair[order[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
-                "rows": pa.array([np.bincount(owner[order[a:b]], minlength=len(batch)).astype(np.int32).tobytes() for a, b in zip(first, first[1:])], pa.binary()),
-                # Once for each batch: its ids, word counts and the scores of first words.
-                "ids": pa.array([batch.column(0).to_pylist()] + [None] * (parts - 1), pa.list_(pa.int64())),
-                "sizes": pa.array([np.concatenate(sizes).astype(np.int64).tobytes() if sizes else b""] + [None] * (parts - 1), pa.binary()),
-                "opening": pa.array([np.concatenate(opening).tobytes() if opening else b""] + [None] * (parts - 1), pa.binary())})
-
-    def score_pairs(table: pa.Table) -> pa.Table:
-        _, n, of = shared.value
-        rows = [np.frombuffer(x, np.int32) for x in table["rows"].to_pylist()]
-        pair = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint32)
-        edge = np.cumsum([0] + [len(r) for r in rows])
-        owner = np.repeat(np.arange(edge[-1]), np.concatenate(rows))
-        _, place, count = np.unique(pair, return_inverse=True, return_counts=True)
-        _, own_place, own = np.unique(owner << 32 | pair, return_inverse=True, return_counts=True)
-        count, own = count[place], own[own_place]
-        score = np.where(count > own, np.log(count / n[pair >> np.uint32(16)]), np.log(BACKOFF * n[pair & np.uint32(0xFFFF)] / of))
-        sums = np.bincount(owner, score, minlength=edge[-1])
-        return pa.table({"batch": table["batch"], "sums": pa.array([sums[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary()),
-                         "ids": table["ids"], "sizes": table["sizes"], "opening": table["opening"]})
-
-    def add_up(table: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(x) for x in table["sums"].to_pylist())
+            for i, j in blocks(starts, PORTION):
+                found, sizes = [np.empty(0, np.uint64)], []
+                for a, b in blocks(starts[i:j + 1]):
+                    a, b = a + i, b + i
+                    word, rows = word_hashes(data[starts[a]:starts[b]], starts[a:b + 1] - starts[a], PLAIN_WORDS)
+                    found.append(word)
+                    sizes.append(np.diff(rows))
+                sizes = np.concatenate(sizes).astype(np.int64)
+                words, sequence, n = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+                # Frequent words get small numbers, whose upper bytes compress away.
+                order = np.argsort(-n, kind="stable")
+                number = np.empty(len(words), np.uint32)
+                number[order] = np.arange(len(words))
+                words, n, sequence = words[order], n[order], number[sequence]
+                pair, n_pair = np.unique(_pairs(sequence, sizes)[1], return_counts=True)
+                key, n = np.concatenate([words, _pair_hashes(words, pair)]), np.concatenate([n, n_pair]).astype(np.int64)
+                order, first = _grouped((key % np.uint64(parts)).astype(np.int32), parts)
+                # The texts as numbers of words travel with one of the parts, another one for each portion.
+                once = [None] * parts
+                at = hash((portion, 1)) % parts
+                with_texts = lambda value: [*once[:at], value, *once[at + 1:]]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(np.arange(parts, dtype=np.int32)), "portion": pa.array(np.full(parts, portion)),
+                    "keys": pa.array([key[order[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
+                    "counts": pa.array([n[order[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
+                    "ids": pa.array(with_texts(batch.column(0)[i:j].to_pylist()), pa.list_(pa.int64())),
+                    "sizes": pa.array(with_texts(sizes.tobytes()), pa.binary()),
+                    "words": pa.array(with_texts(words.tobytes()), pa.binary()),
+                    "sequence": pa.array(with_texts(sequence.view(np.uint8).reshape(-1, 4).T.tobytes()), pa.binary())})
+                portion += 1
+
+    def count(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+        edge = np.cumsum([0] + [len(k) for k in keys])
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        # Sums of whole numbers are exact in doubles.
+        n = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)).astype(np.int64)[place]
+        return table.drop_columns(["keys", "counts"]).append_column("counts", pa.array([n[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary()))
+
+    def score(table: pa.Table) -> pa.Table:
+        table = table.sort_by("part")
         at = next(i for i, ids in enumerate(table["ids"]) if ids.is_valid)
-        return pa.table({"doc_id": table["ids"][at].values, "n_words": np.frombuffer(table["sizes"][at].as_py(), np.int64),
-                         "log_score": sums + np.frombuffer(table["opening"][at].as_py())})
-
-    once = "ids array<bigint>, sizes binary, opening binary"
-    packed = docs.select(F.col(doc_id).cast("bigint"), text).mapInArrow(explode_pairs, f"part int, batch bigint, pairs binary, rows binary, {once}")
-    scored = packed.groupBy("part").applyInArrow(score_pairs, f"batch bigint, sums binary, {once}")
-    return scored.groupBy("batch").applyInArrow(add_up, "doc_id bigint, n_words bigint, log_score double").withColumnRenamed("doc_id", doc_id)
+        sizes, words, planes = (np.frombuffer(table[c][at].as_py(), t) for c, t in (("sizes", np.int64), ("words", np.uint64), ("sequence", np.uint8)))
+        sequence = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
+        second, code = _pairs(sequence, sizes)
+        pair, place = np.unique(code, return_inverse=True)
+        order, _ = _grouped((np.concatenate([words, _pair_hashes(words, pair)]) % np.uint64(parts)).astype(np.int32), parts)
+        n = np.empty(len(order), np.int64)
+        n[order] = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+        single, n_pair = n[:len(words)], n[len(words):][place]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        _, own_place, own = np.unique(owner[second] << 32 | place, return_inverse=True, return_counts=True)
+        known = n_pair > own[own_place]
+        # Words that score a share of the corpus are still to be divided by its size.
+        scores, shares = np.log(single)[sequence], np.ones(len(sequence))
+        scores[second] = np.where(known, np.log(n_pair) - scores[second - 1], math.log(BACKOFF) + scores[second])
+        shares[second[known]] = 0
+        return pa.table({"doc_id": table["ids"][at].values, "n_words": sizes, "score": np.bincount(owner, scores, minlength=len(sizes)),
+                         "shares": np.bincount(owner, shares, minlength=len(sizes))})
+
+    once = "ids array<bigint>, sizes binary, words binary, sequence binary"
+    packed = docs.select(F.col(doc_id).cast("bigint"), text).mapInArrow(explode, f"part int, portion bigint, keys binary, counts binary, {once}")
+    counted = packed.groupBy("part").applyInArrow(count, f"part int, portion bigint, {once}, counts binary")
+    scored = stored(counted.groupBy("portion").applyInArrow(score, "doc_id bigint, n_words bigint, score double, shares double"))
+    total = scored.agg(F.sum("n_words")).first()[0] or 1
+    return scored.selectExpr(f"doc_id AS `{doc_id}`", "n_words", f"score - shares * {math.log(total)!r}D AS log_score")
 
 
 def document_fluency(spark: SparkSession, root: str) -> DataFrame:

@@ -126,19 +126,31 @@ def test_words_near_one_another_in_any_order(spark):
     assert {r.doc_id: r.near for r in near.collect()} == {1: ["a"], 2: [], 3: []}
 
 
-@pytest.mark.parametrize("size", [30, 60_000])
-def test_scores_equal_backoff_by_hand(docs, texts, size):
+def backoff_scores(texts):
+    """Number of words and log score of each text, by hand."""
     words = {i: PLAIN.findall(lowered(t)) for i, t in texts.items()}
     n = Counter(w for t in words.values() for w in t)
-    if size < len(n):  # which of equally frequent words are in the vocabulary is up to their hashes
-        assert language_model.score_documents(docs, vocabulary=size).where("n_words > 0 AND log_score < 0").count() == sum(map(bool, words.values()))
-        return
-    pairs = Counter(p for t in words.values() for p in zip(t, t[1:]))
-    for r in language_model.score_documents(docs, vocabulary=size).collect():
-        t = words[r.doc_id]
+    total, pairs = n.total(), Counter(p for t in words.values() for p in zip(t, t[1:]))
+    for i, t in words.items():
         own = Counter(zip(t, t[1:]))
-        score = sum(math.log(pairs[p] / n[p[0]]) if pairs[p] > own[p] else math.log(0.4 * n[p[1]] / n.total()) for p in zip(t, t[1:]))
-        assert r.n_words == len(t) and math.isclose(r.log_score, score + (math.log(n[t[0]] / n.total()) if t else 0), rel_tol=1e-9, abs_tol=1e-9)
+        score = sum(math.log(pairs[p] / n[p[0]]) if pairs[p] > own[p] else math.log(0.4 * n[p[1]] / total) for p in zip(t, t[1:]))
+        yield i, len(t), score + (math.log(n[t[0]] / total) if t else 0)
+
+
+@pytest.mark.parametrize("portion", [1 << 24, 3000])
+def test_scores_equal_backoff_by_hand(docs, texts, portion, monkeypatch):
+    monkeypatch.setattr(language_model, "PORTION", portion)
+    found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
+    assert len(found) == len(texts)
+    for i, n, score in backoff_scores(texts):
+        assert found[i].n_words == n and math.isclose(found[i].log_score, score, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_rare_words_keep_counts_of_their_own(spark):
+    many = {k: " ".join(f"w{i}" for i in range(k * 10_000, k * 10_000 + 12_000)) for k in range(9)}
+    texts = many | {20: "zebra quagga okapi", 21: "zebra quagga", 22: "okapi zebra"}
+    found = {r.doc_id: r.log_score for r in language_model.score_documents(spark.createDataFrame(list(texts.items()), "doc_id int, text string")).collect()}
+    assert found == {i: pytest.approx(score, rel=1e-9) for i, _, score in backoff_scores(texts)}
 
 
 def test_counts_after_edits_equal_a_fresh_count(vocabulary):
