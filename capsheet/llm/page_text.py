@@ -17,6 +17,7 @@ import hashlib
 import html as entities
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,19 +52,23 @@ FURNITURE = set("""ad ads advert adverts advertisement advertising sponsor spons
     search alert dialog""".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@lru_cache(1024)
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in NOT_CONTENT or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
         return False
-    if _HIDDEN.search(attributes):
+    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}  # of equal names, the first counts
+    if "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or _NOT_SHOWN.search(values.get("style", "")):
         return True
-    words = {w.lower() for name in _NAMES.findall(attributes) for w in _WORD.findall(name)}
+    # Ids of an article's headings and paragraphs are often made from their text.
+    naming = ("class", "role") if in_article and tag in PROSE else ("class", "id", "role")
+    words = {w.lower() for name in naming for w in _WORD.findall(values.get(name, ""))}
     return bool(words & FURNITURE) or "header" in words and not in_article
 
 
