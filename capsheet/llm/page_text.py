@@ -2,7 +2,7 @@
 
 What belongs to a site rather than to a page comes again on its other pages. Every
 element subtree that may be such a template is hashed, Spark counts on how many pages
-of each host each hash occurs, and subtrees that recur on many of them are deleted.
+of each host each hash occurs, and subtrees that recur on several of them are deleted.
 Elements whose tag, role or class says what they are (menus, footers, adverts, forms,
 comments and so on) go on any page, however small its host.
 
@@ -26,10 +26,8 @@ from pyspark.sql import types as T
 
 from capsheet.llm.storage import stored
 
-#: A template stands on so many pages of a host at least, and on this share of them. The share
-#: also bounds the templates of a host: their pages can't add up to more than all subtrees.
+#: A template stands on so many pages of a host at least, however many the host has.
 TEMPLATE_PAGES = 5
-TEMPLATE_SHARE = 0.2
 
 # Elements that never hold a page's main text.
 NOT_CONTENT = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video", "nav", "footer",
@@ -184,19 +182,19 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Per host, the hashes of subtrees that recur on many of its pages."""
-    found = pages.select(host_of(pages[url]).alias("host"), _candidates(pages[html]).alias("found")).where("host != ''")
-    # One row for the page itself (null) and one for each of its subtrees, so that one pass counts both.
-    counted = found.select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "found")).alias("subtree")).groupBy("host", "subtree").count()
-    size = counted.where("subtree IS NULL").selectExpr("host", "count AS pages")
-    return (counted.where(f"subtree IS NOT NULL AND count >= {TEMPLATE_PAGES}").join(size, "host")
-            .where(f"count >= {TEMPLATE_SHARE} * pages").groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+    """``(host, page, templates)``: for each different page, named by a hash of its source, the hashes
+    of its subtrees that recur on its host."""
+    found = pages.select(host_of(pages[url]).alias("host"), F.xxhash64(html).alias("page"), F.explode(_candidates(pages[html])).alias("subtree"))
+    on_pages = stored(found.where("host != ''").groupBy("host", "page", "subtree").count())
+    recurring = stored(on_pages.groupBy("host", "subtree").agg(F.sum("count").alias("pages")).where(f"pages >= {TEMPLATE_PAGES}").select("host", "subtree"))
+    return on_pages.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("templates"))
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text") -> DataFrame:
     """``pages`` with the main text of each in column ``into``, its blocks joined by line breaks."""
-    templates = stored(site_templates(pages, url, html)).toDF("__host", "__templates")
-    joined = pages.select(F.struct("*").alias("__page"), pages[html].alias("__html"), host_of(pages[url]).alias("__of")).join(templates, F.expr("__of = __host"), "left")
+    templates = stored(site_templates(pages, url, html)).toDF("__host", "__source", "__templates")
+    joined = pages.select(F.struct("*").alias("__page"), pages[html].alias("__html"), host_of(pages[url]).alias("__of"), F.xxhash64(html).alias("__hash"))
+    joined = joined.join(templates, F.expr("__of = __host AND __hash = __source"), "left")
     with_text = joined.select("__page", _main_text("__html", "__templates").alias("__text"))
     return with_text.select(*[F.col("__page")[c].alias(c) for c in pages.columns if c != into], F.col("__text").alias(into))
 

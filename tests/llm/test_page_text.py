@@ -1,6 +1,6 @@
 """Main text of pages made up for the tests."""
 
-from capsheet.llm.page_text import Page
+from capsheet.llm.page_text import Page, extract_text
 
 
 def test_article_text_stays_whatever_its_ids_and_titles_say():
@@ -8,3 +8,10 @@ def test_article_text_stays_whatever_its_ids_and_titles_say():
         <p id="share-prices" data-role="banner">Prices</p><div title="class=ad">Plain</div>
         <p hidden>a</p><p aria-hidden="true">b</p><p style="display: none">c</p><p class="ad">d</p><div id="comments">e</div></article>"""
     assert Page(page).main_text(set()) == "Related work\nCosts\nSearch\nPrices\nPlain"
+
+
+def test_a_section_notice_goes_from_large_hosts_too(spark):
+    notice = "<div>Winter sale in this section</div>"
+    pages = [(f"http://a.example/{k}", f"<body>{notice if k < 6 else ''}<div>Story {k} of many</div><p>It goes on and on, {k} times</p></body>") for k in range(80)]
+    found = {r.url: r.text for r in extract_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert found == {f"http://a.example/{k}": f"Story {k} of many\nIt goes on and on, {k} times" for k in range(80)}
