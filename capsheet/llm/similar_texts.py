@@ -294,9 +294,19 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the rows whose group has a row of smaller id. Rows without an id stay."""
-    groups = similar_groups(docs, doc_id, text, width, percent)
-    return rows_not_among(docs, stored(groups.where(f"component < `{doc_id}`").select(doc_id)))
+    """``docs`` with one row of each group: that of smallest id, or one of them if several rows have
+    it. Rows without an id come last. Null and wordless texts stay."""
+    # Ids may repeat or be missing, so a row is named by its id and text.
+    named = docs.withColumn("__row", F.xxhash64(F.col(doc_id).cast("bigint"), text))
+    groups = stored(similar_groups(named, "__row", text, width, percent).where("n_shingles > 0"))
+    rows = groups.join(named.select("__row", F.col(doc_id).cast("bigint").alias("id")).distinct(), "__row")
+    best = rows.groupBy("component").agg(F.expr("min(struct(id IS NULL, id, __row)).__row AS best"))
+    kept = rows_not_among(named, stored(rows.join(best, "component").where("__row != best").select("__row").distinct()))
+    # What is left of a group is one row, or rows with the same id and text.
+    same = stored(groups.groupBy("__row").count().where("count > 1").select("__row"))
+    if not same.isEmpty():
+        kept = rows_not_among(kept, same).union(rows_among(kept, same).select(kept.columns).dropDuplicates(["__row"]))
+    return kept.select(docs.columns)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
