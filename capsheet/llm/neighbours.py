@@ -82,7 +82,8 @@ def _start(nodes: DataFrame, line: int) -> DataFrame:
             x = _matrix(pa.array(rows))
             yield _edges(*_best(names, x @ x.T, NEIGHBOURS))
 
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A vector only meets those of its partition, so each has a full block at least.
+    partitions = max(1, min(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), nodes.count() // BLOCK))
     placed = nodes.select("node", "unit", place("unit").alias("place"))
     return placed.repartitionByRange(partitions, "place", "node").sortWithinPartitions("place", "node").select("node", "unit").mapInArrow(compare, EDGES)
 
