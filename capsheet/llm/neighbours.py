@@ -6,6 +6,10 @@ one another, so each vector's neighbourhood is gathered, compared within itself,
 member keeps the best it has met. A query then searches the graph greedily: it follows the
 neighbours of the nearest vectors found so far until none of them leads to a nearer one.
 
+The work follows the table: joins go on until they change few neighbours, and searches follow
+more vectors at a time until a sample of queries finds nearly all that a comparison with every
+vector finds.
+
 Equal vectors are one node, so copies in any number neither crowd a neighbourhood nor a task.
 Vectors that are null, zero, of an unusual length, or hold a null or non-finite component take
 no part. Ids should be unique; ties go to the smaller id.
@@ -25,9 +29,13 @@ from capsheet.llm.storage import stored
 NEIGHBOURS = 24
 BLOCK = 2048
 LINES = 3
-ROUNDS = 4
-#: Nearest vectors that a search keeps and follows.
+#: The graph is done when a round changes no more than this share of its edges.
+CHANGED = 0.01
+#: Nearest vectors that a search keeps and follows, at least.
 BEAM = 400
+#: Share of the true neighbours that searches must find, and the number of queries it is measured on.
+RECALL = 0.95
+SAMPLE = 200
 
 EDGES = "node bigint, other bigint, near float"
 
@@ -129,16 +137,17 @@ def _improve(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return _keep_best(graph.union(with_vectors.groupBy(_part(graph, "hub")).applyInArrow(compare, EDGES)))
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """``(node, other, near)``: about :data:`NEIGHBOURS` near neighbours of every node. ``nodes`` has
     ``node``, its unit vector as packed floats in ``unit`` and as half floats in ``half``."""
     start = _start(nodes, 0)
     for line in range(1, LINES):
         start = start.union(_start(nodes, line))
     graph = stored(_keep_best(start))
-    for _ in range(rounds):
-        graph = stored(_improve(graph, nodes))
-    return graph
+    while True:
+        before, graph = graph, stored(_improve(graph, nodes))
+        if graph.join(before, ["node", "other"], "left_anti").count() <= CHANGED * graph.count():
+            return graph
 
 
 STATE = "query bigint, unit binary, ids binary, near binary, ask binary"
@@ -203,6 +212,38 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = B
     return state.select("query", "ids", "near").mapInArrow(unpack, "query bigint, node bigint, near float")
 
 
+def true_neighbours(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(query, near)``: how near the ``k`` nearest other nodes are to each of a few queries, by comparison with all."""
+    few = queries.select("query", "unit").toArrow()
+    names, x = few["query"].to_numpy(), _matrix(few["unit"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) and len(names):
+                near = x @ _matrix(batch["unit"]).T
+                near[names[:, None] == batch["node"].to_numpy()] = -9
+                best = -np.sort(-near, 1)[:, :k]
+                yield pa.RecordBatch.from_pydict({"query": np.repeat(names, best.shape[1]), "near": best.ravel()})
+
+    found = nodes.select("node", "unit").mapInArrow(compare, "query bigint, near float").where("near > -8")
+    return found.withColumn("rank", F.expr("row_number() OVER (PARTITION BY query ORDER BY near DESC)")).where(f"rank <= {k}").drop("rank")
+
+
+def sufficient_beam(graph: DataFrame, nodes: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> tuple[int, float]:
+    """The beam, doubled from ``beam`` as often as needed, with which a sample of ``queries`` finds
+    :data:`RECALL` of its ``k`` nearest nodes, and the share found. A beam as large as the table follows all it can reach."""
+    sample = stored(queries.orderBy(F.xxhash64("query"), "query").limit(SAMPLE))
+    true = stored(true_neighbours(nodes, sample, k))
+    farthest, wanted, n = true.groupBy("query").agg(F.min("near").alias("farthest")), true.count(), nodes.count()
+    while True:
+        found = search(graph, nodes, sample, beam).where("node != query").join(farthest, "query").where("near >= farthest - 1e-6")
+        hits = found.groupBy("query").count().agg(F.sum(F.least("count", F.lit(k)))).first()[0] or 0
+        recall = hits / wanted if wanted else 1.0
+        if recall >= RECALL or beam >= n:
+            return beam, recall
+        beam *= 2
+
+
 def nearest(df: DataFrame, queries: str, k: int = 5, vector_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` nearest other rows found for every row that satisfies
     ``queries``, a condition on ``id``; by cosine in double precision."""
@@ -232,7 +273,9 @@ def nearest(df: DataFrame, queries: str, k: int = 5, vector_id: str = "vec_id",
     links = graph.groupBy("node").agg(F.collect_list("other").alias("others"))
     starts = asked.select("node", "unit").distinct().join(links, "node", "left").select(
         F.col("node").alias("query"), "unit", packed(F.expr("concat(array(node), coalesce(others, array()))")).alias("ask"))
-    found = search(graph, nodes, starts).withColumn("rank", F.expr("row_number() OVER (PARTITION BY query ORDER BY near DESC, node)")).where(f"rank <= {4 * k}")
+    starts = stored(starts)
+    beam, _ = sufficient_beam(graph, nodes, starts, k)
+    found = search(graph, nodes, starts, beam).withColumn("rank", F.expr("row_number() OVER (PARTITION BY query ORDER BY near DESC, node)")).where(f"rank <= {4 * k}")
     pairs = found.selectExpr("query AS of", "node").join(nodes.selectExpr("node", "ids", "vector AS other"), "node").join(asked.selectExpr("node AS of", "query", "vector"), "of")
 
     @F.arrow_udf("double")
