@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +18,27 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
+def bitmap(places: DataFrame) -> Broadcast:
+    """A broadcast of ``BITS`` bits, those at ``places`` (a single bigint column, below ``BITS``) set."""
+    place = f"`{places.columns[0]}`"
+    words = places.groupBy(F.expr(f"{place} DIV 64").alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, CAST({place} % 64 AS INT)))").alias("bits")).toArrow()
+    bits = np.zeros(BITS // 64, np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return places.sparkSession.sparkContext.broadcast(bits)
+
+
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places // 64] >> (places % 64) & 1).astype(bool)
+
+
 def _possible(ids: DataFrame) -> Column:
     """For a column of ids: whether one may be among ``ids`` (a single bigint column)."""
-    place = f"pmod(xxhash64(`{ids.columns[0]}`), {BITS})"
-    words = ids.selectExpr(f"{place} AS place").groupBy(F.expr("place DIV 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")).toArrow()
-    bitmap = np.zeros(BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+    shared = bitmap(ids.selectExpr(f"pmod(xxhash64(`{ids.columns[0]}`), {BITS}) AS place"))
 
     @F.arrow_udf("boolean")
     def possible(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for places in batches:
-            at = places.to_numpy(zero_copy_only=False)
-            yield pa.array((shared.value[at // 64] >> (at % 64) & 1).astype(bool))
+            yield pa.array(is_set(shared.value, places.to_numpy(zero_copy_only=False)))
 
     return lambda column: possible(F.expr(f"pmod(xxhash64(`{column}`), {BITS})"))
 

@@ -26,57 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsheet.llm.bytehash import SPACED_WORDS, blocks, mix, utf8, word_hashes
+from capsheet.llm.bytehash import mix
 from capsheet.llm.components import connected_components
 from capsheet.llm.language_model import count_parts
 from capsheet.llm.membership import rows_among, rows_not_among
+from capsheet.llm.shingles import linked_pairs, set_number, set_profiles, shingle_sets
 from capsheet.llm.storage import stored
 
 
-def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct shingles in ascending order."""
-    data, starts = utf8(column)
-    factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
-    for i, j in blocks(starts):
-        words, rows = word_hashes(data[starts[i]:starts[j]], starts[i:j + 1] - starts[i], SPACED_WORDS)
-        padded = np.concatenate([words, np.zeros(width, np.uint64)])
-        whole = sum(padded[k:k + len(words)] * factors[k] for k in range(width)) if len(words) else words
-        whole = mix(whole)
-        for a, b in zip(rows, rows[1:]):
-            if b - a >= width:
-                yield np.unique(whole[a:b - width + 1])
-            elif b > a:
-                yield mix(np.array([(words[a:b] * factors[:b - a]).sum() + np.uint64(b - a)], np.uint64))
-            else:
-                yield np.empty(0, np.uint64)
-
-
-def set_number(shingles: np.ndarray) -> int:
-    """A 64-bit name of a set, the same for equal sets."""
-    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
-
-
-def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each shingle, in twice to four times as many bits as there are shingles."""
-    bits = np.zeros(max(64, 2 << int(len(shingles)).bit_length()), bool)
-    bits[shingles & np.uint64(len(bits) - 1)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
-
-
-def least_overlap(a: int, b: int, percent: int) -> int:
-    """The fewest common shingles with which sets of these sizes link."""
-    return -(-percent * (a + b) // (100 + percent))
-
-
-def may_link(a: int, a_bits: bytes, b: int, b_bits: bytes, percent: int) -> bool:
-    """False if the bitmaps show that the sets have too little in common."""
-    x, y = np.frombuffer(a_bits, np.uint64), np.frombuffer(b_bits, np.uint64)
-    size = min(len(x), len(y))
-    x, y = (np.bitwise_or.reduce(v.reshape(-1, size), 0) for v in (x, y))
-    least = least_overlap(a, b, percent)
-    return int(np.bitwise_count(x & ~y).sum()) <= a - least and int(np.bitwise_count(y & ~x).sum()) <= b - least
-
-
 @lru_cache
 def bands(percent: int, largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
     """First set size of every band, and by band the most shingles in which linked sets of it
@@ -135,19 +92,6 @@ def _portions(sets: Iterator[np.ndarray], size: int = 1 << 17) -> Iterator[tuple
 # Pairs first compared for each set that isn't in its tile's largest group.
 CLOSEST = 4
 
-PROFILE = "struct<n: bigint, set: bigint, bits: binary>"
-
-
-def _profiles(width: int):
-    @F.arrow_udf(PROFILE)
-    def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = [(len(s), set_number(s), bitmap(s)) for s in shingle_sets(batch, width)]
-            yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                                              pa.array([r[2] for r in rows], pa.binary())], ["n", "set", "bits"])
-    return profile
-
-
 def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``(a, b, tile)``: in every tile, its first set with each of the others. ``tile`` is null where there are only two."""
     parts = count_parts(texts.sparkSession)
@@ -196,38 +140,6 @@ def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(scatter, "part int, keys binary, sets binary").groupBy("part").applyInArrow(meet, "a bigint, b bigint, tile bigint")
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set names that link."""
-    @F.arrow_udf("boolean")
-    def possible(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            yield pa.array([may_link(*row, percent) for row in zip(*(c.to_pylist() for c in columns))], pa.bool_())
-
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([s.tobytes() for s in shingle_sets(batch, width)], pa.binary())
-
-    @F.arrow_udf("boolean")
-    def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            out = []
-            for x, y in zip(left, right):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")  # merges two sorted runs
-                out.append(int((both[1:] == both[:-1]).sum()) >= least_overlap(len(x), len(y), percent))
-            yield pa.array(out, pa.bool_())
-
-    side = lambda k: classes.select(F.col("set").alias(k), F.col("n").alias(f"n_{k}"), F.col("bits").alias(f"bits_{k}"), F.col("doc").alias(f"doc_{k}"))
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-    near = stored(near.where(possible("n_a", "bits_a", "n_b", "bits_b")).select("a", "b", "doc_a", "doc_b"))
-    wanted = near.selectExpr("stack(2, a, doc_a, b, doc_b) AS (set, doc)").distinct()
-    sets = stored(rows_among(docs, wanted.select("doc", "set")).select("set", packed("text").alias("shingles")))
-    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
-    return near.select("a", "b").join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
-
-
 def _across(members: pa.Table, percent: int, closest: int | None = None) -> pa.Table:
     """Pairs of each tile's sets that aren't in one component, if sizes and bitmaps allow a link;
     with ``closest``, only so many for a set, those whose bitmaps differ least."""
@@ -266,10 +178,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """For every row its id, ``n_shingles`` and ``component``: the smallest id reachable over links of
     ``percent`` similarity or more, its own included. Ids are integers and should be unique."""
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    profiles = stored(docs.select("doc", _profiles(width)("text").alias("p")).select("doc", "p.*"))
+    profiles = stored(docs.select("doc", set_profiles(width)("text").alias("p")).select("doc", "p.*"))
     classes = stored(profiles.where("n > 0 AND doc IS NOT NULL").groupBy("set", "n").agg(F.min("doc").alias("doc"), F.first("bits").alias("bits")))
     tiles = stored(_tiles(docs.where("doc IS NOT NULL").select("text"), width, percent))
-    links = stored(_linked(tiles.select("a", "b").distinct(), classes, docs, width, percent))
+    links = stored(linked_pairs(tiles.select("a", "b").distinct(), classes, docs, width, percent))
     groups = stored(connected_components(links))
 
     # Tiles of three sets and more that aren't one group yet may hold links that the comparisons with their first
@@ -284,7 +196,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         across = members.groupBy(part).applyInArrow(_compared(percent, closest), "a bigint, b bigint").distinct()
         across = stored(across.join(known, ["a", "b"], "left_anti"))
         known = known.union(across)
-        links = links.union(stored(_linked(across, classes, docs, width, percent)))
+        links = links.union(stored(linked_pairs(across, classes, docs, width, percent)))
         groups = stored(connected_components(links))
 
     of_set = classes.select("set", "doc").join(groups.withColumnRenamed("node", "set"), "set")
