@@ -6,9 +6,10 @@ Only these longest windows are counted. A phrase starts as many windows as it ha
 so a rollup over the columns, which sums ever shorter prefixes, gives the counts of all shorter
 phrases too.
 
-A phrase can't be frequent unless its words are, so windows end before a word that isn't. A
-bitmap of fixed size tells which words may be frequent; words that it lets pass wrongly only
-cost time. Words are told apart by 64-bit hashes and spelled out at the end.
+A phrase can't be frequent unless its words and pairs of neighbouring words are, so windows end
+before a word that isn't, or doesn't often follow the one before it. Bitmaps of fixed size tell
+which words and pairs may be frequent; what they let pass wrongly only costs time. Words and pairs
+are told apart by 64-bit hashes, and words are spelled out at the end.
 
 Null texts are empty, null languages are ``und``. Repeated rows count as often as they stand.
 """
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ from capsheet.operators.ranking import top_k
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 WORD_BYTES = ~BREAKS & ~np.isin(np.arange(256), list(b" \t"))
 
+#: Bytes of text whose words are counted together before they are sent.
+PORTION = 1 << 20
+
 LONGEST = 4
 COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 SCALE = 2_000_000
@@ -43,7 +48,7 @@ def _portions(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.ndar
     langs, code = codes.dictionary.to_pylist(), codes.indices.to_numpy()
     salts = np.array([hash_of_text(lang) for lang in langs], np.uint64)
     data, starts = utf8(batch.column(1))
-    for i, j in blocks(starts):
+    for i, j in blocks(starts, PORTION):
         part = data[starts[i]:starts[j]]
         part = np.where((part >= 65) & (part <= 90), part | 32, part).astype(np.uint8)
         first, last, rows = word_ranges(part, starts[i:j + 1] - starts[i], WORD_BYTES)
@@ -73,16 +78,20 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "word": pa.array([text[a:b] for a, b in zip(first[at], last[at])], pa.binary()).cast(pa.string()), "n": pa.array(n)})
 
 
-def windows(ids: np.ndarray, opens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """For every frequent word, it and the words after it up to the next rare word or piece; 0 where there are fewer."""
+def pair_hashes(ids: np.ndarray) -> np.ndarray:
+    """For every word but the last, a hash of it and the next one."""
+    return mix(ids[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ ids[1:])
+
+
+def windows(ids: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """For every word, it and the words after it as far as each ``follows`` the one before; 0 where there are fewer."""
     columns = np.zeros((LONGEST, len(ids)), np.int64)
-    going = frequent.copy()
-    for k in range(LONGEST):
-        n = len(ids) - k
-        if k:
-            going = going[:n] & frequent[k:] & ~opens[k:]
-        columns[k, :n][going] = ids[k:].view(np.int64)[going]
-    return columns[:, frequent]
+    columns[0] = ids.view(np.int64)
+    going = np.ones(len(ids), bool)
+    for k in range(1, LONGEST):
+        going = going[:len(ids) - k] & follows[k:]
+        columns[k, :len(going)][going] = ids[k:].view(np.int64)[going]
+    return columns
 
 
 def _counted(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,15 +103,35 @@ def _counted(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return columns[:, at], at, n
 
 
+def _frequent(counts: DataFrame, least: int) -> Broadcast:
+    return bitmap(counts.where(f"n >= {int(least)}").selectExpr(f"pmod(id, {BITS}) AS place"))
+
+
 def phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``(lang, ids, n)`` of every phrase with ``least`` occurrences or more. ``texts`` has language and text."""
-    shared = bitmap(words.where(f"n >= {least}").selectExpr(f"pmod(id, {BITS}) AS place"))
+    frequent_words = _frequent(words, least)
+
+    def following(ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words may be frequent, and which of them stand after another one in their piece."""
+        frequent = is_set(frequent_words.value, ids.view(np.int64) % BITS)
+        follows = frequent & ~opens
+        follows[1:] &= frequent[:-1]
+        return frequent, follows
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, _, ids, _, opens in _portions(batch):
+                found, n = np.unique(pair_hashes(ids)[following(ids, opens)[1][1:]], return_counts=True)
+                yield pa.RecordBatch.from_pydict({"id": pa.array(found.view(np.int64)), "n": pa.array(n)})
+
+    frequent_pairs = _frequent(texts.mapInArrow(pair, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")), least)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for langs, _, _, _, ids, lang, opens in _portions(batch):
-                frequent = is_set(shared.value, ids.view(np.int64) % BITS)
-                found, at, n = _counted(windows(ids, opens, frequent))
+                frequent, follows = following(ids, opens)
+                follows[1:] &= is_set(frequent_pairs.value, pair_hashes(ids).view(np.int64) % BITS)
+                found, at, n = _counted(windows(ids, follows)[:, frequent])
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([langs[k] for k in lang[frequent][at]], pa.string()),
                                                   **{c: pa.array(v) for c, v in zip(COLUMNS, found)}, "n": pa.array(n)})
 
@@ -122,7 +151,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     in one longer phrase are left out."""
     texts = docs.selectExpr(f"coalesce(`{lang}`, 'und') AS lang", f"`{text}` AS text")
     words = stored(texts.mapInArrow(_words, "id bigint, lang string, word string, n bigint")
-                   .groupBy("id").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n")))
+                   .groupBy("id", "lang", "word").agg(F.sum("n").alias("n")))
     counts = stored(phrase_counts(texts, words, least))
     candidates = counts.where("size(ids) > 1").withColumnRenamed("n", "a")
 
