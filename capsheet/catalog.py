@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from capsheet import streaming
-from capsheet.plans import contracts, league, models, reports, requests, roster, salaries, seasons, stats, storage
+from capsheet.plans import contracts, league, models, reports, requests, roster, salaries, seasons, stats, storage, visits
 
 JOBS = {
     "score_contracts": contracts.score_contracts,
@@ -62,6 +62,9 @@ JOBS = {
     "client_sessions": requests.client_sessions,
     "late_arrivals": requests.late_arrivals,
     "request_latency_by_route": requests.request_latency_by_route,
+    "players_viewed_together": visits.players_viewed_together,
+    "open_visits_by_minute": visits.open_visits_by_minute,
+    "searches_before_lookups": visits.searches_before_lookups,
     "publish_scored_contracts": storage.publish_scored_contracts,
     "refresh_season_tables": storage.refresh_season_tables,
     "scan_tables": storage.scan_tables_summary,

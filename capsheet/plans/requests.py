@@ -147,18 +147,19 @@ def approx_daily_clients(spark: SparkSession, root: str, rsd: float = 0.01) -> D
         F.expr(f"CAST(approx_count_distinct(client_key, {float(rsd)!r}D) AS DOUBLE) AS clients_estimate"))
 
 
-def approx_top_players(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Players named in at least ``share`` of all contract requests, with their
+def approx_top_players(spark: SparkSession, root: str, share: float = 0.01, tracked: int = 50_000) -> DataFrame:
+    """Players named in at least ``share`` of all contract requests, with estimated
     request counts.
 
-    One pass folds copies and counts per player (both combine before they shuffle);
-    the per-player table is as large as the number of players, not the log, and
-    the total it is compared with is a scalar subquery over it.
+    One pass over the log folds copies and feeds a frequent-items sketch of bounded
+    size beside the total. With ``tracked`` counters the sketch is off by less than a
+    ten-thousandth of all requests, so players just under ``share`` may appear too.
     """
-    reqs = distinct_requests(Tables(spark, root).request_log.where(NAMED_PLAYER_SQL))
-    counts = reqs.groupBy("player_id").agg(F.expr("count(1) AS requests_estimate"))
-    total = counts.agg(F.expr("sum(requests_estimate)")).scalar()
-    return counts.where(F.col("requests_estimate") >= total * F.lit(float(share)))
+    reqs = distinct_requests(Tables(spark, root).request_log.where(NAMED_PLAYER_SQL).select("request_id", "player_id"))
+    most = int(1 / share) + 20
+    found = reqs.agg(F.expr(f"approx_top_k(player_id, {most}, {int(tracked)}) AS top"), F.expr("count(1) AS total"))
+    return found.selectExpr("inline(top)", "total").where(f"count >= {0.95 * share!r}D * total") \
+        .selectExpr("item AS player_id", "count AS requests_estimate")
 
 
 # Sessions end after more than thirty minutes of silence; a gap of exactly thirty
@@ -166,7 +167,7 @@ def approx_top_players(spark: SparkSession, root: str, share: float = 0.01) -> D
 SESSION_GAP_MICROS = 30 * MICROS["minute"]
 
 
-def sessions_frame(requests: DataFrame, bucket_micros: int = MICROS["ten_minutes"]) -> DataFrame:
+def cut_sessions(requests: DataFrame, bucket_micros: int = MICROS["ten_minutes"]) -> tuple[DataFrame, DataFrame]:
     """Group one-row-per-request input into per-caller sessions.
 
     Two phases, so one very busy caller is not sorted in a single task: first,
@@ -175,9 +176,12 @@ def sessions_frame(requests: DataFrame, bucket_micros: int = MICROS["ten_minutes
     between one partial's last request and the next partial's first is thirty
     minutes or less. Both phases find session starts with ``lag`` and number them
     with a running sum.
+
+    Returns the requests with the partial session they belong to (``client_key``,
+    ``bucket``, ``part``), and the partial sessions with their number of ``session``.
     """
     gap = SESSION_GAP_MICROS
-    rows = requests.selectExpr("client_key", "route", "unix_micros(received_at) AS t",
+    rows = requests.selectExpr("*", "unix_micros(received_at) AS t",
                                f"floor(unix_micros(received_at) / {int(bucket_micros)}) AS bucket")
     in_bucket = Window.partitionBy("client_key", "bucket").orderBy("t")
     rows = rows.withColumn("prev", F.lag("t").over(in_bucket)) \
@@ -191,6 +195,12 @@ def sessions_frame(requests: DataFrame, bucket_micros: int = MICROS["ten_minutes
         .withColumn("session", F.sum(F.expr(
             f"CASE WHEN prev_last IS NULL OR first_t - prev_last > {gap} THEN 1 ELSE 0 END"))
             .over(per_caller.rowsBetween(Window.unboundedPreceding, 0)))
+    return rows, parts
+
+
+def sessions_frame(requests: DataFrame) -> DataFrame:
+    """Per-caller sessions with their span and number of requests."""
+    _, parts = cut_sessions(requests.select("client_key", "route", "received_at"))
     return parts.groupBy("client_key", "session").agg(
         F.expr("timestamp_micros(min(first_t)) AS session_start"),
         F.expr("timestamp_micros(max(last_t)) AS session_end"),
