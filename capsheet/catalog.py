@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from capsheet import streaming
-from capsheet.plans import contracts, league, models, reports, requests, roster, salaries, seasons, stats, storage, visits
+from capsheet.plans import contracts, league, models, more_scores, reports, requests, roster, salaries, seasons, service_tables, stats, storage, visits
 
 JOBS = {
     "score_contracts": contracts.score_contracts,
@@ -65,6 +65,11 @@ JOBS = {
     "players_viewed_together": visits.players_viewed_together,
     "open_visits_by_minute": visits.open_visits_by_minute,
     "searches_before_lookups": visits.searches_before_lookups,
+    "score_salary_lines": more_scores.score_salary_lines,
+    "scores_without_league_totals": more_scores.scores_without_league_totals,
+    "repaired_requests": more_scores.repaired_requests,
+    "publish_service_tables": service_tables.publish_service_tables,
+    "ingest_league_files": service_tables.ingest_league_files,
     "publish_scored_contracts": storage.publish_scored_contracts,
     "refresh_season_tables": storage.refresh_season_tables,
     "scan_tables": storage.scan_tables_summary,

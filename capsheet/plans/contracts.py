@@ -110,20 +110,25 @@ def season_context(caps: DataFrame, league: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring
 
-def scored_contracts(t: Tables) -> DataFrame:
-    """All scorable regular-season player-seasons with their scores.
-
-    A player-season is scored when it has a salary row, a per-game row, an
-    advanced row, a cap row and a league row, with teams, wins and cap nonzero.
-    """
+def score_players(t: Tables, context: DataFrame) -> DataFrame:
+    """Regular-season player-seasons that have a salary, a per-game and an advanced row, scored in the
+    seasons of ``context`` (cap, teams and wins by year)."""
     sal = season_salaries(t.player_salaries).drop("salary_text")
     pg = season_per_game(t.per_game_stats.select("year", "phase", "player_id", "row_ord",
                                                  "player_name", "age", "team")) \
         .select(*KEY, "player_name", "age", "team")
     adv = first_rows(t.advanced_stats.where(f"phase = '{REG}'").select(*KEY, "row_ord", "win_shares"), KEY) \
         .drop("row_ord")
-    joined = sal.join(pg, KEY).join(adv, KEY).join(season_context(t.salary_caps, t.league_totals), "year")
-    return with_scores(joined).select(*SCORE_COLUMNS)
+    return with_scores(sal.join(pg, KEY).join(adv, KEY).join(context, "year")).select(*SCORE_COLUMNS)
+
+
+def scored_contracts(t: Tables) -> DataFrame:
+    """All scorable regular-season player-seasons with their scores.
+
+    A player-season is scored when it has a salary row, a per-game row, an
+    advanced row, a cap row and a league row, with teams, wins and cap nonzero.
+    """
+    return score_players(t, season_context(t.salary_caps, t.league_totals))
 
 
 def score_contracts(spark: SparkSession, root: str) -> DataFrame:

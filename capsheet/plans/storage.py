@@ -10,6 +10,7 @@ with the same rows, so nothing is doubled or left half-written.
 from __future__ import annotations
 
 import hashlib
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,13 @@ def _write_partitions(df: DataFrame, path: str, by: tuple[str, ...]) -> None:
 
 
 def _replace_seasons(df: DataFrame, path: str, by: tuple[str, ...], years: list[int | None]) -> None:
-    """Store ``df`` in place of what is stored for ``years``, also where it has no row for one of them."""
+    """Store ``df`` in place of what is stored for ``years``, also where it has no row for one of them or for one of its phases."""
     _write_partitions(df, path, by)
-    for year in set(years) - {r[0] for r in df.select("year").distinct().collect()}:
-        folder = f"{path}/year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+    written = {tuple(r) for r in df.select(*by).distinct().collect()}
+    for parts in set(product(years, *[PHASES] * (len(by) - 1))) - written:
+        folder = "/".join([path, *(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(by, parts))])
         if _has_data(df.sparkSession, folder):
-            empty = df.limit(0).drop("year")
+            empty = df.limit(0).drop(*by)
             empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capsheet.functions.seasons import season_to_year_sql
+from capsheet.functions.text import trim_ws_sql
+from capsheet.operators.rows import first_rows
+
+# The files' names and columns where they come as stored lines.
+CAPS_FILE, TOTALS_FILE = "salary_caps.csv", "league_wins_teams.csv"
 
 CAPS_CSV_SCHEMA = "season STRING, salary_cap STRING, cap_2022_dollars STRING"
 LEAGUE_CSV_SCHEMA = "season STRING, total_wins INT, total_teams INT"
@@ -37,6 +42,20 @@ def read_caps_csv(spark: SparkSession, path: str) -> DataFrame:
                                      "coalesce(cap_2022_dollars, '') AS cap_2022_dollars")
 
 
+def parse_season_lines(lines: DataFrame, file_name: str, columns: list[str]) -> DataFrame:
+    """One of the files from its stored lines: a row for each season's first line, with ``season``,
+    ``row_ord`` (the line's number) and ``columns`` as trimmed text.
+
+    Line 0 is a header. Quoted fields may hold commas. Blank lines and lines without a season are skipped.
+    """
+    fields = ", ".join(f"{c} STRING" for c in ["season", *columns])
+    options = "map('escape', '\"', 'ignoreLeadingWhiteSpace', 'true', 'ignoreTrailingWhiteSpace', 'true')"
+    parsed = lines.where(f"file_name = '{file_name}' AND line_no != 0").selectExpr(
+        "line_no AS row_ord", f"from_csv({trim_ws_sql('line')}, '{fields}', {options}) AS f")
+    named = parsed.selectExpr("row_ord", *[f"{trim_ws_sql(f'f.{c}')} AS {c}" for c in ["season", *columns]]).where("season != ''")
+    return first_rows(named.select("season", "row_ord", *columns), ["season"])
+
+
 def read_league_csv(spark: SparkSession, path: str) -> DataFrame:
     """League totals from CSV as ``(year, row_ord, total_teams, total_wins)``."""
     raw = spark.read.csv(path, header=True, schema=LEAGUE_CSV_SCHEMA)

@@ -30,6 +30,7 @@ SCHEMAS = {
     "salary_caps": "season STRING, row_ord BIGINT, salary_cap STRING, cap_2022_dollars STRING",
     "league_totals": "year INT, row_ord BIGINT, total_teams INT, total_wins INT",
     "roster_lines": "file_name STRING, line_no BIGINT, line STRING",
+    "league_lines": "file_name STRING, line_no BIGINT, line STRING",
     "request_log": (
         "request_id BIGINT, received_at TIMESTAMP, logged_at TIMESTAMP, client_key STRING, "
         "route STRING, season STRING, player_id STRING, query_text STRING"
@@ -114,17 +115,3 @@ def scan_seasons(stats: DataFrame, first_year: int, last_year: int, phase: str)
     folders of a partitioned copy).
     """
     return stats.where(f"year BETWEEN {int(first_year)} AND {int(last_year)} AND phase = '{phase}'")
-
-
-def replace_table(df: DataFrame, path: str, partition_by: Iterable[str] = ("year",),
-                  fmt: str = "parquet") -> None:
-    """Replace the stored table at ``path`` with ``df``.
-
-    Overwrites only the partitions present in ``df`` (dynamic partition overwrite),
-    so refreshing one season leaves the others in place.
-    """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .format(fmt)
-       .save(path))

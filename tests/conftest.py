@@ -8,7 +8,7 @@ import pytest
 from capsheet.session import build_session
 
 TABLES = ("response_log", "player_salaries", "per_game_stats", "advanced_stats", "salary_caps",
-          "league_totals", "roster_lines", "request_log")
+          "league_totals", "roster_lines", "request_log", "league_lines")
 
 
 def data_dir() -> Path:

@@ -1,7 +1,9 @@
 """Readers and writers: CSV files, season scans, stored-table replacement."""
 
+import pytest
+
 from capsheet.sources import (
-    parse_roster_lines, read_caps_csv, read_league_csv, read_roster_files, replace_table, scan_seasons,
+    parse_roster_lines, read_caps_csv, read_league_csv, read_roster_files, read_replaced, replace_table, scan_seasons,
 )
 
 
@@ -35,13 +37,22 @@ def test_season_csv_files(spark, tmp_path):
     assert got_league == [(2020, 0, 30, 1059), (2021, 1, 30, 1080)]
 
 
-def test_replace_table_keeps_other_seasons(spark, tmp_path):
+def test_replace_table_leaves_nothing_of_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "stored")
+    replace_table(spark.createDataFrame([(2019, "a", 1), (2020, "b", 2)], "year INT, v STRING, old INT"), path, ("year",))
+    replace_table(read_replaced(spark, path).where("year = 2020").drop("old"), path, ("year",))
+    got = read_replaced(spark, path)
+    assert got.columns == ["v", "year"] and list(map(tuple, got.collect())) == [("b", 2020)]
+
+
+def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "stored")
-    first = spark.createDataFrame([(2019, "a"), (2020, "b")], "year INT, v STRING")
-    replace_table(first, path)
-    replace_table(spark.createDataFrame([(2020, "c")], "year INT, v STRING"), path)
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("year", "v").collect())
-    assert got == [(2019, "a"), (2020, "c")]
+    with pytest.raises(FileNotFoundError):
+        read_replaced(spark, path)
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made up"):
+        replace_table(spark.range(9).selectExpr("id", "IF(id = 8, raise_error('made up'), 0) AS x"), path)
+    assert read_replaced(spark, path).count() == 3
 
 
 def test_scan_seasons_filters_reach_the_scan(spark, tmp_path):

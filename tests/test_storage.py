@@ -41,6 +41,17 @@ def test_refresh_is_repeatable_and_quarantines_with_reasons(spark, tmp_path):
         assert quarantined.count() == failed
 
 
+def test_refresh_replaces_a_season_with_all_its_phases(spark, tmp_path):
+    root, out = tmp_path / "made_up", str(tmp_path / "out")
+    for phases in (["reg_season", "playoffs"], ["reg_season"]):
+        stats = spark.createDataFrame([(2020, p, 1, "a") for p in phases], "year INT, phase STRING, row_ord BIGINT, player_id STRING").selectExpr("*", "1 AS games", "'x' AS player_name", "1 AS age", "'T' AS team", "1D AS win_shares")
+        for name in ("per_game_stats", "advanced_stats"):
+            stats.write.mode("overwrite").parquet(str(root / f"{name}.parquet"))
+        stats.selectExpr("year", "row_ord", "player_id", "'$1' AS salary").write.mode("overwrite").parquet(str(root / "player_salaries.parquet"))
+        storage.refresh_season_tables_to(spark, str(root), out).collect()
+        assert sorted(r[0] for r in spark.read.parquet(f"{out}/per_game_stats").select("phase").collect()) == sorted(phases)
+
+
 def test_refresh_rejects_missing_columns(spark, tmp_path):
     root = tmp_path / "bad"
     spark.createDataFrame([(2020, 1)], "year INT, row_ord BIGINT").write.parquet(str(root / "player_salaries.parquet"))
