@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from capsheet import streaming
-from capsheet.plans import contracts, league, models, more_scores, reports, requests, roster, salaries, seasons, service_tables, stats, storage, visits
+from capsheet.plans import (callers, contracts, league, models, more_scores, reports, requests, roster, salaries, seasons,
+                            service_tables, similar, stats, storage, visits)
 
 JOBS = {
     "score_contracts": contracts.score_contracts,
@@ -70,6 +71,8 @@ JOBS = {
     "repaired_requests": more_scores.repaired_requests,
     "publish_service_tables": service_tables.publish_service_tables,
     "ingest_league_files": service_tables.ingest_league_files,
+    "approx_active_callers": callers.approx_active_callers,
+    "similar_stat_lines": similar.similar_stat_lines,
     "publish_scored_contracts": storage.publish_scored_contracts,
     "refresh_season_tables": storage.refresh_season_tables,
     "scan_tables": storage.scan_tables_summary,
