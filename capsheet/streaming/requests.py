@@ -6,7 +6,8 @@ earlier ones stored for its ``logged_at`` dates.
 
 Stage two reads the clean table as a stream. Each micro-batch writes its own partial counts
 under its number, and the result is their sum. No watermark decides what counts, so rows
-count in their window however late they were written, and no state grows with the log.
+count in their window however late they were written, and no state grows with the log. The
+rate limit audit keeps its counts in Spark's state store instead, until they are final.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ CLEAN_SCHEMA = f"{LOG_SCHEMA}, batch_id BIGINT, logged_date DATE"
 # The service's request limit per caller.
 REQUESTS_PER_MINUTE = 10
 
+# Rows are written minutes to hours after their request. None is expected later than this.
+LATEST_ARRIVAL = "2 days"
+
 
 # ---------------------------------------------------------------- sources
 
@@ -169,14 +173,28 @@ def rate_limit_audit_from(spark: SparkSession, clean_table: str, out_dir: str) -
     """Callers' minutes with more server requests than the limit: count, how many
     were over, and the first request over the limit.
 
+    Spark's state store holds a count for each caller and minute until rows of that
+    minute can no longer arrive, ``LATEST_ARRIVAL`` after it. Only minutes over the
+    limit are written. All that is available is one micro-batch, as files may come in
+    any order and the watermark moves between micro-batches.
+
     Only minutes over the limit need their eleventh request; it is looked up in
     the clean table for those minutes alone, with a per-minute top-k that limits
     each input partition to eleven rows per minute before shuffling.
     """
     server = f"route IN ('{ANALYZE}', '{PLAYER_LIST}')"
-    counts = _count_by(read_clean(spark, clean_table).where(server), {"client_key": "client_key", "minute_start": _start_of(1)},
-                       "client_key STRING, minute_start TIMESTAMP, requests BIGINT", out_dir)
-    over = counts.where(f"requests > {REQUESTS_PER_MINUTE}")
+    found = f"{out_dir}/over"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where(f"requests > {REQUESTS_PER_MINUTE}").selectExpr("client_key", "window.start AS minute_start", "requests") \
+            .write.mode("overwrite").parquet(f"{found}/batch_id={int(batch_id)}")
+
+    counts = spark.readStream.schema(CLEAN_SCHEMA).parquet(clean_table).where(server).withWatermark("received_at", LATEST_ARRIVAL) \
+        .groupBy("client_key", F.window("received_at", "1 minute")).agg(F.expr("count(1) AS requests"))
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
+    # A minute is written again when more of its requests arrive; the highest count is the latest.
+    over = read_or_empty(spark, found, "client_key STRING, minute_start TIMESTAMP, requests BIGINT, batch_id BIGINT") \
+        .groupBy("client_key", "minute_start").agg(F.expr("max(requests) AS requests"))
     rows = read_or_empty(spark, clean_table, CLEAN_SCHEMA).where(server) \
         .selectExpr("client_key", f"{_start_of(1)} AS minute_start", "received_at", "request_id") \
         .join(over.select("client_key", "minute_start"), ["client_key", "minute_start"], "left_semi")
@@ -191,7 +209,7 @@ def rate_limit_audit_from(spark: SparkSession, clean_table: str, out_dir: str) -
 def rate_limit_audit(spark: SparkSession, root: str) -> DataFrame:
     """Reading the log as a stream: each caller's minutes over the limit of ten."""
     clean = clean_request_stream(spark, root)
-    return rate_limit_audit_from(spark, clean, _job_dir(spark, "rate_limit_counts", clean))
+    return rate_limit_audit_from(spark, clean, _job_dir(spark, "rate_limit_minutes", clean))
 
 
 # ---------------------------------------------------------------- answers

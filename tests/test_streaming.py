@@ -72,6 +72,21 @@ def test_counts_equal_the_batch_answer_for_files_in_any_order(spark, tmp_path, f
     assert sorted(map(tuple, sessions.select(batch.columns).collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_rate_limit_state_expires_and_a_restart_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    folder, files = split_log(tmp_path, 3)
+    progress = []
+    monkeypatch.setattr(sr, "run_to_end", lambda query: (query.awaitTermination(), progress.append(query.lastProgress)))
+    for path, chunk in files:
+        pq.write_table(chunk, path)
+        table = sr.deduplicate_requests_to(spark, str(folder), str(tmp_path / "clean"))
+        found = sr.rate_limit_audit_from(spark, table, str(tmp_path / "audit"))
+    log = Tables(spark, str(data_dir() / "odd")).request_log.dropDuplicates(["request_id"]).where("route != 'autocomplete'")
+    minutes = log.groupBy("client_key", F.window("received_at", "1 minute").start.alias("minute")).count()
+    over = minutes.where("count > 10").collect()
+    assert over and sorted(map(tuple, over)) == sorted((r.client_key, r.minute_start, r.requests) for r in found.collect())
+    assert 0 < progress[-1]["stateOperators"][0]["numRowsTotal"] < minutes.count() / 10
+
+
 def test_streams_over_a_log_without_contract_requests(spark, tmp_path):
     # Made-up log of player-list requests only: the contract streams have nothing to do.
     log = Tables(spark, str(data_dir() / "odd")).request_log.where("route = '/get_players'").limit(50)
