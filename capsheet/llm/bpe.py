@@ -237,10 +237,25 @@ def decode_texts(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
     return df.withColumn(text, decoded(df[ids]))
 
 
+def encode_and_decode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
+    """Add both the packed ids of every whole text and the text that they stand for, in one step, so that a worker
+    holds one vocabulary."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<ids: binary, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, strings = shared.value.encoder, shared.value.strings
+        for batch in batches:
+            packed = [encoder.encode(t.as_py() or "") for t in batch]
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array([decode(strings, x) for x in packed], pa.string())], ["ids", "text"])
+
+    return df.withColumn("__both", both(df[text])).withColumns({ids: F.col("__both.ids"), decoded: F.col("__both.text")}).drop("__both")
+
+
 def token_digests(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
     """Per document: its token count, and digests of its ids and of the text decoded from them."""
     vocabulary = load_vocabulary(vocabulary_path)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return decode_texts(encode_texts(docs, vocabulary), vocabulary).selectExpr(
+    return encode_and_decode(docs, vocabulary).selectExpr(
         "doc_id", "CAST(octet_length(token_ids) / 4 AS BIGINT) AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded_text, 256) AS decoded_sha256")

@@ -23,17 +23,23 @@ _SPACE[[32, *range(9, 14)]] = True
 SPACED_WORDS = ~_SPACE
 PLAIN_WORDS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
+# Powers kept by a worker for all its tasks take 16 MB at most.
+KEPT_POWERS = (1 << 20) + 1
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``m**i`` and ``m**-i`` for i below ``n``, kept for the next call."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((_M, pow(_M, -1, 2**64))):
-            table = np.full(max(n, 1 << 16), base, np.uint64)
-            table[0] = 1
-            _powers[k] = np.multiply.accumulate(table)
-    return _powers[0], _powers[1]
+    """``m**i`` and ``m**-i`` for i below ``n``, kept for the next call unless they are long."""
+    if len(_powers[0]) >= n:
+        return _powers[0], _powers[1]
+    tables = []
+    for base in (_M, pow(_M, -1, 2**64)):
+        table = np.full(max(n, 1 << 16), base, np.uint64)
+        table[0] = 1
+        tables.append(np.multiply.accumulate(table))
+    if n <= KEPT_POWERS:
+        _powers[:] = tables
+    return tables[0], tables[1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -131,7 +131,7 @@ def _merged(row: np.ndarray, item: np.ndarray, first: np.ndarray, last: np.ndarr
 def _search(texts: pa.Array, phrases: Phrases, reach: int | None) -> pa.Array:
     data, starts = utf8(texts)
     n_words, found, near = [], [], []
-    for i, j in blocks(starts, 4 << 20):
+    for i, j in blocks(starts, 1 << 20):
         words, rows = word_hashes(data[starts[i]:starts[j]], starts[i:j + 1] - starts[i], PLAIN_WORDS)
         index = Index(words, rows)
         n_words.append(np.diff(rows))
