@@ -26,10 +26,9 @@ def contains_ci_sql(text: str, query: str) -> str:
 def highlight_first_sql(text: str, query: str) -> str:
     """Wrap the first case-insensitive match of ``query`` in ``<strong>`` tags,
     keeping the text's own case."""
-    pos = f"instr(lower({text}), lower({query}))"
-    n = f"char_length({query})"
-    return (f"concat(substring({text}, 1, {pos} - 1), '<strong>', substring({text}, {pos}, {n}), "
-            f"'</strong>', substring({text}, {pos} + {n}))")
+    # The match is sought in the text itself, as lower-casing can change a text's length.
+    literal = f"concat(r'(?isu)^(.*?)(\\Q', replace({query}, r'\\E', r'\\E\\\\E\\Q'), r'\\E)')"
+    return f"regexp_replace({text}, {literal}, r'$1<strong>$2</strong>')"
 
 
 def trim_ws(c: str) -> Column:

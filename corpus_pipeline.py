@@ -39,8 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` (packed little-endian unsigned 32-bit integers), ``n_tokens``, and whether decoding gives the text again."""
-    vocabulary = bpe.load_vocabulary()
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, bpe.load_vocabulary())
     return decoded.selectExpr(*[f"`{c}`" for c in docs.columns], "token_ids", "CAST(octet_length(token_ids) / 4 AS BIGINT) AS n_tokens",
                               "decoded_text = coalesce(text, '') AS round_trips")
 

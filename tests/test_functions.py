@@ -100,3 +100,9 @@ def test_trim_white_space(spark):
 def test_highlight_first(spark, name, q, expected):
     got = evaluate(spark, highlight_first_sql("s", sql_string(q)), [name], "s STRING")
     assert got == [expected]
+
+
+def test_highlight_keeps_places_where_lower_case_is_longer(spark):
+    rows = [("Ersan İlyasova", "so"), ("Dana Hansen", "AN"), ("a\\Eb", "\\E"), ("x.y", "."), ("É é", "é")]
+    found = spark.createDataFrame(rows, "name STRING, q STRING").selectExpr(f"{highlight_first_sql('name', 'q')} AS h").collect()
+    assert [r.h for r in found] == ["Ersan İlya<strong>so</strong>va", "D<strong>an</strong>a Hansen", "a<strong>\\E</strong>b", "x<strong>.</strong>y", "<strong>É</strong> é"]
