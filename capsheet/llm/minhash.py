@@ -7,8 +7,8 @@ alike. Groups of neighbouring bins form bands, and texts that agree in a band sh
 
 In each bucket one text, picked by hash, is the centre, and only its pairs with the others are
 compared, so pairs grow with texts even where thousands share a bucket. A text may link to others
-but not to the centre. Buckets that still span several groups are therefore looked at again with
-other centres, and only across groups, until rounds find no more links.
+but not to the centre. Buckets that still span several groups are therefore looked at again, and
+only across groups.
 
 Equal sets are one throughout. Null and wordless texts have no shingles and stay alone, as do rows
 without an id. A text of fewer words than a shingle has is one shingle.
@@ -24,16 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import mix
-from capsheet.llm.components import connected_components
+from capsheet.llm.joining import joined_groups
 from capsheet.llm.shingles import linked_pairs, set_profiles, shingle_sets
 from capsheet.llm.storage import stored
 
 #: Sets of 80 % similarity share a band of 5 bins with a chance of 0.33, and none of 32 bands with one of 1 in 300,000.
 BANDS, WIDTH = 32, 5
 BINS = BANDS * WIDTH
-#: Rounds in a row without a new link that end the search.
-IDLE_ROUNDS = 2
-
 # For each bin, the order in which it looks for a full one; it comes first itself.
 _ORDER = np.argsort(np.random.default_rng(13).random((BINS, BINS)) - np.eye(BINS), axis=1)
 
@@ -63,11 +60,10 @@ def _band_udf(width: int):
     return bands
 
 
-def _star(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``(a, b)`` of each bucket's centre with the members of other groups."""
-    centres = members.groupBy("bucket").agg(F.expr(f"min_by(struct(set AS centre, component AS own), xxhash64(set, bucket, {turn})) AS c"))
-    return members.join(centres.select("bucket", "c.*"), "bucket").where("component != own") \
-        .selectExpr("least(set, centre) AS a", "greatest(set, centre) AS b").distinct()
+def _stars(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, ``a < b``, of each bucket's centre with its other sets."""
+    centres = members.groupBy("tile").agg(F.expr("min_by(node, xxhash64(node, tile)) AS centre"))
+    return members.join(centres, "tile").where("node != centre").selectExpr("least(node, centre) AS a", "greatest(node, centre) AS b").distinct()
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -78,23 +74,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     usable = profiles.where("n > 0 AND doc IS NOT NULL")
     classes = stored(usable.groupBy("set", "n").agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("bands").alias("bands")))
 
-    buckets = classes.selectExpr("set", "set AS component", "explode(bands) AS bucket")
-    members = stored(buckets.join(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "bucket"))
-    links = compared = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    groups = links.toDF("node", "component")
-    idle = turn = 0
-    while idle < IDLE_ROUNDS:
-        pairs = stored(_star(members, turn).join(compared, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            break
-        found = stored(linked_pairs(pairs, classes, docs, width, percent))
-        compared, turn, idle = compared.union(pairs), turn + 1, idle + 1
-        if not found.isEmpty():
-            idle, links = 0, links.union(found)
-            groups = stored(connected_components(links))
-            grouped = members.drop("component").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-            still_open = grouped.groupBy("bucket").agg(F.expr("min(component) != max(component) AS open")).where("open").select("bucket")
-            members = stored(grouped.join(still_open, "bucket"))
+    buckets = classes.selectExpr("set AS node", "explode(bands) AS tile")
+    members = stored(buckets.join(buckets.groupBy("tile").count().where("count > 1").select("tile"), "tile"))
+    pairs = stored(_stars(members))
+    links = stored(linked_pairs(pairs, classes, docs, width, percent))
+    groups = joined_groups(members, links, pairs, classes, docs, width, percent)
 
     of_set = classes.select("set", "doc").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     named = of_set.join(of_set.groupBy("component").agg(F.min("doc").alias("name")), "component").select("set", "name")

@@ -37,9 +37,11 @@ def set_number(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each shingle, in twice to four times as many bits as there are shingles."""
-    bits = np.zeros(max(64, 2 << int(len(shingles)).bit_length()), bool)
+def bitmap(shingles: np.ndarray, room: int = 2, most: int = 1 << 16) -> bytes:
+    """A bit for each shingle, in ``room`` to twice as many bits as there are shingles. Room for more than two is
+    given up to ``most`` bits."""
+    power = 1 << int(len(shingles)).bit_length()
+    bits = np.zeros(max(64, 2 * power, min(room * power, most)), bool)
     bits[shingles & np.uint64(len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import mix
-from capsheet.llm.components import connected_components
+from capsheet.llm.joining import joined_groups
 from capsheet.llm.language_model import count_parts
 from capsheet.llm.membership import rows_among, rows_not_among
 from capsheet.llm.shingles import linked_pairs, set_number, set_profiles, shingle_sets
@@ -89,9 +89,6 @@ def _portions(sets: Iterator[np.ndarray], size: int = 1 << 17) -> Iterator[tuple
         yield np.array(names), portion
 
 
-# Pairs first compared for each set that isn't in its tile's largest group.
-CLOSEST = 4
-
 def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``(a, b, tile)``: in every tile, its first set with each of the others. ``tile`` is null where there are only two."""
     parts = count_parts(texts.sparkSession)
@@ -140,40 +137,6 @@ def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(scatter, "part int, keys binary, sets binary").groupBy("part").applyInArrow(meet, "a bigint, b bigint, tile bigint")
 
 
-def _across(members: pa.Table, percent: int, closest: int | None = None) -> pa.Table:
-    """Pairs of each tile's sets that aren't in one component, if sizes and bitmaps allow a link;
-    with ``closest``, only so many for a set, those whose bitmaps differ least."""
-    order = np.lexsort((members["component"].to_numpy(), members["tile"].to_numpy()))
-    tile, node, component, size = (members[c].to_numpy()[order] for c in ("tile", "node", "component", "n"))
-    bits = members["bits"].take(pa.array(order)).to_pylist()
-    edge = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1], [True]])) if len(tile) else [0]
-    found = [np.empty((2, 0), np.int64)]
-    for i, j in zip(edge, edge[1:]):
-        words = min(map(len, bits[i:j])) // 8
-        maps = np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, words), 0) for b in bits[i:j]])
-        own, n, name = component[i:j], size[i:j], node[i:j]
-        # Every pair has a set outside the largest component.
-        kinds, count = np.unique(own, return_counts=True)
-        largest = kinds[count.argmax()]
-        for k in np.flatnonzero(own != largest):
-            other = np.flatnonzero((own > own[k]) | (own == largest))
-            least = -(-percent * (n[other] + n[k]) // (100 + percent))
-            other = other[least <= np.minimum(n[other], n[k])]
-            least = -(-percent * (n[other] + n[k]) // (100 + percent))
-            fits = (np.bitwise_count(maps[k] & ~maps[other]).sum(1) <= n[k] - least) & (np.bitwise_count(maps[other] & ~maps[k]).sum(1) <= n[other] - least)
-            other = other[fits]
-            if closest and len(other) > closest:
-                other = other[np.argpartition(np.bitwise_count(maps[k] ^ maps[other]).sum(1), closest)[:closest]]
-            both = np.stack([np.full(len(other), name[k]), name[other]])
-            found.append(np.sort(both, axis=0))
-    pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
-
-
-def _compared(percent: int, closest: int | None):
-    return lambda table: _across(table, percent, closest)
-
-
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component``: the smallest id reachable over links of
     ``percent`` similarity or more, its own included. Ids are integers and should be unique."""
@@ -181,23 +144,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     profiles = stored(docs.select("doc", set_profiles(width)("text").alias("p")).select("doc", "p.*"))
     classes = stored(profiles.where("n > 0 AND doc IS NOT NULL").groupBy("set", "n").agg(F.min("doc").alias("doc"), F.first("bits").alias("bits")))
     tiles = stored(_tiles(docs.where("doc IS NOT NULL").select("text"), width, percent))
-    links = stored(linked_pairs(tiles.select("a", "b").distinct(), classes, docs, width, percent))
-    groups = stored(connected_components(links))
-
-    # Tiles of three sets and more that aren't one group yet may hold links that the comparisons with their first
-    # set missed. Nearly all such groups meet over their sets' closest pairs; then few are left to compare in full.
+    compared = tiles.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    links = stored(linked_pairs(compared, classes, docs, width, percent))
+    # Tiles of three sets and more may hold links that the comparisons with their first set missed.
     nodes = tiles.where("tile IS NOT NULL").selectExpr("tile", "b AS node").union(tiles.where("tile IS NOT NULL").selectExpr("tile", "a").distinct())
-    known = tiles.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    part = F.expr(f"pmod(xxhash64(tile), {count_parts(docs.sparkSession)})").alias("part")
-    for closest in (CLOSEST, None):
-        members = nodes.join(groups, "node", "left").selectExpr("tile", "node", "coalesce(component, node) AS component")
-        open_tiles = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("tile")
-        members = members.join(open_tiles, "tile").join(classes.selectExpr("set AS node", "n", "bits"), "node")
-        across = members.groupBy(part).applyInArrow(_compared(percent, closest), "a bigint, b bigint").distinct()
-        across = stored(across.join(known, ["a", "b"], "left_anti"))
-        known = known.union(across)
-        links = links.union(stored(linked_pairs(across, classes, docs, width, percent)))
-        groups = stored(connected_components(links))
+    groups = joined_groups(nodes, links, compared, classes, docs, width, percent)
 
     of_set = classes.select("set", "doc").join(groups.withColumnRenamed("node", "set"), "set")
     names = of_set.groupBy("component").agg(F.min("doc").alias("name"))

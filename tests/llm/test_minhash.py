@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
-from capsheet.llm import minhash
+from capsheet.llm import joining, minhash
 from capsheet.llm.bytehash import mix
 
 
@@ -20,7 +21,9 @@ def test_signatures_agree_as_often_as_sets_are_alike():
         assert abs(np.mean(agree) - shared / (2 * size - shared)) < 0.05
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize("part", [6, 2048])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, part):
+    monkeypatch.setattr(joining, "PART", part)  # sets in one part of a bucket
     rng = random.Random(7)
     word = lambda: rng.choice("abcdefgh") + str(rng.randrange(400))
     plain = [[word() for _ in range(rng.randrange(5, 90))] for _ in range(50)]
