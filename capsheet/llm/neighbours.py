@@ -37,6 +37,9 @@ BEAM = 400
 RECALL = 0.95
 SAMPLE = 200
 
+#: Nodes that one task answers searches for, about.
+PART = 4096
+
 EDGES = "node bigint, other bigint, near float"
 
 
@@ -156,8 +159,8 @@ STATE = "query bigint, unit binary, ids binary, near binary, ask binary"
 def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
     """``(query, node, near)``: the ``beam`` nearest nodes found for each query. ``queries`` has ``query``,
     ``unit``, and in ``ask`` the packed ids of the nodes to start from."""
-    spark = graph.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A query asks every part that holds one of its nodes, so parts follow the nodes and not the cluster.
+    parts = nodes.count() // PART + 1
     links = graph.groupBy("node").agg(F.collect_list("other").alias("others"))  # NEIGHBOURS at most
     places = stored(nodes.select("node", "unit").join(links, "node", "left").withColumn("part", F.expr(f"pmod(node, {parts})")))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -49,12 +50,23 @@ FURNITURE = set("""ad ads advert adverts advertisement advertising sponsor spons
     pager masthead footer comment comments disqus respond replies share sharing social related recommended complementary contentinfo
     search alert dialog""".split())
 
+# Words that say how furniture is built, and nothing about text.
+FITTINGS = set("""area articles bar block box button buttons container content form group icons inline inner item items links list posts row section
+    slot thread top bottom left right unit widget wrap wrapper""".split())
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+_PRIME, _BASE = 2**89 - 1, 0x9E3779B97F4A7C15
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 @lru_cache(1024)
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in NOT_CONTENT or tag == "header" and not in_article:
@@ -64,10 +76,13 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}  # of equal names, the first counts
     if "hidden" in values or values.get("aria-hidden", "").strip().lower() == "true" or _NOT_SHOWN.search(values.get("style", "")):
         return True
-    # Ids of an article's headings and paragraphs are often made from their text.
-    naming = ("class", "role") if in_article and tag in PROSE else ("class", "id", "role")
-    words = {w.lower() for name in naming for w in _WORD.findall(values.get(name, ""))}
-    return bool(words & FURNITURE) or "header" in words and not in_article
+    if in_article:
+        # An article's own words may name its elements too, so all of a name must speak of furniture, and only blocks have such names.
+        keys = ("class", "role") if tag in PROSE else ("class", "id", "role")  # ids of headings and paragraphs are often made from their text
+        names = [{w.lower() for w in _WORD.findall(name)} for key in keys for name in values.get(key, "").split()]
+        return tag not in INLINE and any(words & FURNITURE and words <= FURNITURE | FITTINGS for words in names)
+    words = {w.lower() for name in ("class", "id", "role") for w in _WORD.findall(values.get(name, ""))}
+    return bool(words & FURNITURE) or "header" in words
 
 
 class Page:
@@ -80,6 +95,8 @@ class Page:
         self._open: list[tuple[str, bool, int, str, bool]] = []  # tag, in article, first block, attributes, is furniture
         self._run: list[str] = []
         self._skipping = 0  # open elements that are furniture
+        self._count: Counter[str] = Counter()  # open elements by tag
+        self._sums, self._powers = [0], [1]  # of the blocks' hashes, for the hash of any run of blocks
         at, n = 0, len(html)
         while at < n:
             tag = _TAG.search(html, at)
@@ -108,6 +125,8 @@ class Page:
         if self._run:
             if text := " ".join(entities.unescape("".join(self._run)).split()):
                 self.blocks.append(text)
+                self._sums.append((self._sums[-1] * _BASE + _hash(text)) % _PRIME)
+                self._powers.append(self._powers[-1] * _BASE % _PRIME)
                 self.in_article.append(bool(self._open) and self._open[-1][1])
             self._run = []
 
@@ -116,14 +135,14 @@ class Page:
             if tag not in INLINE:
                 self._text(" ")
             return
-        if self._open and any(x[0] == "head" for x in self._open) and tag not in HEAD_ONLY:
+        if self._count["head"] and tag not in HEAD_ONLY:
             self._close("head")
         if tag not in INLINE:
             self._flush()
-            if any(x[0] == "p" for x in self._open):
+            if self._count["p"]:
                 self._close("p")
-            if tag in CLOSES:
-                same, between = CLOSES[tag]
+            same, between = CLOSES.get(tag, ((), ()))
+            if any(self._count[name] for name in same):
                 for name, *_ in reversed(self._open):
                     if name in between:
                         break
@@ -133,10 +152,11 @@ class Page:
         inside = bool(self._open) and self._open[-1][1]
         furniture = _is_furniture(tag, attributes, inside)
         self._skipping += furniture
+        self._count[tag] += 1
         self._open.append((tag, inside or tag in ("article", "main"), len(self.blocks), attributes, furniture))
 
     def _close(self, tag: str) -> None:
-        if any(x[0] == tag for x in self._open):
+        if self._count[tag]:
             while self._pop() != tag:
                 pass
 
@@ -145,10 +165,12 @@ class Page:
         if tag not in INLINE:
             self._flush()
         self._open.pop()
+        self._count[tag] -= 1
         self._skipping -= furniture
         if not self._skipping and len(self.blocks) > first and tag not in ("html", "body", "article", "main") and not (tag in INLINE or inside and tag in PROSE):
-            subtree = "\n".join([tag, attributes.strip(), *self.blocks[first:]])
-            self.subtrees.append((int.from_bytes(hashlib.blake2b(subtree.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True), first, len(self.blocks)))
+            end = len(self.blocks)
+            text = (self._sums[end] - self._sums[first] * self._powers[end - first]) % _PRIME
+            self.subtrees.append((_hash(f"{tag}\n{attributes.strip()}\n{end - first}\n{text}"), first, end))
         return tag
 
     def candidates(self) -> set[int]:
