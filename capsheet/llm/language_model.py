@@ -27,7 +27,7 @@ from capsheet.llm.storage import stored
 
 BACKOFF = 0.4
 #: Bytes of text whose words and pairs are looked up together.
-PORTION = 1 << 23
+PORTION = 1 << 21
 
 
 def count_parts(spark: SparkSession) -> int:
