@@ -10,8 +10,6 @@ A large tile is cut into cells, each with two of its parts, so that no task has
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from capsheet.llm.components import connected_components
 from capsheet.llm.language_model import count_parts
-from capsheet.llm.membership import rows_among
+from capsheet.llm.membership import made_among
 from capsheet.llm.shingles import bitmap, linked_pairs, shingle_sets
 from capsheet.llm.storage import stored
 
@@ -63,11 +61,6 @@ def joined_groups(tiles: DataFrame, links: DataFrame, compared: DataFrame, class
 
     ``tiles`` has the sets (``node``) of every ``tile``; ``links`` and ``compared`` have pairs ``(a, b)`` with a < b;
     ``classes`` and ``docs`` are as for ``linked_pairs``."""
-    @F.arrow_udf("binary")
-    def sharp(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([bitmap(s, 16) for s in shingle_sets(batch, width)], pa.binary())
-
     groups = stored(connected_components(links))
     maps = None
     part = F.expr(f"pmod(xxhash64(tile), {count_parts(docs.sparkSession)})").alias("part")
@@ -80,7 +73,8 @@ def joined_groups(tiles: DataFrame, links: DataFrame, compared: DataFrame, class
             break
         if maps is None:
             wanted = members.select("node").distinct().join(classes.selectExpr("set AS node", "n", "doc"), "node")
-            maps = stored(rows_among(docs, wanted.select("doc", "node", "n")).select("node", "n", sharp("text").alias("bits")))
+            maps = stored(made_among(docs, wanted.select("doc", "node", "n"), "text", lambda texts: (bitmap(s, 16) for s in shingle_sets(texts, width)))
+                          .select("node", "n", F.col("made").alias("bits")))
         cells = members.selectExpr("*", "pmod(xxhash64(node), parts) AS own", "explode(sequence(0L, parts - 1)) AS other").selectExpr(
             "IF(parts = 1, tile, xxhash64(tile, least(own, other), greatest(own, other))) AS tile", "node", "component", "IF(own = other, -1, CAST(own > other AS INT)) AS side")
         pairs = cells.join(maps, "node").groupBy(part).applyInArrow(_with(percent, closest), "a bigint, b bigint").distinct()

@@ -6,7 +6,7 @@ are joined with it, so results are exact however full the bitmap gets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,23 @@ def rows_among(df: DataFrame, ids: DataFrame) -> DataFrame:
     return df.where(_possible(ids.select(key))(key)).join(ids, key)
 
 
+def made_among(df: DataFrame, ids: DataFrame, column: str, make: Callable[[pa.Array], Iterator[bytes]]) -> DataFrame:
+    """``ids``, joined on their first column with what ``make`` gives for ``column`` of the rows of ``df``, as ``made``.
+
+    Rows are picked and worked on in one step, so that a task needs one Python worker."""
+    key = ids.columns[0]
+    shared = bitmap(ids.selectExpr(f"pmod(xxhash64(`{key}`), {BITS}) AS place"))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(pa.array(is_set(shared.value, batch.column(1).to_numpy())))
+            if len(chosen):
+                yield pa.RecordBatch.from_arrays([chosen.column(0), pa.array(make(chosen.column(2)), pa.binary())], [key, "made"])
+
+    rows = df.where(F.col(key).isNotNull()).select(key, F.expr(f"pmod(xxhash64(`{key}`), {BITS})"), column)
+    return rows.mapInArrow(pick, f"`{key}` bigint, made binary").join(ids, key)
+
+
 def rows_not_among(df: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose id isn't in ``ids``, null ids included."""
     key = ids.columns[0]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import SPACED_WORDS, blocks, mix, utf8, word_hashes
-from capsheet.llm.membership import rows_among
+from capsheet.llm.membership import made_among
 from capsheet.llm.storage import stored
 
 
@@ -80,11 +80,6 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: i
         for columns in batches:
             yield pa.array([may_link(*row, percent) for row in zip(*(c.to_pylist() for c in columns))], pa.bool_())
 
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([s.tobytes() for s in shingle_sets(batch, width)], pa.binary())
-
     @F.arrow_udf("boolean")
     def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
@@ -100,6 +95,6 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: i
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
     near = stored(near.where(possible("n_a", "bits_a", "n_b", "bits_b")).select("a", "b", "doc_a", "doc_b"))
     wanted = near.selectExpr("stack(2, a, doc_a, b, doc_b) AS (set, doc)").distinct()
-    sets = stored(rows_among(docs, wanted.select("doc", "set")).select("set", packed("text").alias("shingles")))
+    sets = stored(made_among(docs, wanted.select("doc", "set"), "text", lambda texts: (s.tobytes() for s in shingle_sets(texts, width))).select("set", "made"))
     left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
     return near.select("a", "b").join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
