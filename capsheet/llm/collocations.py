@@ -6,10 +6,9 @@ Only these longest windows are counted. A phrase starts as many windows as it ha
 so a rollup over the columns, which sums ever shorter prefixes, gives the counts of all shorter
 phrases too.
 
-A phrase can't be frequent unless its words and pairs of neighbouring words are, so windows end
-before a word that isn't, or doesn't often follow the one before it. Bitmaps of fixed size tell
-which words and pairs may be frequent; what they let pass wrongly only costs time. Words and pairs
-are told apart by 64-bit hashes, and words are spelled out at the end.
+A phrase can't be frequent unless the shorter ones in it are, so windows end where a word, pair or
+triple isn't. Bitmaps of fixed size tell which ones may be frequent; what they let pass wrongly
+only costs time. Words and phrases are told apart by 64-bit hashes, and spelled out at the end.
 
 Null texts are empty, null languages are ``und``. Repeated rows count as often as they stand.
 """
@@ -78,19 +77,26 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "word": pa.array([text[a:b] for a, b in zip(first[at], last[at])], pa.binary()).cast(pa.string()), "n": pa.array(n)})
 
 
-def pair_hashes(ids: np.ndarray) -> np.ndarray:
-    """For every word but the last, a hash of it and the next one."""
-    return mix(ids[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ ids[1:])
+def phrase_starts(ids: np.ndarray, opens: np.ndarray, frequent: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For phrases of one word, two and so on, whether one that may be frequent starts at each word. ``frequent`` has a
+    bitmap for each of the first lengths; the next length is the last one, and its phrases' hashes are given too."""
+    starts, hashes = [np.ones(len(ids), bool)], ids
+    for k in range(min(len(frequent) + 1, LONGEST, len(ids))):
+        if k:
+            hashes = mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ ids[k:])
+            starts.append(starts[-1][:-1] & starts[-1][1:])
+            if k == 1:
+                starts[1] &= ~opens[1:]
+        if k < len(frequent):
+            starts[k] &= is_set(frequent[k], hashes.view(np.int64) % BITS)
+    return starts, hashes
 
 
-def windows(ids: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """For every word, it and the words after it as far as each ``follows`` the one before; 0 where there are fewer."""
+def windows(ids: np.ndarray, starts: list[np.ndarray]) -> np.ndarray:
+    """For every word, the longest phrase that starts there, padded with 0."""
     columns = np.zeros((LONGEST, len(ids)), np.int64)
-    columns[0] = ids.view(np.int64)
-    going = np.ones(len(ids), bool)
-    for k in range(1, LONGEST):
-        going = going[:len(ids) - k] & follows[k:]
-        columns[k, :len(going)][going] = ids[k:].view(np.int64)[going]
+    for k, start in enumerate(starts):
+        columns[k, :len(start)][start] = ids[k:].view(np.int64)[start]
     return columns
 
 
@@ -109,30 +115,27 @@ def _frequent(counts: DataFrame, least: int) -> Broadcast:
 
 def phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """``(lang, ids, n)`` of every phrase with ``least`` occurrences or more. ``texts`` has language and text."""
-    frequent_words = _frequent(words, least)
+    shared = [_frequent(words, least)]
 
-    def following(ids: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which words may be frequent, and which of them stand after another one in their piece."""
-        frequent = is_set(frequent_words.value, ids.view(np.int64) % BITS)
-        follows = frequent & ~opens
-        follows[1:] &= frequent[:-1]
-        return frequent, follows
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = [b.value for b in shared]
         for batch in batches:
             for _, _, _, _, ids, _, opens in _portions(batch):
-                found, n = np.unique(pair_hashes(ids)[following(ids, opens)[1][1:]], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"id": pa.array(found.view(np.int64)), "n": pa.array(n)})
+                starts, hashes = phrase_starts(ids, opens, frequent)
+                if len(starts) > len(frequent):
+                    found, n = np.unique(hashes[starts[-1]], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"id": pa.array(found.view(np.int64)), "n": pa.array(n)})
 
-    frequent_pairs = _frequent(texts.mapInArrow(pair, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")), least)
+    while len(shared) < LONGEST - 1:
+        shared.append(_frequent(texts.mapInArrow(candidates, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")), least))
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = [b.value for b in shared]
         for batch in batches:
             for langs, _, _, _, ids, lang, opens in _portions(batch):
-                frequent, follows = following(ids, opens)
-                follows[1:] &= is_set(frequent_pairs.value, pair_hashes(ids).view(np.int64) % BITS)
-                found, at, n = _counted(windows(ids, follows)[:, frequent])
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([langs[k] for k in lang[frequent][at]], pa.string()),
+                starts, _ = phrase_starts(ids, opens, frequent)
+                found, at, n = _counted(windows(ids, starts)[:, starts[0]])
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([langs[k] for k in lang[starts[0]][at]], pa.string()),
                                                   **{c: pa.array(v) for c, v in zip(COLUMNS, found)}, "n": pa.array(n)})
 
     longest = texts.mapInArrow(lead, f"lang string, {', '.join(f'{c} bigint' for c in COLUMNS)}, n bigint")
