@@ -150,7 +150,7 @@ class Encoder:
         self.ids_of_piece = _Kept(self._merge)
         # A space between two other characters always starts a piece, so what stands
         # between spaces can be encoded, and kept, on its own.
-        self.ids_after_space = _Kept(lambda word: self.ids_of_piece[" " + word] if word.isalpha() else self.encode_pieces(" " + word))
+        self.ids_after_space = _Kept(lambda word: self._merge(" " + word) if word.isalpha() else self.encode_pieces(" " + word))
         self.pieces_after_space = _Kept(lambda word: (" " + word,) if word.isalpha() and not self.recent(word) else tuple(self.find_pieces(" " + word)))
         self.run_of_spaces = re.compile(r" \s| $").search
 

@@ -45,7 +45,8 @@ def _portions(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, np.ndar
     and language), language's number and whether it starts a piece."""
     codes = batch.column(0).dictionary_encode()
     langs, code = codes.dictionary.to_pylist(), codes.indices.to_numpy()
-    salts = np.array([hash_of_text(lang) for lang in langs], np.uint64)
+    # Mixed once more, as a word may be the name of another language.
+    salts = mix(np.array([hash_of_text(lang) for lang in langs], np.uint64))
     data, starts = utf8(batch.column(1))
     for i, j in blocks(starts, PORTION):
         part = data[starts[i]:starts[j]]

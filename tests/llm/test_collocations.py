@@ -35,8 +35,8 @@ def every_phrase(rows, least, inside, top):
 @pytest.mark.parametrize("top", [7, 2000])
 def test_collocations_equal_counts_of_every_phrase(spark, top):
     rng = random.Random(2)
-    words = ["Red", "sun", "İ", "é", "of", "the", "x y", "b|c", *map(str, range(40))]
-    text = lambda: "".join(rng.choices(words, [30] * 8 + [1] * 40)[0] + rng.choice([" ", " ", " ", "\t", ", ", "\r\n", " . "]) for _ in range(rng.randrange(60)))
+    words = ["en", "fr", "sun", "İ", "é", "of", "the", "x y", "b|c", *map(str, range(40))]
+    text = lambda: "".join(rng.choices(words, [30] * 9 + [1] * 40)[0] + rng.choice([" ", " ", " ", "\t", ", ", "\r\n", " . "]) for _ in range(rng.randrange(60)))
     rows = [(rng.choice(["en", "fr", None, "und"]), text()) for _ in range(400)] + [("en", None), ("fr", ""), (None, " ,\n"), ("de", "one. two")]
     rows += [("en", "the sun of red. Red Sun")] * 40
     found = collocations.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(4), least=12, top=top)
