@@ -51,8 +51,8 @@ FURNITURE = set("""ad ads advert adverts advertisement advertising sponsor spons
     search alert dialog""".split())
 
 # Words that say how furniture is built, and nothing about text.
-FITTINGS = set("""area articles bar block box button buttons container content form group icons inline inner item items links list posts row section
-    slot thread top bottom left right unit widget wrap wrapper""".split())
+FITTINGS = set("""area article articles bar block box button buttons container content form group icons inline inner item items links list page post posts reader row
+    section site slot thread top bottom left right unit user widget wrap wrapper""".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
