@@ -28,6 +28,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capsheet.llm.storage import small_batches
+
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces, and as many words, kept with their ids in each Python worker (about 110 MB); longer ones are not kept.
@@ -140,8 +142,8 @@ class Encoder:
         self.vocabulary = vocabulary
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")") if vocabulary.special else None
         self.pieces = regex.compile(PIECES).findall
-        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-        recent = _ranges(ord(c) for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn")
+        every = ("".join(map(chr, range(first, first + 4096))) for first in range(0, 0x110000, 4096))
+        recent = _ranges(ord(c) for some in every for c in regex.findall(r"[\p{L}\p{N}]", some) if unicodedata.category(c) == "Cn")
         self.recent = regex.compile(f"[{recent}]").search if recent else lambda text: None
         older = PIECES.replace(r"[^\s\p{L}\p{N}]", rf"(?:[^\s\p{{L}}\p{{N}}]|[{recent}])")
         for kind in "LN":
@@ -213,6 +215,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the ids of every whole text as packed little-endian unsigned 32-bit integers."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
@@ -226,6 +229,7 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids:
 
 def decode_texts(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text: str = "decoded_text") -> DataFrame:
     """Add the text that packed ids stand for. Bytes that are not UTF-8 become U+FFFD; null gives an empty text."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
@@ -240,6 +244,7 @@ def decode_texts(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
 def encode_and_decode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
     """Add both the packed ids of every whole text and the text that they stand for, in one step, so that a worker
     holds one vocabulary."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("struct<ids: binary, text: string>")

@@ -16,16 +16,13 @@ without an id. A text of fewer words than a shingle has is one shingle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import mix
 from capsheet.llm.joining import joined_groups
-from capsheet.llm.shingles import linked_pairs, set_profiles, shingle_sets
+from capsheet.llm.shingles import linked_pairs, set_profiles
 from capsheet.llm.storage import stored
 
 #: Sets of 80 % similarity share a band of 5 bins with a chance of 0.33, and none of 32 bands with one of 1 in 300,000.
@@ -52,14 +49,6 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _band_udf(width: int):
-    @F.arrow_udf("array<bigint>")
-    def bands(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([band_keys(s) if len(s) else None for s in shingle_sets(batch, width)], pa.list_(pa.int64()))
-    return bands
-
-
 def _stars(members: DataFrame) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of each bucket's centre with its other sets."""
     centres = members.groupBy("tile").agg(F.expr("min_by(node, xxhash64(node, tile)) AS centre"))
@@ -70,9 +59,9 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wid
     """For every row its id, ``n_shingles`` and ``component``: the smallest id reachable over links of ``percent``
     similarity or more, its own included. Ids are integers and should be unique. Bands suit similarities from 80 percent."""
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    profiles = stored(docs.select("doc", set_profiles(width)("text").alias("p"), _band_udf(width)("text").alias("bands")).select("doc", "p.*", "bands"))
+    profiles = stored(docs.select("doc", set_profiles(width, band_keys)("text").alias("p")).select("doc", "p.*"))
     usable = profiles.where("n > 0 AND doc IS NOT NULL")
-    classes = stored(usable.groupBy("set", "n").agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("bands").alias("bands")))
+    classes = stored(usable.groupBy("set", "n").agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("keys").alias("bands")))
 
     buckets = classes.selectExpr("set AS node", "explode(bands) AS tile")
     members = stored(buckets.join(buckets.groupBy("tile").count().where("count > 1").select("tile"), "tile"))

@@ -193,13 +193,14 @@ def _quoted(column: str) -> str:
     return f"`{column.replace('`', '``')}`"
 
 
-def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH, readable: bool = False) -> DataFrame:
     """One row ``(row, kept, n_bytes, n_removed, n_spans)`` for each of ``df``: ``row`` is a struct of its
-    other columns, ``kept`` the bytes left of its text (null for a null), and a span a run of removed bytes."""
+    other columns, ``kept`` the bytes left of its text (null for a null), and a span a run of removed bytes.
+    With ``readable``, ``kept`` is a string, without characters of which only some bytes are left."""
     parts = count_parts(df.sparkSession)
     others = [c for c in df.columns if c != text]
     rows = df.select(F.col(_quoted(text)).alias("text"), F.struct(*[_quoted(c) for c in others] or [F.lit(None).cast("int").alias("none")]).alias("row"))
-    schema = T.StructType([rows.schema["row"], *(T.StructField(n, t) for n, t in (("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())))])
+    schema = T.StructType([rows.schema["row"], *(T.StructField(n, t) for n, t in (("kept", T.StringType() if readable else T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())))])
 
     def deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -248,10 +249,11 @@ def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> Dat
             block = data[starts[i]:starts[j]]
             for a, b in zip(own, own[1:]):
                 mask = gone[a:b]
-                kept.append(block[a:b][~mask].tobytes())
+                left = block[a:b][~mask].tobytes()
+                kept.append(left.decode("utf-8", "ignore") if readable else left)
                 removed.append(int(mask.sum()))
                 spans.append(int(begins[a:b].sum()))
-        return pa.table({"row": batch.column(1), "kept": pa.array(kept, pa.binary(), mask=batch.column(0).is_null().to_numpy(zero_copy_only=False)), "n_bytes": np.diff(starts), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
+        return pa.table({"row": batch.column(1), "kept": pa.array(kept, pa.string() if readable else pa.binary(), mask=batch.column(0).is_null().to_numpy(zero_copy_only=False)), "n_bytes": np.diff(starts), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())})
 
     units = stored(rows.mapInArrow(_units, "unit bigint, texts binary"))
     flags = "part int, unit bigint, flags binary"
@@ -265,12 +267,7 @@ def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> Dat
 
 def remove_repeats(df: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """``df`` with its texts cut. Characters of which only some bytes are left go as well; nulls stay null."""
-    @F.arrow_udf("string")
-    def readable(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([x.as_py().decode("utf-8", "ignore") if x.is_valid else None for x in batch], pa.string())
-
-    found = find_repeats(df, text, length).withColumn("kept", readable("kept"))
+    found = find_repeats(df, text, length, readable=True)
     return found.select(*[F.col("kept").alias(c) if c == text else F.col(f"row.{_quoted(c)}") for c in df.columns])
 
 

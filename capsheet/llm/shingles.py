@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -60,16 +60,17 @@ def may_link(a: int, a_bits: bytes, b: int, b_bits: bytes, percent: int) -> bool
     return int(np.bitwise_count(x & ~y).sum()) <= a - least and int(np.bitwise_count(y & ~x).sum()) <= b - least
 
 
-PROFILE = "struct<n: bigint, set: bigint, bits: binary>"
+PROFILE = "struct<n: bigint, set: bigint, bits: binary, keys: array<bigint>>"
 
 
-def set_profiles(width: int):
+def set_profiles(width: int, keys: Callable[[np.ndarray], np.ndarray] = lambda shingles: None):
+    """For a column of texts: the size, name and bitmap of each set, and the ``keys`` made of it (null for an empty one)."""
     @F.arrow_udf(PROFILE)
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [(len(s), set_number(s), bitmap(s)) for s in shingle_sets(batch, width)]
-            yield pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-                                              pa.array([r[2] for r in rows], pa.binary())], ["n", "set", "bits"])
+            rows = [(len(s), set_number(s), bitmap(s), keys(s) if len(s) else None) for s in shingle_sets(batch, width)]
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["n", "set", "bits", "keys"])
     return profile
 
 

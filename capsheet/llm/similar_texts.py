@@ -141,7 +141,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """For every row its id, ``n_shingles`` and ``component``: the smallest id reachable over links of
     ``percent`` similarity or more, its own included. Ids are integers and should be unique."""
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    profiles = stored(docs.select("doc", set_profiles(width)("text").alias("p")).select("doc", "p.*"))
+    profiles = stored(docs.select("doc", set_profiles(width)("text").alias("p")).select("doc", "p.n", "p.set", "p.bits"))
     classes = stored(profiles.where("n > 0 AND doc IS NOT NULL").groupBy("set", "n").agg(F.min("doc").alias("doc"), F.first("bits").alias("bits")))
     tiles = stored(_tiles(docs.where("doc IS NOT NULL").select("text"), width, percent))
     compared = tiles.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
