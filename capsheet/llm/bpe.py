@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capsheet.llm.storage import small_batches
+from capsheet.llm.storage import released, small_batches
 
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -221,7 +221,7 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids:
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared.value.encoder
-        for batch in batches:
+        for batch in released(batches):
             yield pa.array([encoder.encode(t.as_py() or "") for t in batch], pa.binary())
 
     return df.withColumn(ids, encoded(df[text]))
@@ -235,7 +235,7 @@ def decode_texts(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids",
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         strings = shared.value.strings
-        for batch in batches:
+        for batch in released(batches):
             yield pa.array([decode(strings, x.as_py() or b"") for x in batch], pa.string())
 
     return df.withColumn(text, decoded(df[ids]))
@@ -250,7 +250,7 @@ def encode_and_decode(df: DataFrame, vocabulary: Vocabulary, text: str = "text",
     @F.arrow_udf("struct<ids: binary, text: string>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, strings = shared.value.encoder, shared.value.strings
-        for batch in batches:
+        for batch in released(batches):
             packed = [encoder.encode(t.as_py() or "") for t in batch]
             yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array([decode(strings, x) for x in packed], pa.string())], ["ids", "text"])
 

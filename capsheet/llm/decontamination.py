@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import PLAIN_WORDS, blocks, utf8, word_hashes
+from capsheet.llm.storage import released
 
 WINDOW_WORDS = 13
 #: Bytes of benchmark text sent to the executors at once.
@@ -159,7 +160,7 @@ def _finder(spark: SparkSession, part: list, window: int, reach: int | None):
 
     @F.arrow_udf(FOUND)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             yield _search(batch, phrases.value, reach)
 
     return found

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import PLAIN_WORDS, blocks, mix, utf8, word_hashes
-from capsheet.llm.storage import stored
+from capsheet.llm.storage import released, stored
 
 BACKOFF = 0.4
 #: Bytes of text whose words and pairs are looked up together.
@@ -60,7 +60,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in released(batches):
             data, starts = utf8(batch.column(1))
             for i, j in blocks(starts, PORTION):
                 found, sizes = [np.empty(0, np.uint64)], []

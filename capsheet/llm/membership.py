@@ -14,6 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from capsheet.llm.storage import released
+
 #: 8 MB; a set of 30 million ids fills a third of it.
 BITS = 1 << 26
 
@@ -57,7 +59,7 @@ def made_among(df: DataFrame, ids: DataFrame, column: str, make: Callable[[pa.Ar
     shared = bitmap(ids.selectExpr(f"pmod(xxhash64(`{key}`), {BITS}) AS place"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             chosen = batch.filter(pa.array(is_set(shared.value, batch.column(1).to_numpy())))
             if len(chosen):
                 yield pa.RecordBatch.from_arrays([chosen.column(0), pa.array(make(chosen.column(2)), pa.binary())], [key, "made"])

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from capsheet.llm.bytehash import blocks, mix, prefix_sums, range_hash, utf8
 from capsheet.llm.language_model import count_parts
-from capsheet.llm.storage import stored
+from capsheet.llm.storage import released, stored
 
 LENGTH = 200
 UNIT_BYTES = 2 << 20
@@ -120,7 +120,7 @@ def _pack(batch: pa.RecordBatch) -> bytes:
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task, number = TaskContext.get().partitionId(), 0
-    for batch in batches:
+    for batch in released(batches):
         _, starts = utf8(batch.column(0))
         for i, j in blocks(starts, UNIT_BYTES):
             yield pa.RecordBatch.from_pydict({"unit": pa.array([task << 32 | number]), "texts": pa.array([_pack(batch.slice(i, j - i))], pa.binary())})
@@ -203,7 +203,7 @@ def find_repeats(df: DataFrame, text: str = "text", length: int = LENGTH, readab
     schema = T.StructType([rows.schema["row"], *(T.StructField(n, t) for n, t in (("kept", T.StringType() if readable else T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())))])
 
     def deal_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             for unit, packed in zip(batch["unit"].to_pylist(), batch["texts"]):
                 found = [r for *_, r in _unit_runs(_read(packed.as_buffer()).column(0), length)]
                 kmers, whole = (np.concatenate([np.empty(0, np.uint64), *(r[k] for r in found)]) for k in (2, 3))

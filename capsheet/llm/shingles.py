@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from capsheet.llm.bytehash import SPACED_WORDS, blocks, mix, utf8, word_hashes
 from capsheet.llm.membership import made_among
-from capsheet.llm.storage import stored
+from capsheet.llm.storage import released, stored
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -67,7 +67,7 @@ def set_profiles(width: int, keys: Callable[[np.ndarray], np.ndarray] = lambda s
     """For a column of texts: the size, name and bitmap of each set, and the ``keys`` made of it (null for an empty one)."""
     @F.arrow_udf(PROFILE)
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             rows = [(len(s), set_number(s), bitmap(s), keys(s) if len(s) else None) for s in shingle_sets(batch, width)]
             kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             yield pa.StructArray.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["n", "set", "bits", "keys"])
@@ -78,12 +78,12 @@ def linked_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: i
     """The pairs ``(a, b)`` of set names that link."""
     @F.arrow_udf("boolean")
     def possible(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for columns in batches:
+        for columns in released(batches):
             yield pa.array([may_link(*row, percent) for row in zip(*(c.to_pylist() for c in columns))], pa.bool_())
 
     @F.arrow_udf("boolean")
     def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
+        for left, right in released(batches):
             out = []
             for x, y in zip(left, right):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)

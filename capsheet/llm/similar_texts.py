@@ -31,7 +31,7 @@ from capsheet.llm.joining import joined_groups
 from capsheet.llm.language_model import count_parts
 from capsheet.llm.membership import rows_among, rows_not_among
 from capsheet.llm.shingles import linked_pairs, set_number, set_profiles, shingle_sets
-from capsheet.llm.storage import stored
+from capsheet.llm.storage import released, stored
 
 
 @lru_cache
@@ -107,7 +107,7 @@ def _tiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Enough keys at a time that every part gets many of them at once.
         keys, names, n, enough = [], [], 0, max(1 << 18, 100 * parts)
-        for batch in batches:
+        for batch in released(batches):
             for name, sets in _portions(shingle_sets(batch.column(0), width)):
                 key, owner = tile_keys(sets, percent)
                 keys.append(key)

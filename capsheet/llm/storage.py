@@ -3,8 +3,11 @@ and how much text Python workers get at once."""
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from capsheet.session import checkpoint_root
@@ -20,6 +23,18 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, str(8 << 20))
 
 
+def released(batches: Iterator) -> Iterator:
+    """The same batches; after each, freed memory goes back to the system. Spark keeps Python workers for later tasks,
+    and what they hold on to (up to 120 MB each) would be missing there."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new folder beside the session's checkpoints and read it from there.
     Spark then knows its size, which decides how it is joined."""
