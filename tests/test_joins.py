@@ -1,7 +1,7 @@
 """Salting spreads a hot key without changing the join's answer."""
 
 from capsheet.operators.joins import salted_join
-from capsheet.plans import requests
+from capsheet.plans import more_scores, requests
 from tests.conftest import data_dir
 
 
@@ -31,3 +31,7 @@ def test_repeated_side_is_never_broadcast(spark):
     for how in ("left", "inner"):
         assert not broadcast_joins(salted_join(big, small, ["key"], how), "_salt")
     assert not broadcast_joins(requests.score_requests(spark, str(data_dir() / "sf0.001")), "_salt")
+
+
+def test_repaired_requests_broadcast_no_repeated_scores(spark):
+    assert not broadcast_joins(more_scores.repaired_requests(spark, str(data_dir() / "sf0.001")), "_salt")
