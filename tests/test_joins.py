@@ -35,3 +35,13 @@ def test_repeated_side_is_never_broadcast(spark):
 
 def test_repaired_requests_broadcast_no_repeated_scores(spark):
     assert not broadcast_joins(more_scores.repaired_requests(spark, str(data_dir() / "sf0.001")), "_salt")
+
+
+def test_arriving_requests_broadcast_no_repeated_scores(spark, tmp_path):
+    # Made-up requests and stored scores, as a micro-batch meets them.
+    spark.createDataFrame([(2020, "a", 1.5, 4.7)], "year INT, player_id STRING, overpay_index DOUBLE, contract_value_rating DOUBLE") \
+        .write.parquet(f"{tmp_path}/scores")
+    batch = spark.createDataFrame([(1, None, "2019-20", "a"), (2, None, "2019-20", "b")], "request_id BIGINT, received_at TIMESTAMP, season STRING, player_id STRING")
+    answers = requests.answer_requests(batch, spark.read.parquet(f"{tmp_path}/scores"))
+    assert not broadcast_joins(answers, "_salt")
+    assert {r.request_id: (r.overpay_index, r.reason) for r in answers.collect()} == {1: (1.5, None), 2: (None, "not_scored")}
