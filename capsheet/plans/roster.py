@@ -107,7 +107,8 @@ def suggest_players_frame(searches: DataFrame, rosters: DataFrame, k: int = 10)
     names = rosters.select("year", "line_no", "player_name")
     s = searches.where("year IS NOT NULL").selectExpr("*", "lower(query_text) AS needle")
     subs = name_substrings(names)
-    hits = s.where("needle <> ''").join(subs, ["year", "needle"]).select("season", "query_text", "year", "line_no")
+    # Spark takes the substrings to be as small as the names, and would gather them in the driver to broadcast them.
+    hits = s.where("needle <> ''").join(subs.hint("merge"), ["year", "needle"]).select("season", "query_text", "year", "line_no")
     everyone = s.where("needle = ''").join(names.select("year", "line_no"), "year") \
         .select("season", "query_text", "year", "line_no")
     matched = hits.unionByName(everyone)

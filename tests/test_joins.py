@@ -1,7 +1,7 @@
 """Salting spreads a hot key without changing the join's answer."""
 
 from capsheet.operators.joins import salted_join
-from capsheet.plans import more_scores, requests
+from capsheet.plans import more_scores, requests, roster
 from tests.conftest import data_dir
 
 
@@ -45,3 +45,7 @@ def test_arriving_requests_broadcast_no_repeated_scores(spark, tmp_path):
     answers = requests.answer_requests(batch, spark.read.parquet(f"{tmp_path}/scores"))
     assert not broadcast_joins(answers, "_salt")
     assert {r.request_id: (r.overpay_index, r.reason) for r in answers.collect()} == {1: (1.5, None), 2: (None, "not_scored")}
+
+
+def test_name_substrings_are_never_broadcast(spark):
+    assert not broadcast_joins(roster.suggest_players(spark, str(data_dir() / "sf0.001")), "needle")
