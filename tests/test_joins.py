@@ -49,3 +49,7 @@ def test_arriving_requests_broadcast_no_repeated_scores(spark, tmp_path):
 
 def test_name_substrings_are_never_broadcast(spark):
     assert not broadcast_joins(roster.suggest_players(spark, str(data_dir() / "sf0.001")), "needle")
+
+
+def test_match_rate_broadcasts_no_substrings(spark):
+    assert not broadcast_joins(roster.search_match_rate(spark, str(data_dir() / "sf0.001")), "needle")
