@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from capsheet.operators.nearest import nearest_rows
+from capsheet.operators.nearest import Cells, nearest_in_cell, nearest_rows
 from capsheet.plans import callers, similar
 from capsheet.sources.tables import Tables
 from tests.conftest import data_dir
@@ -26,6 +26,22 @@ def test_nearest_rows_equal_all_pairs(spark):
         assert len({o for *_, o in mine}) == 4 and all(owners[o] != owners[i] for *_, o in mine)
 
 
+def test_cells_stay_small_and_are_searched_in_part():
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(6000, 3)), np.zeros((3000, 3))])  # a third at one point
+    cells = Cells(x, 200)
+    home = cells.home(x)
+    assert np.bincount(home[:6000]).max() <= 200
+    row, cell = cells.within(x[:500], np.full(500, 0.2))
+    assert len(row) < 500 * cells.count / 4
+    near = ((x[:500, None] - x)**2).sum(2) < 0.04
+    assert {(i, home[j]) for i, j in np.argwhere(near)} <= set(zip(row.tolist(), cell.tolist()))
+    owner = np.arange(len(x))
+    rows, _, far = nearest_in_cell(x[:500], owner[:500], np.full(500, np.inf), x, owner, 3)
+    assert np.array_equal(rows, np.repeat(np.arange(500), 3))
+    assert np.allclose(far.reshape(-1, 3), np.sqrt(np.sort(((x[:500, None] - x)**2).sum(2), axis=1)[:, 1:4]))
+
+
 def test_few_rows_have_few_neighbours(spark):
     schema = "id bigint, owner string, x array<double>"
     assert nearest_rows(spark.createDataFrame([], schema), 5).isEmpty()
