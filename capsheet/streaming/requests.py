@@ -40,6 +40,9 @@ LATEST_ARRIVAL = "2 days"
 # through in bounded batches instead of one batch holding all of it.
 MAX_FILES_PER_TRIGGER = 1000
 
+# Most files that a micro-batch writes for one date; as many tasks can share its rows.
+FILES_PER_DATE = 4
+
 
 def log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Read the log as a stream of files. ``path`` is a folder of log files, or one
@@ -83,17 +86,21 @@ def deduplicate_requests_to(spark: SparkSession, log_path: str, out_dir: str,
     ``out_dir/checkpoint``), processing everything available. Returns the table path.
 
     A micro-batch writes only its own ``batch_id`` folder, which a repeated attempt
-    overwrites; rows of a date are gathered before writing, so files stay few.
+    overwrites. Rows are dealt out by date and a share of it that copies have in common,
+    so one shuffle both brings copies together and keeps files few.
     """
     table = f"{out_dir}/table"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["request_id"]).selectExpr("*", f"{utc_date_sql('logged_at')} AS logged_date").persist()
-        dates = [r[0] for r in batch.select("logged_date").distinct().collect()]
-        stored = read_or_empty(spark, table, CLEAN_SCHEMA).where(f"batch_id < {int(batch_id)}").where(F.col("logged_date").isin(dates))
-        (batch.join(stored.select("request_id"), "request_id", "left_anti").select(*batch.columns).hint("rebalance", "logged_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("logged_date").parquet(f"{table}/batch_id={int(batch_id)}"))
-        batch.unpersist()
+        shares = batch.selectExpr("*", f"{utc_date_sql('logged_at')} AS logged_date", f"pmod(xxhash64(logged_at), {FILES_PER_DATE}) AS share")
+        new = once = shares.repartition("logged_date", "share").dropDuplicates(["logged_date", "share", "request_id"]).drop("share")
+        if batch_id:  # before the first micro-batch, nothing is stored
+            once = once.persist()
+            dates = [r[0] for r in once.select("logged_date").distinct().collect()]
+            stored = read_or_empty(spark, table, CLEAN_SCHEMA).where(f"batch_id < {int(batch_id)}").where(F.col("logged_date").isin(dates))
+            new = once.join(stored.select("request_id"), "request_id", "left_anti").select(*once.columns).hint("rebalance", "logged_date")
+        new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("logged_date").parquet(f"{table}/batch_id={int(batch_id)}")
+        once.unpersist()
 
     run_to_end(log_stream(spark, log_path, max_files_per_trigger).writeStream.foreachBatch(add)
                .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
@@ -117,12 +124,14 @@ def read_clean(spark: SparkSession, table: str) -> DataFrame:
             .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).parquet(table).drop("batch_id", "logged_date"))
 
 
-def _count_by(stream: DataFrame, keys: dict[str, str], schema: str, out_dir: str) -> DataFrame:
-    """Requests of the whole stream by ``keys`` (expressions by name), from each micro-batch's own counts."""
+def _count_by(stream: DataFrame, keys: dict[str, str], schema: str, out_dir: str, repeated: bool = True) -> DataFrame:
+    """Requests of the whole stream by ``keys`` (expressions by name), from each micro-batch's own counts. Keys that are
+    hardly ``repeated`` are stored request by request, as adding them up twice would shuffle nearly all of them twice."""
     counts = PartialCounts(f"{out_dir}/counts")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counts.write_batch(batch.groupBy(*[F.expr(e).alias(k) for k, e in keys.items()]).agg(F.expr("count(1) AS requests")), batch_id)
+        named = batch.select(*[F.expr(e).alias(k) for k, e in keys.items()])
+        counts.write_batch(named.groupBy(*keys).agg(F.expr("count(1) AS requests")) if repeated else named.selectExpr("*", "1L AS requests"), batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
     return counts.total(stream.sparkSession, list(keys), schema)
@@ -142,7 +151,7 @@ def request_volume_windows_from(spark: SparkSession, clean_table: str, out_dir:
     callers with a row, and requests (already de-duplicated) add up.
     """
     current = _count_by(read_clean(spark, clean_table), {"window_start": _start_of(10), "route": "route", "client_key": "client_key"},
-                        "window_start TIMESTAMP, route STRING, client_key STRING, requests BIGINT", out_dir)
+                        "window_start TIMESTAMP, route STRING, client_key STRING, requests BIGINT", out_dir, repeated=False)
     return current.groupBy("window_start", "route").agg(
         F.expr("sum(requests) AS requests"), F.expr("count(1) AS clients"))
 

@@ -96,3 +96,15 @@ def test_streams_over_a_log_without_contract_requests(spark, tmp_path):
     assert sr.trending_players_hourly_from(spark, table, str(tmp_path / "trend")).count() == 0
     scored = scored_contracts(Tables(spark, str(data_dir() / "odd")))
     assert sr.score_request_stream_from(spark, table, scored, str(tmp_path / "answers")).count() == 0
+
+
+def test_first_batch_and_callers_are_shuffled_once(spark, tmp_path):
+    """The log crosses the network once to drop copies, and its callers once to be counted."""
+    folder, files = split_log(tmp_path, 1)
+    pq.write_table(files[0][1], files[0][0])
+    table = sr.deduplicate_requests_to(spark, str(folder), str(tmp_path / "clean"))
+    windows = sr.request_volume_windows_from(spark, table, str(tmp_path / "windows"))
+    stored = spark.read.parquet(f"{tmp_path}/windows/counts")
+    log = spark.read.parquet(str(folder)).dropDuplicates(["request_id"])
+    assert stored.count() == log.count() and stored.where("requests <> 1").isEmpty()
+    assert windows.agg(F.sum("requests")).first()[0] == log.count()
