@@ -95,8 +95,8 @@ def _first(rows: np.ndarray, others: np.ndarray, far: np.ndarray, k: int) -> tup
     return tuple(v[place < k] for v in (rows, others, far, place))
 
 
-def nearest_in_cell(x: np.ndarray, owner: np.ndarray, reach: np.ndarray, y: np.ndarray, owners: np.ndarray, k: int,
-                    slack: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def nearest_in_cell(x: np.ndarray, owner: np.ndarray, reach: np.ndarray, y: np.ndarray, owners: np.ndarray,
+                    k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of ``x``, rows of ``y`` and their distances: for each ``x`` the ``k`` nearest of other owners that
     aren't farther than its ``reach``."""
     if not len(x) or not len(y):
@@ -139,7 +139,7 @@ def nearest_in_cell(x: np.ndarray, owner: np.ndarray, reach: np.ndarray, y: np.n
     *near, place = _first(*gathered(list(compare(new, home[new], True))), k)
     reach = reach.copy()
     reach[near[0][place == k - 1]] = near[2][place == k - 1]
-    rows, cell = cells.within(x, reach / slack)
+    rows, cell = cells.within(x, reach)
     away = cell != home[rows]
     return _first(*gathered([near, *compare(rows[away], cell[away], False)]), k)[:3]
 
@@ -179,7 +179,7 @@ def nearest_rows(rows: DataFrame, k: int, slack: float = 1.0, cells: int | None
     def compared(asked: pa.Table, there: pa.Table) -> pa.Table:
         owner = pa.concat_arrays([part for t in (asked, there) for part in t["owner"].chunks] or [pa.array([], pa.string())]).dictionary_encode(null_encoding="encode").indices.to_numpy()
         row, other, far = nearest_in_cell(_points(asked["x"], size), owner[:len(asked)], asked["reach"].to_numpy(),
-                                          _points(there["x"], size), owner[len(asked):], k, slack)
+                                          _points(there["x"], size), owner[len(asked):], k)
         return pa.table({"ask": asked["id"].take(pa.array(row)), "other": there["id"].take(pa.array(other)), "distance": far})
 
     def search(asked: DataFrame) -> DataFrame:
