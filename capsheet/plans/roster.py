@@ -113,7 +113,8 @@ def suggest_players_frame(searches: DataFrame, rosters: DataFrame, k: int = 10)
         .select("season", "query_text", "year", "line_no")
     matched = hits.unionByName(everyone)
     first = top_k(matched, ["season", "query_text"], [F.col("line_no").asc()], k, rank_col="position")
-    return first.join(names, ["year", "line_no"]).select("season", "query_text", "position", "player_name", "line_no")
+    # Nor do the names themselves, which grow with the rosters, go through the driver.
+    return first.join(names.hint("merge"), ["year", "line_no"]).select("season", "query_text", "position", "player_name", "line_no")
 
 
 def suggest_players(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,8 @@ def test_name_substrings_are_never_broadcast(spark):
 
 def test_match_rate_broadcasts_no_substrings(spark):
     assert not broadcast_joins(roster.search_match_rate(spark, str(data_dir() / "sf0.001")), "needle")
+
+
+def test_roster_names_are_never_broadcast(spark):
+    for query in (roster.suggest_players,):
+        assert not broadcast_joins(query(spark, str(data_dir() / "sf0.001")), "line_no")
