@@ -56,5 +56,5 @@ def test_match_rate_broadcasts_no_substrings(spark):
 
 
 def test_roster_names_are_never_broadcast(spark):
-    for query in (roster.suggest_players,):
+    for query in (roster.suggest_players, roster.search_match_rate):
         assert not broadcast_joins(query(spark, str(data_dir() / "sf0.001")), "line_no")
