@@ -203,6 +203,16 @@ def test_classifier_learns_stems_and_copes_with_odd_texts():
     assert ((odd >= 0) & (odd < toxicity.THRESHOLD)).all() and len(model.scores(pa.array([], pa.string()))) == 0
 
 
+def test_classifier_learns_from_every_labelled_row(spark, monkeypatch):
+    # Made-up texts; "grumph" stands for an insult, and only the last of 8,800 ids in the order of their hashes have it.
+    monkeypatch.setattr(toxicity, "TASK_ROWS", 1500)
+    docs = spark.range(8800).selectExpr("id AS doc_id", "row_number() OVER (ORDER BY xxhash64(id), id) > 8000 AS bad").selectExpr(
+        "doc_id", "CAST(bad AS INT) AS toxic", "concat('sun w', doc_id % 97, ' moon v', doc_id % 89, IF(bad, ' grumph', ' cloud'), ' rain') AS text", "'en' AS lang").localCheckpoint()
+    model = toxicity.fit_from_tables(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    scored = toxicity.with_toxicity(docs, model)
+    assert scored.where(f"(toxicity >= {toxicity.THRESHOLD}) != (toxic = 1)").count() == 0
+
+
 def test_neighbours_found_for_nearly_all(spark):
     x = np.random.default_rng(6).normal(size=(600, 12))
     rows = [(k, v) for k, v in enumerate(x.tolist())] + [(600 + k, x[3].tolist()) for k in range(9)] + [(700, None), (750, [0.0] * 12), (800, [float("nan")] * 12), (850, [1.0]), (900, [None] * 12)]
