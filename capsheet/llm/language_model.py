@@ -35,12 +35,27 @@ def count_parts(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _grouped(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts entries of a part together, and each part's first place in it."""
-    order = np.argsort(part, kind="stable")
+def _grouped(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts keys of a part together, ascending, and each part's first place in it."""
+    part = (keys % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((keys, part))
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers with all their lowest bytes first, then the next ones: the upper bytes are mostly zero and compress away."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _packed_keys(keys: np.ndarray, parts: int) -> bytes:
+    """Ascending keys of one part, as the steps between them. What is left tells them apart within the part."""
+    return _packed(np.diff(keys // np.uint64(parts), prepend=np.uint64(0)))
+
+
 def _pairs(sequence: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the words that follow another one in their text, and both words' numbers in 64 bits."""
     follows = np.ones(len(sequence), bool)
@@ -78,15 +93,15 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 words, n, sequence = words[order], n[order], number[sequence]
                 pair, n_pair = np.unique(_pairs(sequence, sizes)[1], return_counts=True)
                 key, n = np.concatenate([words, _pair_hashes(words, pair)]), np.concatenate([n, n_pair]).astype(np.int64)
-                order, first = _grouped((key % np.uint64(parts)).astype(np.int32), parts)
+                order, first = _grouped(key, parts)
                 # The texts as numbers of words travel with one of the parts, another one for each portion.
                 once = [None] * parts
                 at = hash((portion, 1)) % parts
                 with_texts = lambda value: [*once[:at], value, *once[at + 1:]]
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array(np.arange(parts, dtype=np.int32)), "portion": pa.array(np.full(parts, portion)),
-                    "keys": pa.array([key[order[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
-                    "counts": pa.array([n[order[a:b]].tobytes() for a, b in zip(first, first[1:])], pa.binary()),
+                    "keys": pa.array([_packed_keys(key[order[a:b]], parts) for a, b in zip(first, first[1:])], pa.binary()),
+                    "counts": pa.array([_packed(n[order[a:b]]) for a, b in zip(first, first[1:])], pa.binary()),
                     "ids": pa.array(with_texts(batch.column(0)[i:j].to_pylist()), pa.list_(pa.int64())),
                     "sizes": pa.array(with_texts(sizes.tobytes()), pa.binary()),
                     "words": pa.array(with_texts(words.tobytes()), pa.binary()),
@@ -94,12 +109,12 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 portion += 1
 
     def count(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]]
+        keys = [np.cumsum(_unpacked(x.as_buffer()), dtype=np.uint64) for x in table["keys"]]
         edge = np.cumsum([0] + [len(k) for k in keys])
         _, place = np.unique(np.concatenate(keys), return_inverse=True)
         # Sums of whole numbers are exact in doubles.
-        n = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)).astype(np.int64)[place]
-        return table.drop_columns(["keys", "counts"]).append_column("counts", pa.array([n[a:b].tobytes() for a, b in zip(edge, edge[1:])], pa.binary()))
+        n = np.bincount(place, np.concatenate([_unpacked(x.as_buffer()) for x in table["counts"]]).astype(np.int64)).astype(np.int64)[place]
+        return table.drop_columns(["keys", "counts"]).append_column("counts", pa.array([_packed(n[a:b]) for a, b in zip(edge, edge[1:])], pa.binary()))
 
     def score(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
@@ -108,9 +123,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         sequence = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
         second, code = _pairs(sequence, sizes)
         pair, place = np.unique(code, return_inverse=True)
-        order, _ = _grouped((np.concatenate([words, _pair_hashes(words, pair)]) % np.uint64(parts)).astype(np.int32), parts)
+        order, _ = _grouped(np.concatenate([words, _pair_hashes(words, pair)]), parts)
         n = np.empty(len(order), np.int64)
-        n[order] = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64)
+        n[order] = np.concatenate([_unpacked(x.as_buffer()) for x in table["counts"]])
         single, n_pair = n[:len(words)], n[len(words):][place]
         owner = np.repeat(np.arange(len(sizes)), sizes)
         _, own_place, own = np.unique(owner[second] << 32 | place, return_inverse=True, return_counts=True)

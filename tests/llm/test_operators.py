@@ -191,6 +191,15 @@ def test_page_text_leaves_out_templates_and_furniture(spark):
     assert (found[21], found[22], found[23]) == ("", "plain <", "")
 
 
+def test_counts_travel_in_little_space(spark):
+    docs = spark.range(0, 3000, 1, 4).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), k -> concat('w', pmod(xxhash64(id, k), 5000)))) AS text")
+    keys = np.sort(np.random.default_rng(2).integers(0, 1 << 63, 200).astype(np.uint64) // np.uint64(800) * np.uint64(800))
+    packed = language_model._packed_keys(keys, 800)
+    assert (np.cumsum(language_model._unpacked(packed), dtype=np.uint64) * np.uint64(800) == keys).all()
+    assert len(pa.compress(packed, "lz4", asbytes=True)) < 0.85 * len(pa.compress(keys.tobytes(), "lz4", asbytes=True))
+    assert language_model.score_documents(docs).where("n_words = 60").count() == 3000
+
+
 def test_classifier_learns_stems_and_copes_with_odd_texts():
     rng = random.Random(4)
     toxic = np.array([k % 5 == 0 for k in range(1500)]).astype(int)
