@@ -130,7 +130,8 @@ def search_match_rate(spark: SparkSession, root: str) -> DataFrame:
     searches = roster_searches(t.request_log).where("year IS NOT NULL")
     found = suggest_players_frame(searches, parse_roster_lines(t.roster_lines), k=1) \
         .select("season", "query_text").distinct().selectExpr("*", "1 AS hit")
-    j = searches.join(found, ["season", "query_text"], "left")
+    # As many searches as the log has different ones: too many to be gathered in the driver and broadcast.
+    j = searches.join(found.hint("merge"), ["season", "query_text"], "left")
     return j.groupBy("season").agg(F.expr("count(1) AS searches"), F.expr("count(hit) AS matched")) \
         .selectExpr("*", "matched / searches AS match_rate")
 

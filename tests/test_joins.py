@@ -58,3 +58,9 @@ def test_match_rate_broadcasts_no_substrings(spark):
 def test_roster_names_are_never_broadcast(spark):
     for query in (roster.suggest_players, roster.search_match_rate):
         assert not broadcast_joins(query(spark, str(data_dir() / "sf0.001")), "line_no")
+
+
+def test_match_rate_broadcasts_no_searches(spark):
+    rates = roster.search_match_rate(spark, str(data_dir() / "sf0.001"))
+    rates.collect()  # only while it runs does Spark learn how small the searches are here, and may change its plan
+    assert not broadcast_joins(rates, "query_text")
