@@ -37,6 +37,10 @@ def test_repaired_requests_broadcast_no_repeated_scores(spark):
     assert not broadcast_joins(more_scores.repaired_requests(spark, str(data_dir() / "sf0.001")), "_salt")
 
 
+def test_repaired_requests_broadcast_no_player_table(spark):
+    assert not broadcast_joins(more_scores.repaired_requests(spark, str(data_dir() / "sf0.001")), "player_id")
+
+
 def test_arriving_requests_broadcast_no_repeated_scores(spark, tmp_path):
     # Made-up requests and stored scores, as a micro-batch meets them.
     spark.createDataFrame([(2020, "a", 1.5, 4.7)], "year INT, player_id STRING, overpay_index DOUBLE, contract_value_rating DOUBLE") \
