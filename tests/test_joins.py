@@ -1,7 +1,7 @@
 """Salting spreads a hot key without changing the join's answer."""
 
 from capsheet.operators.joins import salted_join
-from capsheet.plans import more_scores, requests, roster
+from capsheet.plans import contracts, more_scores, requests, roster
 from tests.conftest import data_dir
 
 
@@ -41,6 +41,12 @@ def test_repaired_requests_broadcast_no_player_table(spark):
     assert not broadcast_joins(more_scores.repaired_requests(spark, str(data_dir() / "sf0.001")), "player_id")
 
 
+def test_published_scores_broadcast_no_player_table(spark):
+    """The scores that arriving requests are answered with, and the full analysis."""
+    for query in (contracts.score_contracts, contracts.analyze_contracts):
+        assert not broadcast_joins(query(spark, str(data_dir() / "sf0.001")), "player_id")
+
+
 def test_arriving_requests_broadcast_no_repeated_scores(spark, tmp_path):
     # Made-up requests and stored scores, as a micro-batch meets them.
     spark.createDataFrame([(2020, "a", 1.5, 4.7)], "year INT, player_id STRING, overpay_index DOUBLE, contract_value_rating DOUBLE") \
