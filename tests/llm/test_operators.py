@@ -212,6 +212,14 @@ def test_classifier_learns_stems_and_copes_with_odd_texts():
     assert ((odd >= 0) & (odd < toxicity.THRESHOLD)).all() and len(model.scores(pa.array([], pa.string()))) == 0
 
 
+def test_common_words_tell_little_however_many_texts():
+    # Made-up counts of texts: a common word, slightly more common in toxic ones; an insult; and a word met once. By clean and toxic texts.
+    shares = np.array([[0.60, 0, 0], [0.65, 0.3, 0]])
+    for n in (np.array([9_000, 1_000]), np.array([9_000_000, 1_000_000])):
+        common, insult, once = toxicity._tellingness(shares * n[:, None] + [[0, 0, 0], [0, 0, 1]], n)
+        assert insult > 4 and 0 <= common < insult / 10 and 0 <= once < insult / 2
+
+
 def test_classifier_learns_from_every_labelled_row(spark, monkeypatch):
     # Made-up texts; "grumph" stands for an insult, and only the last of 8,800 ids in the order of their hashes have it.
     monkeypatch.setattr(toxicity, "TASK_ROWS", 1500)
