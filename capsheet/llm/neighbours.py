@@ -40,7 +40,8 @@ SAMPLE = 200
 #: Nodes that one task answers searches for, about.
 PART = 4096
 
-EDGES = "node bigint, other bigint, near float"
+#: ``fresh`` edges are new in this round.
+EDGES = "node bigint, other bigint, near float, fresh boolean"
 
 
 def usable_vectors(df: DataFrame, vector_id: str, vector: str) -> DataFrame:
@@ -58,7 +59,7 @@ def _matrix(column: pa.Array | pa.ChunkedArray, kind: type = np.float32) -> np.n
 
 
 def _edges(node: np.ndarray, other: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"node": node, "other": other, "near": near.astype(np.float32)})
+    return pa.RecordBatch.from_pydict({"node": node, "other": other, "near": near.astype(np.float32), "fresh": np.ones(len(node), bool)})
 
 
 def _best(names: np.ndarray, near: np.ndarray, k: int, least: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -102,16 +103,16 @@ def _start(nodes: DataFrame, line: int) -> DataFrame:
 def _keep_best(edges: DataFrame) -> DataFrame:
     """Each node's nearest neighbours."""
     def merge(table: pa.Table) -> pa.Table:
-        node, other, near = (table[c].to_numpy() for c in ("node", "other", "near"))
-        order = np.lexsort((other, -near, node))
-        node, other, near = node[order], other[order], near[order]
-        new = np.ones(len(node), bool)  # equal pairs have equal similarities but for rounding
-        new[1:] = (node[1:] != node[:-1]) | (other[1:] != other[:-1])
-        node, other, near = node[new], other[new], near[new]
+        node, other, near, fresh = (table[c].to_numpy() for c in ("node", "other", "near", "fresh"))
+        # A pair met again may have another similarity by rounding. It keeps the one it had, and isn't fresh.
+        order = np.lexsort((-near, fresh, other, node))
+        order = order[np.concatenate([[True], (node[order][1:] != node[order][:-1]) | (other[order][1:] != other[order][:-1])])] if len(order) else order
+        order = order[np.lexsort((other[order], -near[order], node[order]))]
+        node, other, near, fresh = node[order], other[order], near[order], fresh[order]
         first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.empty(0, np.int64)
         rank = np.arange(len(node)) - np.repeat(first, np.diff(np.append(first, len(node))))
         keep = rank < NEIGHBOURS
-        return pa.table({"node": node[keep], "other": other[keep], "near": near[keep]})
+        return pa.table({"node": node[keep], "other": other[keep], "near": near[keep], "fresh": fresh[keep]})
 
     return edges.groupBy(_part(edges, "node")).applyInArrow(merge, EDGES)
 
@@ -137,7 +138,7 @@ def _improve(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     some = both.withColumn("rank", F.expr("row_number() OVER (PARTITION BY hub ORDER BY xxhash64(hub, node))")).where(f"rank <= {2 * NEIGHBOURS}").drop("rank")
     least = graph.groupBy("node").agg(F.expr(f"IF(count(*) < {NEIGHBOURS}, -8F, min(near))").alias("least"))
     with_vectors = some.join(nodes.select("node", "half").join(least, "node"), "node")
-    return _keep_best(graph.union(with_vectors.groupBy(_part(graph, "hub")).applyInArrow(compare, EDGES)))
+    return _keep_best(graph.withColumn("fresh", F.lit(False)).union(with_vectors.groupBy(_part(graph, "hub")).applyInArrow(compare, EDGES)))
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
@@ -148,9 +149,10 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         start = start.union(_start(nodes, line))
     graph = stored(_keep_best(start))
     while True:
-        before, graph = graph, stored(_improve(graph, nodes))
-        if graph.join(before, ["node", "other"], "left_anti").count() <= CHANGED * graph.count():
-            return graph
+        graph = stored(_improve(graph, nodes))
+        fresh, n = graph.selectExpr("count_if(fresh)", "count(1)").first()
+        if fresh <= CHANGED * n:
+            return graph.drop("fresh")
 
 
 STATE = "query bigint, unit binary, ids binary, near binary, ask binary"

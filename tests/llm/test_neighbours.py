@@ -32,3 +32,10 @@ def test_searches_widen_until_they_find_nearly_all(spark):
     near[np.arange(60), np.arange(60)] = -9
     found = {(r.query, r.node) for r in neighbours.search(graph, nodes, queries, beam).collect()}
     assert np.mean([(q, int(i)) in found for q in range(60) for i in np.argsort(-near[q])[:5]]) >= neighbours.RECALL
+
+
+def test_no_neighbour_takes_two_places(spark):
+    x = np.random.default_rng(10).normal(size=(3000, 32)).astype(np.float32)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    graph = neighbours.neighbour_graph(stored(spark.createDataFrame([(k, v.tobytes(), v.astype(np.float16).tobytes()) for k, v in enumerate(x)], "node bigint, unit binary, half binary")))
+    assert graph.select("node", "other").distinct().count() == graph.count() == len(x) * neighbours.NEIGHBOURS
