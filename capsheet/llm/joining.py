@@ -30,11 +30,12 @@ PART = 2048
 def across(members: pa.Table, percent: int, closest: int | None = None) -> pa.Table:
     """Pairs of each tile's sets that aren't in one component, if sizes and bitmaps allow a link;
     with ``closest``, only so many for a set, those whose bitmaps differ least. Sets of one ``side``
-    meet elsewhere, unless it is -1."""
+    meet elsewhere, unless it is -1. Further rows name every ``whole`` tile that has more such pairs."""
     order = np.lexsort((members["component"].to_numpy(), members["tile"].to_numpy()))
     tile, node, component, size, side = (members[c].to_numpy()[order] for c in ("tile", "node", "component", "n", "side"))
     bits = members["bits"].take(pa.array(order)).to_pylist()
     edge = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1], [True]])) if len(tile) else [0]
+    whole, more = members["whole"].to_numpy()[order], set()
     found = [np.empty((2, 0), np.int64)]
     for i, j in zip(edge, edge[1:]):
         words = min(map(len, bits[i:j])) // 8
@@ -51,9 +52,11 @@ def across(members: pa.Table, percent: int, closest: int | None = None) -> pa.Ta
             other = other[fits]
             if closest and len(other) > closest:
                 other = other[np.argpartition(np.bitwise_count(maps[k] ^ maps[other]).sum(1), closest)[:closest]]
+                more.add(int(whole[i]))
             found.append(np.sort(np.stack([np.full(len(other), name[k]), name[other]]), axis=0))
     pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-    return pa.table({"a": pairs[0], "b": pairs[1]})
+    a, b = (pa.concat_arrays([pa.array(p), pa.nulls(len(more), pa.int64())]) for p in pairs)
+    return pa.table({"a": a, "b": b, "whole": pa.concat_arrays([pa.nulls(pairs.shape[1], pa.int64()), pa.array(list(more), pa.int64())])})
 
 
 def joined_groups(tiles: DataFrame, links: DataFrame, compared: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -66,8 +69,9 @@ def joined_groups(tiles: DataFrame, links: DataFrame, compared: DataFrame, class
     part = F.expr(f"pmod(xxhash64(tile), {count_parts(docs.sparkSession)})").alias("part")
     for closest in (CLOSEST, None):
         members = tiles.join(groups, "node", "left").selectExpr("tile", "node", "coalesce(component, node) AS component")
-        still_open = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.expr(f"ceil(count(1) / {PART}) AS parts")) \
-            .where("low != high").select("tile", "parts")
+        # Sets that are alike in much share many tiles. Of tiles with the same sets, one will do.
+        still_open = members.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.expr("bit_xor(xxhash64(node)) AS sets"), F.count("*").alias("n")) \
+            .where("low != high").groupBy("sets", "n").agg(F.min("tile").alias("tile")).selectExpr("tile", f"ceil(n / {PART}) AS parts")
         members = stored(members.join(still_open, "tile"))
         if members.isEmpty():
             break
@@ -76,9 +80,11 @@ def joined_groups(tiles: DataFrame, links: DataFrame, compared: DataFrame, class
             maps = stored(made_among(docs, wanted.select("doc", "node", "n"), "text", lambda texts: (bitmap(s, 16) for s in shingle_sets(texts, width)))
                           .select("node", "n", F.col("made").alias("bits")))
         cells = members.selectExpr("*", "pmod(xxhash64(node), parts) AS own", "explode(sequence(0L, parts - 1)) AS other").selectExpr(
-            "IF(parts = 1, tile, xxhash64(tile, least(own, other), greatest(own, other))) AS tile", "node", "component", "IF(own = other, -1, CAST(own > other AS INT)) AS side")
-        pairs = cells.join(maps, "node").groupBy(part).applyInArrow(_with(percent, closest), "a bigint, b bigint").distinct()
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"))
+            "tile AS whole", "IF(parts = 1, tile, xxhash64(tile, least(own, other), greatest(own, other))) AS tile", "node", "component", "IF(own = other, -1, CAST(own > other AS INT)) AS side")
+        met = stored(cells.join(maps, "node").groupBy(part).applyInArrow(_with(percent, closest), "a bigint, b bigint, whole bigint"))
+        pairs = stored(met.where("whole IS NULL").select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
+        # The other tiles have no pairs left to compare.
+        tiles = tiles.join(met.where("whole IS NOT NULL").selectExpr("whole AS tile").distinct(), "tile", "left_semi")
         compared = compared.union(pairs)
         found = stored(linked_pairs(pairs, classes, docs, width, percent))
         if not found.isEmpty():

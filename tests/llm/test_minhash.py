@@ -4,10 +4,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from capsheet.llm import joining, minhash
 from capsheet.llm.bytehash import mix
+from capsheet.llm.shingles import bitmap
 
 
 def test_signatures_agree_as_often_as_sets_are_alike():
@@ -45,6 +47,16 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch, part):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_tiles_with_pairs_left_are_looked_at_again():
+    # Made-up sets that all may link: six in tile 1, of which each meets four others at first, and three in tile 2.
+    bits, tile = bitmap(mix(np.arange(40, dtype=np.uint64)), 16), np.repeat([1, 2], [6, 3])
+    members = pa.table({"whole": tile, "tile": tile, "node": np.arange(9), "component": np.arange(9), "n": np.full(9, 40), "side": np.full(9, -1), "bits": [bits] * 9})
+    found = joining.across(members, 80, 4).to_pylist()
+    assert [r["whole"] for r in found if r["a"] is None] == [1]
+    assert {(r["a"], r["b"]) for r in found if (r["a"] or 0) > 5} == {(6, 7), (6, 8), (7, 8)}
+    assert len(joining.across(members, 80)) == 15 + 3
+
+
 def test_tables_without_near_copies(spark):
     schema = "doc_id bigint, text string"
     assert minhash.near_copies(spark.createDataFrame([], schema)).isEmpty()
